@@ -4,8 +4,9 @@ Components use the alternating large-star / small-star rounds of Kiveris et
 al. (SoCC 2014): each round is a pair of aggregations and joins over the
 edge list, the number of rounds grows with the logarithm of the component
 size, and the result names every component by its smallest node. Each
-round's edges are checkpointed to the shared checkpoint folder, so the plan
-never grows and a lost executor recomputes at most one round.
+round's edges are written to a fresh folder under the shared checkpoint
+folder and read back, so the plan never grows and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namefold.session import ensure_checkpoint_dir
+from namefold.session import new_run_dir
+from namefold.sources.text_files import save_stage
 
 
 def _both_ways(edges: DataFrame, by: str) -> DataFrame:
@@ -47,11 +49,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: str = "area", n
     """(by, node, component): component is the smallest node joined to it by a chain of edges.
 
     ``edges`` has columns (by, a, b). Nodes without edges are their own component."""
-    ensure_checkpoint_dir(edges.sparkSession)
+    run_dir = new_run_dir(edges.sparkSession, "components")
     current = _canonical(edges.select(by, F.col("a").alias("u"), F.col("b").alias("v")), by)
-    current = current.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current, by), by).checkpoint(eager=True)
+    current = save_stage(current, f"{run_dir}/round-0")
+    for step in range(1, max_rounds + 1):
+        nxt = save_stage(_small_star(_large_star(current, by), by), f"{run_dir}/round-{step}")
         changed = (nxt.join(current, [by, "u", "v"], "left_anti").limit(1).count()
                    + current.join(nxt, [by, "u", "v"], "left_anti").limit(1).count())
         current = nxt
@@ -59,8 +61,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: str = "area", n
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every edge joins a node (u) to its component's smallest node (v).
-    labels = current.groupBy(by, "u").agg(F.min("v").alias("component"))
+    # Converged: each component is a star around its smallest node.
+    labels = (_both_ways(current, by).groupBy(by, "u").agg(F.min("v").alias("m"))
+              .select(by, "u", F.least("u", "m").alias("component")))
     return (nodes.select(by, F.col(node).alias("u")).distinct()
             .join(labels, [by, "u"], "left")
             .select(by, F.col("u").alias(node), F.coalesce("component", "u").alias("component")))
