@@ -63,6 +63,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_pattern(base_dir: str, name: str) -> str:
+    """A glob naming table ``name`` in ``base_dir``, for file stream sources,
+    which accept a folder or a glob but not a bare file path."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``, with its declared schema when it has one."""
     reader = spark.read
