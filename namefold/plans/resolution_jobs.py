@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namefold.functions import phonetic
-from namefold.operators import graph, repair, resolve, review, setjoin, survey, wordpairs
+from namefold.operators import graph, repair, resolve, review, setjoin, softmatch, survey, wordpairs
 from namefold.plans import lexicon_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
 from namefold.sources import tables
@@ -140,6 +140,17 @@ def minhash_profile_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return setjoin.minhash_pairs(Stages(spark, base_dir).profiles, PAIR_THRESHOLD)
 
 
+def soft_tfidf_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    st = Stages(spark, base_dir)
+    sims = wordpairs.variant_similarities(st.variants, st.transposed)
+    return softmatch.soft_tfidf_pairs(st.profiles, st.idf, sims, PAIR_THRESHOLD)
+
+
+def nearest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    st = Stages(spark, base_dir)
+    return softmatch.nearest_profiles(st.profiles, f"{st.run_dir}/nearest")
+
+
 def dbscan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return Stages(spark, base_dir).clusters
 

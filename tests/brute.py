@@ -133,3 +133,50 @@ def dbscan(nodes, edges, min_pts=3):
             cs = [comp[m] for m in nbrs[n] if m in core]
             out[n] = (min(cs), "border") if cs else (n[1], "noise")
     return out
+
+
+def soft_tfidf(profiles, idf, variants, threshold):
+    """variants: {(area, w): {v: s}} -> {(area, a, b): sim}."""
+    out = {}
+    for area, items in by_area(profiles).items():
+        vec = {k: {w: idf[(area, w)] for w in ws} for k, ws in items}
+        norms = {k: math.sqrt(sum(x * x for x in v.values())) for k, v in vec.items()}
+
+        def score(x, y):
+            total = 0.0
+            for w, wt in vec[x].items():
+                if w in vec[y]:
+                    total += wt * wt
+                    continue
+                if w.isdigit():
+                    continue
+                best = 0.0
+                for v, s in variants.get((area, w), {}).items():
+                    if v in vec[y] and not v.isdigit():
+                        best = max(best, vec[y][v] * s)
+                total += wt * best
+            return total / (norms[x] * norms[y])
+
+        for a, b in combinations(sorted(vec), 2):
+            if norms[a] == 0 or norms[b] == 0:
+                continue
+            sim = min(1.0, (score(a, b) + score(b, a)) / 2)
+            if sim >= threshold - 1e-9:
+                out[(area, a, b)] = sim
+    return out
+
+
+def nearest(profiles, k=3):
+    """-> {(area, key): [(neighbor, sim), ...]} top k by sim desc, neighbour asc."""
+    out = {}
+    for area, items in by_area(profiles).items():
+        sets = {key: set(ws) for key, ws in items}
+        for p, sp in sets.items():
+            cands = []
+            for q, sq in sets.items():
+                if q != p and sp & sq:
+                    cands.append((-(len(sp & sq) / len(sp | sq)), q))
+            cands.sort()
+            if cands:
+                out[(area, p)] = [(q, -s) for s, q in cands[:k]]
+    return out

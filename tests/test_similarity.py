@@ -143,3 +143,26 @@ def test_plans_do_not_cross_join(stages):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_soft_tfidf_pairs(stages):
+    from namefold.operators import softmatch
+    idf = {(r.area, r.word): r.idf for r in stages.idf.collect()}
+    sims = wordpairs.variant_similarities(stages.variants, stages.transposed)
+    variants = {}
+    for r in sims.collect():
+        variants.setdefault((r.area, r.w), {})[r.v] = r.s
+    got = _as_dict(softmatch.soft_tfidf_pairs(stages.profiles, stages.idf, sims, 0.5), ["area", "a", "b"], "sim")
+    _close(got, brute.soft_tfidf(_profiles(stages), idf, variants, 0.5))
+
+
+def test_nearest_profiles(stages):
+    from namefold.operators import softmatch
+    got = {}
+    for r in softmatch.nearest_profiles(stages.profiles, stages.run_dir + "/nearest-test").collect():
+        got.setdefault((r.area, r.key), []).append((r.rank, r.neighbor, r.sim))
+    got = {k: [(n, s) for _, n, s in sorted(v)] for k, v in got.items()}
+    exp = brute.nearest(_profiles(stages))
+    assert set(got) == set(exp)
+    for key in exp:
+        assert [n for n, _ in got[key]] == [n for n, _ in exp[key]], key
