@@ -140,3 +140,10 @@ def profile_ranking(profiles: DataFrame, limit: int = 10) -> DataFrame:
     return (keyed.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= limit)
             .select("area", "rank", "profile_key", "occurrences"))
+
+
+def ordered_report(df: DataFrame, by: list, limit: int | None = None) -> DataFrame:
+    """Order a result for reading (columns or expressions, e.g. ``F.col('n').desc()``),
+    optionally keeping the first ``limit`` rows as an excerpt."""
+    out = df.orderBy(*by)
+    return out.limit(limit) if limit else out

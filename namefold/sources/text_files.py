@@ -49,3 +49,42 @@ def save_stage(df: DataFrame, path: str) -> DataFrame:
     from this table rather than recomputing it after a lost executor."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_raw_extract(spark: SparkSession, path: str, fields: dict[str, int], header: bool = True,
+                     compressed_xz: bool = False) -> DataFrame:
+    """Read raw tab-separated extract files and pick fields by 1-based position.
+
+    Plain or gzip/bzip2 files go through Spark's CSV reader, split across
+    tasks. Spark has no xz codec, so ``.xz`` shards are read whole as binary
+    files and decompressed by an Arrow-batched ``mapInPandas`` task each; many
+    shards therefore decompress in parallel."""
+    names = list(fields)
+    if not compressed_xz:
+        raw = (spark.read.option("sep", "\t").option("header", str(header).lower())
+               .option("quote", "").option("escape", "").csv(path))
+        cols = raw.columns
+        return raw.select(*[F.col(f"`{cols[pos - 1]}`").alias(n) for n, pos in fields.items()])
+    out_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    positions = [fields[n] - 1 for n in names]
+
+    def decode(batches):
+        import lzma
+
+        import pandas as pd
+
+        for batch in batches:
+            for content in batch["content"]:
+                lines = lzma.decompress(content).decode("utf-8").split("\n")
+                if header and lines:
+                    lines = lines[1:]
+                rows = []
+                for line in lines:
+                    if not line:
+                        continue
+                    parts = line.split("\t")
+                    rows.append([parts[p] if p < len(parts) else None for p in positions])
+                yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("content").mapInPandas(decode, out_schema)
