@@ -258,3 +258,114 @@ def cluster_quality_eval(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_threshold_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     verdicts = review.pair_verdicts(tables.load(spark, base_dir, "reviewed_pairs"))
     return review.tune_threshold(review.labelled_pairs(verdicts))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the results that plain SQL can state.
+# ---------------------------------------------------------------------------
+
+def _survey(body: str) -> str:
+    return "WITH " + survey_jobs._CORPUS_CTE + body
+
+
+def _survey_register(body: str) -> str:
+    return "WITH " + survey_jobs._CORPUS_CTE + ", " + official_jobs._REGISTER_CTE + body
+
+
+_COMPARISON = ("list_sort(list_distinct(regexp_extract_all(translate(upper(replace(replace({x}, '\"', ''), '''', '')),"
+               " 'ÁÉÍÓÚÜ', 'AEIOUU'), '[\\p{{L}}\\p{{Nd}}]+')))")
+
+EXACT_MATCHES_SQL = _survey_register(f"""
+, l AS (SELECT area, normalized_name, array_to_string({_COMPARISON.format(x='normalized_name')}, ' ') AS k FROM groups),
+r AS (SELECT area, code, array_to_string({_COMPARISON.format(x='name')}, ' ') AS k FROM reg)
+SELECT DISTINCT l.area, l.normalized_name, r.code FROM l JOIN r ON l.area = r.area AND l.k = r.k WHERE l.k <> ''
+""")
+
+ADJACENT_DUPLICATES_SQL = _survey("""
+, p AS (SELECT area, array_to_string(profile, ' ') AS profile_key, occurrences FROM profiles),
+adj AS (SELECT DISTINCT area, neighbor FROM area_neighbors)
+SELECT p.area, adj.neighbor, p.profile_key, p.occurrences, q.occurrences AS neighbor_occurrences
+FROM p JOIN adj ON p.area = adj.area JOIN p q ON q.area = adj.neighbor AND q.profile_key = p.profile_key
+""")
+
+WORD_COOCCURRENCE_SQL = _survey("""
+, one AS (SELECT area, profile, unnest(profile) AS a FROM profiles),
+two AS (SELECT area, a, unnest(profile) AS b FROM one)
+SELECT area, a, b, count(*)::BIGINT AS profile_count FROM two WHERE a < b GROUP BY area, a, b
+""")
+
+UNKNOWN_WORD_COUNTS_SQL = _survey(r"""
+, known AS (
+    SELECT DISTINCT translate(upper(word), 'ÁÉÈÍÓÚÜ', 'AEEIOUU') AS word FROM dictionary_words WHERE word IS NOT NULL
+    UNION SELECT word FROM personal_names WHERE word IS NOT NULL
+), w AS (SELECT area, occurrences, unnest(list_distinct(string_split(normalized_name, ' '))) AS word FROM groups)
+SELECT area, word, count(*)::BIGINT AS names, sum(occurrences)::BIGINT AS occurrences
+FROM w WHERE regexp_matches(word, '\p{L}') AND word NOT IN (SELECT word FROM known)
+GROUP BY area, word
+""")
+
+PAIR_CONFLICTS_SQL = """
+SELECT area, least(name_a, name_b) AS name_1, greatest(name_a, name_b) AS name_2,
+       count(*)::BIGINT AS reviews,
+       count(*) FILTER (WHERE same_school)::BIGINT AS yes,
+       count(*) FILTER (WHERE NOT same_school)::BIGINT AS no
+FROM reviewed_pairs GROUP BY ALL
+HAVING count(*) FILTER (WHERE same_school) > 0 AND count(*) FILTER (WHERE NOT same_school) > 0
+"""
+
+_NORMALIZED_OF = ("nullif(array_to_string(regexp_extract_all(nullif(regexp_replace(regexp_replace("
+                  "replace(replace({x}, '\"', ''), '''', ''), ' {{2,}}', ' ', 'g'), '^ | $', '', 'g'), ''),"
+                  " '[\\p{{L}}\\p{{Nd}}]+'), ' '), '')")
+
+THRESHOLD_TUNING_SQL = f"""
+WITH v AS (
+    SELECT area, least(name_a, name_b) AS n1, greatest(name_a, name_b) AS n2,
+           count(*) FILTER (WHERE same_school) AS yes, count(*) FILTER (WHERE NOT same_school) AS no
+    FROM reviewed_pairs GROUP BY ALL
+), labelled AS (
+    SELECT yes > no AS label, {_NORMALIZED_OF.format(x='n1')} AS a, {_NORMALIZED_OF.format(x='n2')} AS b
+    FROM v WHERE yes <> no
+), sets AS (
+    SELECT label, list_distinct(string_split(a, ' ')) AS a, list_distinct(string_split(b, ' ')) AS b
+    FROM labelled WHERE a IS NOT NULL AND b IS NOT NULL
+), scored AS (
+    SELECT label, len(list_intersect(a, b)) AS i, len(a) + len(b) - len(list_intersect(a, b)) AS u FROM sets
+), per_t AS (
+    SELECT t.t, count(*) FILTER (WHERE label AND i * 100 >= u * t.t) AS tp,
+           count(*) FILTER (WHERE NOT label AND i * 100 >= u * t.t) AS fp,
+           count(*) FILTER (WHERE label AND i * 100 < u * t.t) AS fn,
+           count(*) AS pairs
+    FROM scored, range(30, 100, 5) t(t) GROUP BY t.t
+), measured AS (
+    SELECT t / 100.0 AS threshold,
+           CASE WHEN 2 * tp + fp + fn = 0 THEN NULL ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+           CASE WHEN tp + fp = 0 THEN NULL ELSE tp::DOUBLE / (tp + fp) END AS precision,
+           CASE WHEN tp + fn = 0 THEN NULL ELSE tp::DOUBLE / (tp + fn) END AS recall,
+           pairs::BIGINT AS pairs
+    FROM per_t
+)
+SELECT threshold::DOUBLE AS threshold, f1, precision, recall, pairs FROM measured
+ORDER BY coalesce(f1, -1) DESC, threshold DESC LIMIT 1
+"""
+
+JACCARD_PAIRS_SQL = _survey("""
+, p AS (SELECT area, array_to_string(profile, ' ') AS k, profile FROM profiles)
+SELECT x.area, x.k AS a, y.k AS b,
+       len(list_intersect(x.profile, y.profile)) / (len(x.profile) + len(y.profile) - len(list_intersect(x.profile, y.profile)))::DOUBLE AS sim
+FROM p x JOIN p y ON x.area = y.area AND x.k < y.k
+WHERE 2 * len(list_intersect(x.profile, y.profile)) >= len(x.profile) + len(y.profile) - len(list_intersect(x.profile, y.profile))
+""")
+
+TFIDF_PAIRS_SQL = _survey("""
+, words AS (SELECT area, array_to_string(profile, ' ') AS k, unnest(profile) AS word FROM profiles),
+df AS (SELECT area, word, count(*) AS n FROM words GROUP BY ALL),
+stats AS (SELECT area, count(*) AS n FROM profiles GROUP BY area),
+w AS (SELECT words.area, k, words.word, log10(stats.n / df.n) AS idf
+      FROM words JOIN df USING (area, word) JOIN stats USING (area)),
+norms AS (SELECT area, k, sqrt(sum(idf * idf)) AS norm FROM w GROUP BY ALL),
+dots AS (SELECT x.area, x.k AS a, y.k AS b, sum(x.idf * y.idf) AS dot
+         FROM w x JOIN w y ON x.area = y.area AND x.word = y.word AND x.k < y.k GROUP BY ALL)
+SELECT dots.area, a, b, dot / (na.norm * nb.norm) AS sim
+FROM dots JOIN norms na ON na.area = dots.area AND na.k = a JOIN norms nb ON nb.area = dots.area AND nb.k = b
+WHERE na.norm > 0 AND nb.norm > 0 AND dot / (na.norm * nb.norm) >= 0.5 - 1e-9
+""")
