@@ -39,8 +39,7 @@ def area_part(c: Column | str, strip_quotes: bool = True) -> Column:
     after leading white space (0 when there are none, or the value is null or
     empty), written with at least two digits and never truncated."""
     value = delete_quotes(c) if strip_quotes else col(c)
-    digits = F.coalesce(F.regexp_extract(value, r"^\s*([0-9]*)", 1), F.lit(""))
-    number = F.regexp_replace(digits, r"^0+", "")
+    number = F.coalesce(F.regexp_extract(value, r"^\s*0*([0-9]*)", 1), F.lit(""))
     return F.when(F.length(number) < 2, F.lpad(number, 2, "0")).otherwise(number)
 
 
@@ -58,7 +57,7 @@ def squeeze_spaces(c: Column | str) -> Column:
 
     Tabs, no-break spaces and every other character are kept."""
     collapsed = F.regexp_replace(col(c), " {2,}", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    return F.btrim(collapsed, F.lit(" "))
 
 
 def clean_survey_name(c: Column | str) -> Column:
@@ -70,8 +69,8 @@ def normalize_name(c: Column | str) -> Column:
     """The runs of letters and decimal digits, in order, joined by one space.
 
     Case and accents are kept; NULL when the name has no letter or digit."""
-    runs = F.regexp_extract_all(col(c), F.lit(WORD_RUN), 0)
-    return F.nullif(F.array_join(runs, " "), F.lit(""))
+    separated = F.regexp_replace(col(c), r"[^\p{L}\p{Nd}]+", " ")
+    return F.nullif(F.btrim(separated, F.lit(" ")), F.lit(""))
 
 
 def word_profile(normalized: Column | str) -> Column:

@@ -53,11 +53,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: str = "area", n
     current = _canonical(edges.select(by, F.col("a").alias("u"), F.col("b").alias("v")), by)
     current = save_stage(current, f"{run_dir}/round-0")
     for step in range(1, max_rounds + 1):
-        nxt = save_stage(_small_star(_large_star(current, by), by), f"{run_dir}/round-{step}")
-        changed = (nxt.join(current, [by, "u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, [by, "u", "v"], "left_anti").limit(1).count())
-        current = nxt
-        if changed == 0:
+        current = save_stage(_small_star(_large_star(current, by), by), f"{run_dir}/round-{step}")
+        # Stars are the fixed point: then no node is both a centre (u) and a leaf (v).
+        centres = current.select(by, F.col("u").alias("n")).distinct()
+        leaves = current.select(by, F.col("v").alias("n")).distinct()
+        if centres.join(leaves, [by, "n"], "left_semi").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

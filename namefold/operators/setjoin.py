@@ -169,10 +169,12 @@ def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area",
     """Pairs (by, a, b, distance) of distinct words a < b in one block with
     Levenshtein distance / longer length <= max_distance.
 
-    Filter: with k the edits allowed at the longer length, one of the longer
-    word's k+1 segments appears unchanged in the shorter word within k places
-    of where it was. Both sides are keyed by (block, length, segment number,
-    segment text); candidates are verified with Spark's ``levenshtein``."""
+    Filter: with k the edits allowed at the longer length L and d = L - l
+    the length difference, one of the longer word's k+1 segments appears
+    unchanged in the shorter word, shifted by x with -(k+d)/2 <= x <= (k-d)/2
+    (edits before and after the segment must add up to -d within k). Both
+    sides are keyed by (block, length, segment number, segment text);
+    candidates are verified with Spark's ``levenshtein``."""
     base = words.select(by, F.col(word).alias("w")).distinct().withColumn("n", F.length("w"))
     base = base.where(F.col("n") >= 1)
     indexed = (base.withColumn("k", _max_edits(F.col("n"), max_distance))
@@ -188,8 +190,10 @@ def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area",
         f"  filter(sequence(n, cast(floor(n / (1 - {ratio!r})) as int) + 1), L -> L - {kL} <= n AND {kL} >= 1),"
         f"  L -> flatten(transform({_segments_sql('L', kL)}, s ->"
         f"       transform("
-        f"         filter(sequence(greatest(0, s.start0 - {kL}), least(n - s.len, s.start0 + {kL}) + 1),"
-        f"                p -> p <= least(n - s.len, s.start0 + {kL}) AND p >= greatest(0, s.start0 - {kL})),"
+        f"         filter(sequence(greatest(0, s.start0 - ({kL} + L - n) div 2),"
+        f"                         least(n - s.len, s.start0 + ({kL} - L + n) div 2) + 1),"
+        f"                p -> p <= least(n - s.len, s.start0 + ({kL} - L + n) div 2)"
+        f"                     AND p >= greatest(0, s.start0 - ({kL} + L - n) div 2)),"
         f"         p -> named_struct('L', L, 'seg_no', s.i, 'seg', substring(w, p + 1, s.len)))))))"
     )
     probes = (base.select(by, F.col("w").alias("b"), F.explode(F.expr(probe_sql)).alias("p"))
