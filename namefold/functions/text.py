@@ -65,12 +65,21 @@ def clean_survey_name(c: Column | str) -> Column:
     return F.nullif(squeeze_spaces(delete_quotes(c)), F.lit(""))
 
 
+def has_survey_name(c: Column | str) -> Column:
+    """True when a raw typed name keeps some character after survey cleaning."""
+    return F.coalesce(col(c).rlike("[^\"' ]"), F.lit(False))
+
+
+def join_word_runs(c: Column | str) -> Column:
+    """The runs of letters and decimal digits, in order, joined by one space ('' if none)."""
+    return F.btrim(F.regexp_replace(col(c), r"[^\p{L}\p{Nd}]+", " "), F.lit(" "))
+
+
 def normalize_name(c: Column | str) -> Column:
     """The runs of letters and decimal digits, in order, joined by one space.
 
     Case and accents are kept; NULL when the name has no letter or digit."""
-    separated = F.regexp_replace(col(c), r"[^\p{L}\p{Nd}]+", " ")
-    return F.nullif(F.btrim(separated, F.lit(" ")), F.lit(""))
+    return F.nullif(join_word_runs(c), F.lit(""))
 
 
 def word_profile(normalized: Column | str) -> Column:

@@ -22,25 +22,27 @@ def build_corpus(raw: DataFrame, province: str = "province", canton: str = "cant
     Quotes are deleted, the area code is built from its three parts, spaces
     are squeezed, rows without a name are dropped and the rest are counted.
     Repeated rows each count."""
-    rows = raw.select(
+    # A cleaned name is empty exactly when the raw value holds only quotes and
+    # spaces; testing the raw value keeps the cleaning out of the filter.
+    rows = raw.where(text.has_survey_name(name)).select(
         text.area_code(province, canton, parish).alias("area"),
-        text.clean_survey_name(name).alias("name"),
-    ).where(F.col("name").isNotNull())
+        text.squeeze_spaces(text.delete_quotes(name)).alias("name"),
+    )
     return rows.groupBy("area", "name").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def normalize_names(corpus: DataFrame) -> DataFrame:
     """Corpus -> (area, name, normalized_name), dropping names with no letter or digit."""
-    return (corpus
-            .select("area", "name", text.normalize_name("name").alias("normalized_name"))
-            .where(F.col("normalized_name").isNotNull()))
+    return normalized_with_occurrences(corpus).select("area", "name", "normalized_name")
 
 
 def normalized_with_occurrences(corpus: DataFrame) -> DataFrame:
-    """Corpus rows that normalize, with their occurrences (no join needed: one pass)."""
-    return (corpus
-            .select("area", "name", "occurrences", text.normalize_name("name").alias("normalized_name"))
-            .where(F.col("normalized_name").isNotNull()))
+    """Corpus rows that normalize, with their occurrences (no join needed: one pass).
+
+    A name normalizes to nothing exactly when it has no letter or digit, so
+    that cheap test filters the rows and the normalization runs once."""
+    return (corpus.where(text.has_letter_or_digit("name"))
+            .select("area", "name", "occurrences", text.join_word_runs("name").alias("normalized_name")))
 
 
 def group_normalized(named: DataFrame) -> DataFrame:
