@@ -121,6 +121,23 @@ def reduce_word(c: Column | str) -> Column:
     return F.translate(F.upper(col(c)), DICTIONARY_ACCENTS_FROM, DICTIONARY_ACCENTS_TO)
 
 
+def edit_distance(a: Column | str, b: Column | str) -> Column:
+    """Levenshtein distance in characters divided by the longer length (0.0 for two empty strings)."""
+    longer = F.greatest(F.length(col(a)), F.length(col(b)))
+    return F.when(longer == 0, F.lit(0.0)).otherwise(F.levenshtein(col(a), col(b)) / longer)
+
+
+EDIT_DISTANCE_SQL_FUNCTION = (
+    "CREATE OR REPLACE TEMPORARY FUNCTION edit_distance(a STRING, b STRING) RETURNS DOUBLE "
+    "RETURN CASE WHEN greatest(length(a), length(b)) = 0 THEN 0.0D "
+    "ELSE levenshtein(a, b) / greatest(length(a), length(b)) END")
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``edit_distance(a, b)`` callable from Spark SQL in this session."""
+    spark.sql(EDIT_DISTANCE_SQL_FUNCTION)
+
+
 def all_digits(c: Column | str) -> Column:
     """True for a non-empty word of decimal digits only."""
     return col(c).rlike(r"^\p{Nd}+\z")

@@ -141,7 +141,8 @@ def profile_ranking(profiles: DataFrame, limit: int = 10) -> DataFrame:
     w = Window.partitionBy("area").orderBy(F.col("occurrences").desc(), F.col("profile_key").asc())
     return (keyed.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= limit)
-            .select("area", "rank", "profile_key", "occurrences"))
+            .select("area", "rank", "profile_key", "occurrences")
+            .orderBy("area", "rank"))
 
 
 def ordered_report(df: DataFrame, by: list, limit: int | None = None) -> DataFrame:

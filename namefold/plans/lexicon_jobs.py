@@ -71,7 +71,7 @@ def unknown_words_report(spark: SparkSession, base_dir: str) -> DataFrame:
     words = save_stage(_name_words(spark, base_dir), f"{run_dir}/name_words")
     report = lx.unknown_word_groups(lx.unknown_words_by_name(_suspects(spark, base_dir, words)))
     report.orderBy("words").write.mode("overwrite").parquet(f"{run_dir}/report")
-    return spark.read.parquet(f"{run_dir}/report")
+    return spark.read.parquet(f"{run_dir}/report").orderBy("words")
 
 
 def abbreviation_expansion(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ COMMIT_MARKER = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from namefold.functions import text
 from namefold.sources.tables import SURVEY_RESPONSES
-from namefold.streaming.snapshots import SnapshotTable
+from namefold.streaming.snapshots import SnapshotTable, _fs
 
 LATE_LIMIT_DAYS = 30
 
@@ -74,10 +74,11 @@ def daily_counts(batch: DataFrame, late_days: int = LATE_LIMIT_DAYS) -> DataFram
     """One batch -> (area, day, forms, dropped). A row is late when it arrives
     more than ``late_days`` days after the end of its collection day (UTC)."""
     rows = _keyed(batch).where(F.col("collected_at").isNotNull())
-    day = F.to_date(F.col("collected_at"))
-    deadline = F.to_timestamp(F.date_add(day, 1 + late_days))
-    late = F.col("received_at") > deadline
-    return (rows.select("area", day.alias("day"), late.alias("late"))
+    # Calendar days in UTC from epoch seconds, whatever the session time zone.
+    day_number = F.floor(F.unix_micros("collected_at") / F.lit(86_400_000_000))
+    deadline_micros = (day_number + 1 + late_days) * F.lit(86_400_000_000)
+    late = F.unix_micros("received_at") > deadline_micros
+    return (rows.select("area", F.date_from_unix_date(day_number.cast("int")).alias("day"), late.alias("late"))
             .groupBy("area", "day")
             .agg(F.count_if(~F.col("late")).alias("forms"), F.count_if(F.col("late")).alias("dropped")))
 
@@ -125,13 +126,12 @@ def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint
         current = table.read(batch_id)
         if newest is None or current is None:
             return
-        cutoff = F.to_timestamp(F.date_add(F.col("day"), 1 + late_days))
-        done = current.where(cutoff < F.lit(newest))
-        try:
+        cutoff = (F.unix_date("day") + 1 + late_days).cast("long") * F.lit(86_400_000_000)
+        done = current.where(cutoff < F.unix_micros(F.lit(newest)))
+        fs, root = _fs(spark, finished_root)
+        if fs.exists(root):
             already = spark.read.parquet(finished_root).where(F.col("batch_id") < batch_id).select("area", "day")
             done = done.join(already, ["area", "day"], "left_anti")
-        except Exception:
-            pass
         (done.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{finished_root}/batch_id={batch_id}"))
 

@@ -61,3 +61,13 @@ def test_ordered_report(spark):
     df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 3)], "k string, n long")
     got = [r.k for r in survey.ordered_report(df, [F.col("n").desc(), F.col("k")], limit=2).collect()]
     assert got == ["b", "c"]
+
+
+def test_edit_distance_function(spark):
+    from namefold.functions import text
+    text.register_sql_functions(spark)
+    got = spark.sql("SELECT edit_distance('NOVIEMBRE', 'NAVIEMBRE') AS a, edit_distance('AÑO', 'ANO') AS b,"
+                    " edit_distance('', '') AS c, edit_distance(NULL, 'X') AS d").first()
+    assert abs(got.a - 1 / 9) < 1e-12 and abs(got.b - 1 / 3) < 1e-12 and got.c == 0.0 and got.d is None
+    df = spark.createDataFrame([("NOVIEMBRE", "NAVIEMBRE")], "a string, b string")
+    assert abs(df.select(text.edit_distance("a", "b")).first()[0] - 1 / 9) < 1e-12
