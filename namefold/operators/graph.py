@@ -32,7 +32,8 @@ def _large_star(edges: DataFrame, by: str) -> DataFrame:
     m = d.groupBy(by, "u").agg(F.min("v").alias("mv")).select(by, "u", F.least("u", "mv").alias("m"))
     out = (d.where(F.col("v") > F.col("u")).join(m, [by, "u"])
            .select(by, F.col("v").alias("u"), F.col("m").alias("v")))
-    return _canonical(out, by)
+    # Duplicates are harmless here: the small-star step takes minima and de-duplicates its output.
+    return out.select(by, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
 
 
 def _small_star(edges: DataFrame, by: str) -> DataFrame:

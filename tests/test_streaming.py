@@ -103,7 +103,9 @@ def test_incremental_merge_is_idempotent(spark):
 
 
 @pytest.mark.parametrize("job", [stream_jobs.survey_stream_corpus, stream_jobs.corpus_incremental_merge])
-def test_jobs_equal_batch_corpus(spark, small_dir, job):
-    got = job(spark, small_dir)
-    expected = survey_jobs.corpus(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_jobs_equal_batch_corpus(spark, request, which, job):
+    base = request.getfixturevalue(which)
+    got = job(spark, base)
+    expected = survey_jobs.corpus(spark, base)
     assert normalize_rows(got.collect()) == normalize_rows(expected.collect())
