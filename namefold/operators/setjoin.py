@@ -32,12 +32,22 @@ def _rank_words(tokens: DataFrame, by: str) -> DataFrame:
     return tokens.groupBy(by, "word").agg(F.count(F.lit(1)).alias("df"))
 
 
+# Posting rows per task and key that a join may gather before a hot word is
+# split: a word held by ``df`` sets of a block gets ceil(df / SALT_TARGET)
+# salt buckets. The probe side hashes each set into one bucket and the index
+# side is copied into every bucket, so each pair still meets exactly once
+# while a hot word's pairs are spread over many tasks. Cold words keep one
+# bucket and are not copied.
+SALT_TARGET = 4096
+
+
 def _ordered_sets(tokens: DataFrame, freq: DataFrame, by: str, ident: str) -> DataFrame:
-    """One row per set with its words ordered rarest first (ties by word)."""
+    """One row per set with its words ordered rarest first (ties by word) and their frequencies."""
     ranked = tokens.join(freq, [by, "word"])
     return (ranked.groupBy(by, ident)
             .agg(F.sort_array(F.collect_list(F.struct("df", "word"))).alias("_ws"))
-            .select(by, ident, F.transform("_ws", lambda s: s["word"]).alias("words")))
+            .select(by, ident, F.transform("_ws", lambda s: s["word"]).alias("words"),
+                    F.transform("_ws", lambda s: s["df"]).alias("dfs")))
 
 
 def _jaccard_prefix(words: Column, threshold: float) -> Column:
@@ -46,9 +56,26 @@ def _jaccard_prefix(words: Column, threshold: float) -> Column:
     return F.slice(words, 1, F.greatest(keep, F.lit(1)).cast("int"))
 
 
-def _postings(sets: DataFrame, by: str, ident: str, threshold: float) -> DataFrame:
+def _explode_prefix(sets: DataFrame, keep: list[str], salt_target: int) -> DataFrame:
+    """One row per prefix word, with the number of salt buckets of its posting list."""
+    rows = sets.select(*keep, "dfs", F.posexplode("prefix").alias("_pos", "word"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.element_at("dfs", F.col("_pos") + 1) / F.lit(salt_target)))
+    return rows.withColumn("buckets", buckets.cast("int")).drop("_pos", "dfs")
+
+
+def _postings(sets: DataFrame, by: str, ident: str, threshold: float, salt_target: int) -> DataFrame:
     with_prefix = sets.withColumn("prefix", _jaccard_prefix(F.col("words"), threshold))
-    return with_prefix.select(by, ident, "words", "prefix", F.explode("prefix").alias("word"))
+    return _explode_prefix(with_prefix, [by, ident, "words", "prefix"], salt_target)
+
+
+def _probe_side(post: DataFrame, ident: str) -> DataFrame:
+    """Each posting row in one salt bucket, chosen by hashing the set id."""
+    return post.withColumn("salt", F.pmod(F.xxhash64(ident), F.col("buckets")).cast("int"))
+
+
+def _index_side(post: DataFrame) -> DataFrame:
+    """Each posting row copied into every salt bucket of its word."""
+    return post.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
 
 
 def _jaccard_of(x: str, y: str) -> tuple[Column, Column]:
@@ -58,17 +85,17 @@ def _jaccard_of(x: str, y: str) -> tuple[Column, Column]:
 
 
 def jaccard_pairs(sets: DataFrame, threshold: float, by: str = "area", ident: str = "key",
-                  words: str = "profile") -> DataFrame:
+                  words: str = "profile", salt_target: int | None = None) -> DataFrame:
     """Pairs (by, a, b, sim) of sets in one block with a < b and Jaccard >= threshold.
 
     ``sets`` has one row per (by, ident) and an array of distinct words."""
     tokens = sets.select(by, ident, F.explode(words).alias("word"))
     ordered = _ordered_sets(tokens, _rank_words(tokens, by), by, ident)
-    post = _postings(ordered, by, ident, threshold)
-    x, y = post.alias("x"), post.alias("y")
+    post = _postings(ordered, by, ident, threshold, salt_target or SALT_TARGET)
+    x, y = _probe_side(post, ident).alias("x"), _index_side(post).alias("y")
     nx, ny = F.size("x.words"), F.size("y.words")
     cond = [F.col(f"x.{by}") == F.col(f"y.{by}"), F.col("x.word") == F.col("y.word"),
-            F.col(f"x.{ident}") < F.col(f"y.{ident}"),
+            F.col("x.salt") == F.col("y.salt"), F.col(f"x.{ident}") < F.col(f"y.{ident}"),
             ny >= F.lit(threshold) * nx - _EPS, nx >= F.lit(threshold) * ny - _EPS]
     joined = x.join(y, cond).where(
         F.element_at(F.array_intersect("x.prefix", "y.prefix"), 1) == F.col("x.word"))
@@ -80,17 +107,19 @@ def jaccard_pairs(sets: DataFrame, threshold: float, by: str = "area", ident: st
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, by: str,
-                 left_id: str, right_id: str, words: str = "words") -> DataFrame:
+                 left_id: str, right_id: str, words: str = "words", salt_target: int | None = None) -> DataFrame:
     """Pairs (by, left_id, right_id, sim) of a left and a right set in one block
     with Jaccard >= threshold. Both sides are ordered by the block's combined
     word frequencies, so the prefixes agree."""
     lt = left.select(by, F.col(left_id).alias("_id"), F.explode(words).alias("word"))
     rt = right.select(by, F.col(right_id).alias("_id"), F.explode(words).alias("word"))
     freq = _rank_words(lt.unionByName(rt), by)
-    lp = _postings(_ordered_sets(lt, freq, by, "_id"), by, "_id", threshold).alias("x")
-    rp = _postings(_ordered_sets(rt, freq, by, "_id"), by, "_id", threshold).alias("y")
+    target = salt_target or SALT_TARGET
+    lp = _probe_side(_postings(_ordered_sets(lt, freq, by, "_id"), by, "_id", threshold, target), "_id").alias("x")
+    rp = _index_side(_postings(_ordered_sets(rt, freq, by, "_id"), by, "_id", threshold, target)).alias("y")
     nx, ny = F.size("x.words"), F.size("y.words")
     cond = [F.col(f"x.{by}") == F.col(f"y.{by}"), F.col("x.word") == F.col("y.word"),
+            F.col("x.salt") == F.col("y.salt"),
             ny >= F.lit(threshold) * nx - _EPS, nx >= F.lit(threshold) * ny - _EPS]
     joined = lp.join(rp, cond).where(
         F.element_at(F.array_intersect("x.prefix", "y.prefix"), 1) == F.col("x.word"))
@@ -102,18 +131,20 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, by: str,
 
 
 def weighted_vectors(sets: DataFrame, weights: DataFrame, by: str = "area", ident: str = "key",
-                     words: str = "profile", weight: str = "idf") -> DataFrame:
+                     words: str = "profile", weight: str = "idf", count: str = "profile_count") -> DataFrame:
     """One row per set: its words ordered by weight descending (ties by word),
-    the aligned weights and the squared norm."""
+    the aligned weights, the words' set counts (for salting) and the squared norm."""
     tokens = sets.select(by, ident, F.explode(words).alias("word"))
-    w = weights.select(by, "word", F.col(weight).cast("double").alias("w"))
+    df = F.col(count) if count in weights.columns else F.lit(1)
+    w = weights.select(by, "word", F.col(weight).cast("double").alias("w"), df.cast("long").alias("df"))
     ranked = tokens.join(w, [by, "word"])
     vec = (ranked.groupBy(by, ident)
-           .agg(F.sort_array(F.collect_list(F.struct((-F.col("w")).alias("nw"), "word"))).alias("_ws")))
+           .agg(F.sort_array(F.collect_list(F.struct((-F.col("w")).alias("nw"), "word", "df"))).alias("_ws")))
     return vec.select(
         by, ident,
         F.transform("_ws", lambda s: s["word"]).alias("words"),
         F.transform("_ws", lambda s: -s["nw"]).alias("weights"),
+        F.transform("_ws", lambda s: s["df"]).alias("dfs"),
     ).withColumn("norm_sq", F.aggregate("weights", F.lit(0.0), lambda acc, x: acc + x * x))
 
 
@@ -127,15 +158,16 @@ def _cosine_prefix(threshold: float) -> Column:
     return F.slice(F.col("words"), 1, F.greatest(keep, F.lit(1)))
 
 
-def cosine_pairs(vectors: DataFrame, threshold: float, by: str = "area", ident: str = "key") -> DataFrame:
+def cosine_pairs(vectors: DataFrame, threshold: float, by: str = "area", ident: str = "key",
+                 salt_target: int | None = None) -> DataFrame:
     """Pairs (by, a, b, sim) with a < b and cosine >= threshold, from :func:`weighted_vectors`.
 
     Zero vectors match nothing. The shared-word dot product is exact."""
     v = vectors.where(F.col("norm_sq") > 0).withColumn("prefix", _cosine_prefix(threshold))
-    post = v.select(by, ident, "words", "weights", "norm_sq", "prefix", F.explode("prefix").alias("word"))
-    x, y = post.alias("x"), post.alias("y")
+    post = _explode_prefix(v, [by, ident, "words", "weights", "norm_sq", "prefix"], salt_target or SALT_TARGET)
+    x, y = _probe_side(post, ident).alias("x"), _index_side(post).alias("y")
     cond = [F.col(f"x.{by}") == F.col(f"y.{by}"), F.col("x.word") == F.col("y.word"),
-            F.col(f"x.{ident}") < F.col(f"y.{ident}")]
+            F.col("x.salt") == F.col("y.salt"), F.col(f"x.{ident}") < F.col(f"y.{ident}")]
     joined = x.join(y, cond).where(
         F.element_at(F.array_intersect("x.prefix", "y.prefix"), 1) == F.col("x.word"))
     shared = F.array_intersect("x.words", "y.words")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from namefold.operators import graph, setjoin, survey, wordpairs
@@ -166,3 +167,18 @@ def test_nearest_profiles(stages):
     assert set(got) == set(exp)
     for key in exp:
         assert [n for n, _ in got[key]] == [n for n, _ in exp[key]], key
+
+
+def test_salted_joins_equal_brute_force(stages):
+    """With a tiny salt target every word is split over many buckets; results must not change."""
+    profiles = _profiles(stages)
+    got = _as_dict(setjoin.jaccard_pairs(stages.profiles, 0.5, salt_target=2), ["area", "a", "b"], "sim")
+    _close(got, brute.jaccard_pairs(profiles, 0.5))
+    idf = {(r.area, r.word): r.idf for r in stages.idf.collect()}
+    vectors = setjoin.weighted_vectors(stages.profiles, stages.idf)
+    got = _as_dict(setjoin.cosine_pairs(vectors, 0.5, salt_target=3), ["area", "a", "b"], "sim")
+    _close(got, brute.cosine_pairs(profiles, idf, 0.5))
+    sets = stages.profiles.select("area", "key", F.col("profile").alias("words"))
+    joined = setjoin.jaccard_join(sets, sets.withColumnRenamed("key", "other"), 0.5, "area", "key", "other",
+                                  salt_target=2).where("key < other")
+    _close(_as_dict(joined, ["area", "key", "other"], "sim"), brute.jaccard_pairs(profiles, 0.5))
