@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+import regex
 
 from conftest import assert_same_rows
 from namefold.functions import official
@@ -90,3 +91,67 @@ def test_relevance_bounds(spark):
     assert got == {"A": 1.0, "B": 0.75, "C": 0.0}
     same = spark.createDataFrame([("A", 3), ("B", 3)], "word string, occurrences bigint")
     assert {r.relevance for r in reg.word_relevance(same).collect()} == {1.0}
+
+
+def _py_dots(w: str) -> str:
+    full = regex.fullmatch
+    if "." not in w:
+        return w
+    if full(r"[A-Z]+\.", w):
+        return w
+    if full(r"([A-Z]\.)+[A-Z]", w):
+        return w + "."
+    if full(r"([A-Z]\.)+", w):
+        return w
+    m = full(r"((?:[A-Z]\.)+)([A-Z]{2,})", w)
+    if m:
+        return m.group(1) + " " + m.group(2)
+    if full(r"([A-Z]{2}\.){2}", w):
+        return w
+    if regex.match(r"([A-Z]{2}\.){2}[A-Z]{2,}", w):
+        m = full(r"((?:[A-Z]{2}\.){2})([A-Z]{2,})", w)
+        return m.group(1) + " " + m.group(2) if m else w
+    return w.replace(".", ". ")
+
+
+def _py_apostrophes(w: str) -> str:
+    if "'" not in w:
+        return w
+    if "D'LA" in w:
+        return w.replace("D'LA", "DE LA")
+    if "P'LA" in w:
+        return w.replace("P'LA", "PARA LA")
+    if regex.search(r"D'[AEIOU]", w) or regex.search(r"O'[A-Z]", w):
+        return w
+    return w.replace("'", " ")
+
+
+def py_official(name: str, repaired: bool = False) -> str:
+    s = name.translate(str.maketrans("ÁÉÍÓÚÜ", "AEIOUU"))
+    s = regex.sub(r"[^\p{L}\p{Nd} #.°']", " ", s)
+    s = s.strip(" ")
+    if repaired:
+        s = regex.sub(r"(?<=\p{L})0|0(?=\p{L})", "O", s)
+        s = regex.sub(r"(?<![^ ])(#|NR?[O0°]?)[ .]*([0-9])", r"#\2", s)
+        s = s.replace("°", " ")
+    else:
+        s = regex.sub(r"(#|NR?[O0°]?)[ .]*([0-9])", r"#\2", s)
+    words = regex.split(r"[ \t\n\x0b\f\r]+", s.replace("#", " #"))
+    out = []
+    for w in words:
+        if repaired and regex.fullmatch(r"[A-Z]{2}\.[A-Z]{2}", w):
+            w = w + "."
+        out.append(_py_apostrophes(_py_dots(w)))
+    joined = " ".join(out)
+    return regex.sub(" {2,}", " ", joined).strip(" ") if repaired else joined
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+@pytest.mark.parametrize("repaired", [False, True])
+def test_rules_match_plain_python(spark, request, which, repaired):
+    base = request.getfixturevalue(which)
+    df = oj.official_repair(spark, base) if repaired else oj.official_names(spark, base)
+    rows = df.collect()
+    assert rows
+    for r in rows:
+        assert r.normalized_name == py_official(r.name, repaired), r.name
