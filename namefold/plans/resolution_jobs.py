@@ -44,7 +44,7 @@ class Stages:
 
     @cached_property
     def groups(self) -> DataFrame:
-        return self._store(survey.group_normalized(self.named), "normalized_groups")
+        return survey.group_normalized(self.named)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -95,7 +95,7 @@ class Stages:
 
     @cached_property
     def edit_pairs(self) -> DataFrame:
-        return self._store(setjoin.edit_distance_pairs(self.words, EDIT_RATIO), "edit_pairs")
+        return setjoin.edit_distance_pairs(self.words, EDIT_RATIO)
 
     @cached_property
     def transposed(self) -> DataFrame:
@@ -103,7 +103,7 @@ class Stages:
 
     @cached_property
     def cooccurrence(self) -> DataFrame:
-        return self._store(wordpairs.word_cooccurrence(self.profiles), "cooccurrence")
+        return wordpairs.word_cooccurrence(self.profiles)
 
     @cached_property
     def variants(self) -> DataFrame:
@@ -116,7 +116,7 @@ class Stages:
 
     @cached_property
     def known(self) -> DataFrame:
-        return self._store(lexicon_jobs.known(self.spark, self.base_dir), "known_words")
+        return lexicon_jobs.known(self.spark, self.base_dir)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -215,7 +215,8 @@ def word_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def edit_distance_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).edit_pairs
+    st = Stages(spark, base_dir)
+    return st._store(st.edit_pairs, "edit_pairs")
 
 
 def transposed_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
