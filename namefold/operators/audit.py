@@ -104,3 +104,15 @@ def area_code_census(raw: DataFrame, neighbors: DataFrame, province: str = "prov
     return (counts.join(codes, counts["area"] == codes["code"], "left")
             .select("area", "responses", (F.length("area") == 6).alias("well_formed"),
                     F.coalesce(F.col("known"), F.lit(False)).alias("known")))
+
+
+def repeated_rows(raw: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """(source_file, rows, repeated_rows): per extract file, its rows and how many
+    of them repeat an identical row of the same file (every column equal).
+
+    Identical rows are grouped with partial aggregation, so a heavily repeated
+    row collapses map-side before the shuffle."""
+    identical = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (identical.groupBy(file_column)
+            .agg(F.sum("_n").cast("bigint").alias("rows"), F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"))
+            .withColumnRenamed(file_column, "source_file"))

@@ -107,3 +107,17 @@ def code_conflicts(register: DataFrame) -> DataFrame:
 def words_containing(register: DataFrame, sign: str) -> DataFrame:
     """Raw words containing one sign, with occurrences."""
     return (sign_word_counts(register, (sign,)).drop("sign"))
+
+
+def name_collisions(official_names: DataFrame, register: DataFrame) -> DataFrame:
+    """(area, normalized_name, codes, code_list): standardized names that two or
+    more different school codes share within one area.
+
+    Such schools cannot be told apart by name, so linking by name alone would
+    always pick the same one of them. The code list per name is short (codes
+    of one area sharing one name), so collecting it is bounded."""
+    coded = (register.select("area", "name", "code").distinct()
+             .join(official_names.select("area", "name", "normalized_name"), ["area", "name"]))
+    return (coded.groupBy("area", "normalized_name")
+            .agg(F.count_distinct("code").alias("codes"), F.sort_array(F.collect_set("code")).alias("code_list"))
+            .where(F.col("codes") >= 2))

@@ -44,6 +44,10 @@ def area_code_census(spark: SparkSession, base_dir: str) -> DataFrame:
                                   tables.load(spark, base_dir, "area_neighbors"))
 
 
+def repeated_survey_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.repeated_rows(tables.load(spark, base_dir, "survey_responses"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -125,3 +129,11 @@ SELECT area, count(*)::BIGINT AS responses, length(area) = 6 AS well_formed,
 FROM rows LEFT JOIN codes ON rows.area = codes.code
 GROUP BY area
 """
+
+REPEATED_ROWS_SQL = """
+WITH identical AS (
+    SELECT source_file, count(*) AS n FROM survey_responses
+    GROUP BY form_id, province, canton, parish, grade, school_name, collected_at, received_at, source_file
+)
+SELECT source_file, sum(n)::BIGINT AS rows, sum(n - 1)::BIGINT AS repeated_rows FROM identical GROUP BY source_file
+"""

@@ -23,6 +23,7 @@ CASES = [
     (aj.lexicon_constraint_audit, aj.LEXICON_AUDIT_SQL),
     (aj.survey_row_validation, aj.ROW_VALIDATION_SQL),
     (aj.area_code_census, aj.AREA_CODE_CENSUS_SQL),
+    (aj.repeated_survey_rows, aj.REPEATED_ROWS_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (oj.numbered_official_names, oj.NUMBERED_NAMES_SQL),
     (oj.dotted_official_names, oj.DOTTED_NAMES_SQL),
     (oj.register_code_conflicts, oj.CODE_CONFLICTS_SQL),
+    (oj.register_name_collisions, oj.NAME_COLLISIONS_SQL),
 ]
 
 
