@@ -124,10 +124,6 @@ class Stages:
         return review.labelled_pairs(verdicts)
 
 
-def _profiles_out(stages: Stages) -> DataFrame:
-    return stages.profiles.drop("key")
-
-
 def jaccard_profile_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return Stages(spark, base_dir).pairs
 

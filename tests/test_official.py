@@ -156,3 +156,14 @@ def test_rules_match_plain_python(spark, request, which, repaired):
     assert rows
     for r in rows:
         assert r.normalized_name == py_official(r.name, repaired), r.name
+
+
+def test_words_containing(spark):
+    from namefold.operators import register as reg
+    # Made-up register names for the test.
+    df = spark.createDataFrame([("a", "SOL D'LA PAZ N°7", "1"), ("b", "O'NEIL  O'NEIL°", "2")],
+                               "area string, name string, code string")
+    got = {(r.word, r.occurrences) for r in reg.words_containing(df, "'").collect()}
+    assert got == {("D'LA", 1), ("O'NEIL", 1), ("O'NEIL°", 1)}
+    degree = {(r.word, r.occurrences) for r in reg.words_containing(df, "°").collect()}
+    assert degree == {("N°7", 1), ("O'NEIL°", 1)}

@@ -154,7 +154,10 @@ def test_soft_tfidf_pairs(stages):
     for r in sims.collect():
         variants.setdefault((r.area, r.w), {})[r.v] = r.s
     got = _as_dict(softmatch.soft_tfidf_pairs(stages.profiles, stages.idf, sims, 0.5), ["area", "a", "b"], "sim")
-    _close(got, brute.soft_tfidf(_profiles(stages), idf, variants, 0.5))
+    expected = brute.soft_tfidf(_profiles(stages), idf, variants, 0.5)
+    _close(got, expected)
+    salted = softmatch.soft_tfidf_pairs(stages.profiles, stages.idf, sims, 0.5, salt_target=2)
+    _close(_as_dict(salted, ["area", "a", "b"], "sim"), expected)
 
 
 def test_nearest_profiles(stages):
