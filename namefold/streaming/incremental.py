@@ -1,11 +1,12 @@
 """Batch merge of newly delivered extract files into the stored corpus.
 
-The store keeps corpus snapshots and, beside each, the list of extract files
-it already holds. A run merges only files not listed yet: their rows are
-counted per (area, name) and added to the newest snapshot, and the file list
-grows with them, both committed as one new snapshot. Merging a file twice
-therefore changes nothing. All pending files are merged by one Spark job;
-since counts add, this equals merging them one by one.
+The store keeps the corpus and the list of extract files it already holds,
+both as merge-on-read tables (see :mod:`namefold.streaming.snapshots`). A run
+merges only files not listed yet: their rows are counted per (area, name) and
+added as one new layer of the corpus, and the file list grows by the same
+version. Merging a file twice therefore changes nothing, and a run stopped
+half way is redone under the same version. All pending files are merged by
+one Spark job; since counts add, this equals merging them one by one.
 """
 
 from __future__ import annotations

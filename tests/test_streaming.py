@@ -109,3 +109,18 @@ def test_jobs_equal_batch_corpus(spark, request, which, job):
     got = job(spark, base)
     expected = survey_jobs.corpus(spark, base)
     assert normalize_rows(got.collect()) == normalize_rows(expected.collect())
+
+
+def test_layers_compact_and_replay(spark):
+    root = tempfile.mkdtemp(prefix="layers-")
+    table = survey_streams.corpus_table(spark, f"{root}/t")
+    table.compact_every = 3
+    for day in range(7):
+        batch = survey_streams.corpus_counts(_all(spark, [day]))
+        table.upsert(batch, day)
+        if day == 4:
+            table.upsert(batch, day)
+    expected = survey.build_corpus(_all(spark, range(7)))
+    assert normalize_rows(table.read().collect()) == normalize_rows(expected.collect())
+    as_of_two = survey.build_corpus(_all(spark, range(3)))
+    assert normalize_rows(table.read(2).collect()) == normalize_rows(as_of_two.collect())
