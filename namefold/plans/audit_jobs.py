@@ -49,7 +49,7 @@ def repeated_survey_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results in plain SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
 CORPUS_AUDIT_SQL = "WITH " + survey_jobs._CORPUS_CTE + """

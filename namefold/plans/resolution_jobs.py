@@ -258,7 +258,7 @@ def match_threshold_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the results that plain SQL can state.
+# The results that plain SQL can state, in DuckDB dialect.
 # ---------------------------------------------------------------------------
 
 def _survey(body: str) -> str:

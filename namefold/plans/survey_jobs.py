@@ -99,7 +99,7 @@ def profile_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, registered as views by name.
+# The same results in plain SQL (DuckDB dialect) over the raw tables, registered as views by name.
 # ---------------------------------------------------------------------------
 
 _CORPUS_CTE = r"""
