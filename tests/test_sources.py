@@ -71,3 +71,11 @@ def test_edit_distance_function(spark):
     assert abs(got.a - 1 / 9) < 1e-12 and abs(got.b - 1 / 3) < 1e-12 and got.c == 0.0 and got.d is None
     df = spark.createDataFrame([("NOVIEMBRE", "NAVIEMBRE")], "a string, b string")
     assert abs(df.select(text.edit_distance("a", "b")).first()[0] - 1 / 9) < 1e-12
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from namefold.__main__ import find_job, main
+    out = tempfile.mkdtemp(prefix="cli-") + "/out"
+    assert find_job("reduction_report").__name__ == "reduction_report"
+    main(["reduction_report", small_dir, out])
+    assert spark.read.parquet(out).count() == 1
