@@ -1,7 +1,9 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m namefold \\
-        <job> <folder with the input tables> <output folder>
+    spark-submit --py-files namefold.zip --conf spark.checkpoint.dir=<shared folder> \\
+        namefold/__main__.py <job> <folder with the input tables> <output folder>
+
+or, on one machine, ``python -m namefold <job> <input folder> <output folder>``.
 
 ``<job>`` is the name of a job function in :mod:`namefold.plans` (for example
 ``standard_name_mapping`` or ``survey_idf_job``). Under ``spark-submit`` the
