@@ -19,6 +19,16 @@ from namefold.streaming.snapshots import SnapshotTable, _fs
 
 LATE_LIMIT_DAYS = 30
 
+CORPUS_SCHEMA = "area string, name string, occurrences bigint"
+SPELLINGS_SCHEMA = "area string, name string, first_received_at timestamp, first_form_id bigint, responses bigint"
+DAILY_SCHEMA = "area string, day date, forms bigint, dropped bigint"
+
+
+def _current(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
+    """The table's newest content, or an empty table when no batch was committed yet."""
+    current = table.read()
+    return current if current is not None else spark.createDataFrame([], schema)
+
 
 def read_extracts(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The survey extract files under ``source`` (a folder or glob) as a stream."""
@@ -99,7 +109,7 @@ def _run(stream: DataFrame, table: SnapshotTable, to_rows, checkpoint: str, afte
 def stream_corpus(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the counted corpus up to date from arriving extract files; returns the current corpus."""
     table = _run(read_extracts(spark, source, files_per_batch), corpus_table(spark, store), corpus_counts, checkpoint)
-    return table.read()
+    return _current(spark, table, CORPUS_SCHEMA)
 
 
 def stream_new_spellings(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -107,7 +117,7 @@ def stream_new_spellings(spark: SparkSession, source: str, store: str, checkpoin
     """Record when each spelling was first seen per area and how often; returns the current table."""
     table = _run(read_extracts(spark, source, files_per_batch), spellings_table(spark, store),
                  spelling_firsts, checkpoint)
-    return table.read()
+    return _current(spark, table, SPELLINGS_SCHEMA)
 
 
 def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -137,4 +147,4 @@ def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint
 
     _run(read_extracts(spark, source, files_per_batch), table,
          lambda b: daily_counts(b, late_days), checkpoint, after_batch=append_finished)
-    return table.read()
+    return _current(spark, table, DAILY_SCHEMA)

@@ -124,3 +124,12 @@ def test_layers_compact_and_replay(spark):
     assert normalize_rows(table.read().collect()) == normalize_rows(expected.collect())
     as_of_two = survey.build_corpus(_all(spark, range(3)))
     assert normalize_rows(table.read(2).collect()) == normalize_rows(as_of_two.collect())
+
+
+def test_empty_source_gives_empty_tables(spark):
+    root = tempfile.mkdtemp(prefix="empty-")
+    os.makedirs(f"{root}/src")
+    corpus = survey_streams.stream_corpus(spark, f"{root}/src", f"{root}/c", f"{root}/ck1")
+    daily = survey_streams.stream_daily_counts(spark, f"{root}/src", f"{root}/d", f"{root}/ck2")
+    assert corpus.count() == 0 and corpus.columns == ["area", "name", "occurrences"]
+    assert daily.count() == 0 and daily.columns == ["area", "day", "forms", "dropped"]
