@@ -103,3 +103,11 @@ def test_approx_counts_within_bound(spark, mid_dir):
         a = approx[r.area]
         for est, real in ((a.raw_names, r.r), (a.normalized_names, r.n), (a.profiles, r.p)):
             assert abs(est - real) <= 0.05 * real
+
+
+def test_scan_reads_only_needed_columns(spark, mid_dir):
+    plan = sj.corpus(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<province:string,canton:string,parish:string,school_name:string>" in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    words = sj.profile_ranking(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "collected_at" not in words and "received_at" not in words
