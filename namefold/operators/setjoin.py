@@ -197,25 +197,18 @@ def _segments_sql(length: str, k: str) -> str:
             f"'len', {q} + if(i >= {k} + 1 - {r}, 1, 0)))")
 
 
-def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area", word: str = "word") -> DataFrame:
-    """Pairs (by, a, b, distance) of distinct words a < b in one block with
-    Levenshtein distance / longer length <= max_distance.
-
-    Filter: with k the edits allowed at the longer length L and d = L - l
-    the length difference, one of the longer word's k+1 segments appears
-    unchanged in the shorter word, shifted by x with -(k+d)/2 <= x <= (k-d)/2
-    (edits before and after the segment must add up to -d within k). Both
-    sides are keyed by (block, length, segment number, segment text);
-    candidates are verified with Spark's ``levenshtein``."""
-    base = words.select(by, F.col(word).alias("w")).distinct().withColumn("n", F.length("w"))
-    base = base.where(F.col("n") >= 1)
-    indexed = (base.withColumn("k", _max_edits(F.col("n"), max_distance))
-               .where(F.col("k") >= 1)
-               .select(by, "w", "n", "k", F.explode(F.expr(_segments_sql("n", "k"))).alias("s"))
-               .select(by, F.col("w").alias("a"), F.col("n").alias("L"), F.col("s.i").alias("seg_no"),
-                       F.expr("substring(w, s.start0 + 1, s.len)").alias("seg")))
-    # Probe: each word against every longer-or-equal length L it could be within k(L) edits of.
-    ratio = max_distance
+def _segment_index(words: DataFrame, by: str, ratio: float) -> DataFrame:
+    """(by, a, L, seg_no, seg): the k+1 segments of every word that allows k >= 1 edits."""
+    return (words.withColumn("k", _max_edits(F.col("n"), ratio))
+            .where(F.col("k") >= 1)
+            .select(by, "w", "n", "k", F.explode(F.expr(_segments_sql("n", "k"))).alias("s"))
+            .select(by, F.col("w").alias("a"), F.col("n").alias("L"), F.col("s.i").alias("seg_no"),
+                    F.expr("substring(w, s.start0 + 1, s.len)").alias("seg")))
+
+
+def _segment_probes(words: DataFrame, by: str, ratio: float) -> DataFrame:
+    """(by, b, L, seg_no, seg): for each word, the substrings that can meet a
+    segment of a longer-or-equal word of length L within k(L) edits."""
     kL = f"cast(floor(L * {ratio!r} + 1e-7) as int)"
     probe_sql = (
         f"flatten(transform("
@@ -228,15 +221,56 @@ def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area",
         f"                     AND p >= greatest(0, s.start0 - ({kL} + L - n) div 2)),"
         f"         p -> named_struct('L', L, 'seg_no', s.i, 'seg', substring(w, p + 1, s.len)))))))"
     )
-    probes = (base.select(by, F.col("w").alias("b"), F.explode(F.expr(probe_sql)).alias("p"))
-              .select(by, "b", F.col("p.L").alias("L"), F.col("p.seg_no").alias("seg_no"), F.col("p.seg").alias("seg")))
-    cand = (indexed.join(probes, [by, "L", "seg_no", "seg"])
+    return (words.select(by, F.col("w").alias("b"), F.explode(F.expr(probe_sql)).alias("p"))
+            .select(by, "b", F.col("p.L").alias("L"), F.col("p.seg_no").alias("seg_no"),
+                    F.col("p.seg").alias("seg")))
+
+
+def _word_base(words: DataFrame, by: str, word: str) -> DataFrame:
+    return (words.select(by, F.col(word).alias("w")).distinct()
+            .withColumn("n", F.length("w")).where(F.col("n") >= 1))
+
+
+def _verified(cand: DataFrame, by: str, left: str, right: str, max_distance: float) -> DataFrame:
+    longer = F.greatest(F.length(left), F.length(right))
+    dist = F.levenshtein(left, right) / longer
+    return cand.select(by, left, right, dist.alias("distance")).where(F.col("distance") <= max_distance)
+
+
+def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area", word: str = "word") -> DataFrame:
+    """Pairs (by, a, b, distance) of distinct words a < b in one block with
+    Levenshtein distance / longer length <= max_distance.
+
+    Filter: with k the edits allowed at the longer length L and d = L - l
+    the length difference, one of the longer word's k+1 segments appears
+    unchanged in the shorter word, shifted by x with -(k+d)/2 <= x <= (k-d)/2
+    (edits before and after the segment must add up to -d within k). Both
+    sides are keyed by (block, length, segment number, segment text);
+    candidates are verified with Spark's ``levenshtein``."""
+    base = _word_base(words, by, word)
+    cand = (_segment_index(base, by, max_distance).join(_segment_probes(base, by, max_distance),
+                                                        [by, "L", "seg_no", "seg"])
             .where(F.col("a") != F.col("b"))
             .select(by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct())
-    longer = F.greatest(F.length("a"), F.length("b"))
-    dist = F.levenshtein("a", "b") / longer
-    return cand.select(by, "a", "b", dist.alias("distance")).where(F.col("distance") <= max_distance)
+    return _verified(cand, by, "a", "b", max_distance)
+
+
+def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: float, by: str = "area",
+                       left_word: str = "word", right_word: str = "word") -> DataFrame:
+    """Pairs (by, a, b, distance) of a left word a and a right word b of the same
+    block with Levenshtein distance / longer length <= max_distance (equal words
+    give distance 0). The longer word of a pair is the indexed one, so each side
+    is indexed and probed by the other, and the two halves are united."""
+    lb, rb = _word_base(left, by, left_word), _word_base(right, by, right_word)
+    keys = [by, "L", "seg_no", "seg"]
+    right_longer = (_segment_index(rb, by, max_distance).join(_segment_probes(lb, by, max_distance), keys)
+                    .select(by, F.col("b").alias("a"), F.col("a").alias("b")))
+    left_longer = (_segment_index(lb, by, max_distance).join(_segment_probes(rb, by, max_distance), keys)
+                   .select(by, "a", "b"))
+    equal = lb.join(rb.select(by, "w"), [by, "w"]).select(by, F.col("w").alias("a"), F.col("w").alias("b"))
+    cand = right_longer.unionByName(left_longer).unionByName(equal).distinct()
+    return _verified(cand, by, "a", "b", max_distance)
 
 
 def one_edit_pairs(words: DataFrame, by: str = "area", word: str = "word") -> DataFrame:

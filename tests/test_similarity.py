@@ -185,3 +185,21 @@ def test_salted_joins_equal_brute_force(stages):
     joined = setjoin.jaccard_join(sets, sets.withColumnRenamed("key", "other"), 0.5, "area", "key", "other",
                                   salt_target=2).where("key < other")
     _close(_as_dict(joined, ["area", "key", "other"], "sim"), brute.jaccard_pairs(profiles, 0.5))
+
+
+def test_edit_distance_join_two_sides(spark, stages):
+    words = [(r.area, r.word) for r in stages.words.collect()]
+    left = [w for i, w in enumerate(words) if i % 2 == 0] + [("x", "AÑO"), ("x", "ESC")]
+    right = [w for i, w in enumerate(words) if i % 3 == 0] + [("x", "ANO"), ("x", "ESC"), ("x", "E")]
+    ldf = spark.createDataFrame(left, "area string, word string")
+    rdf = spark.createDataFrame(right, "area string, word string")
+    got = _as_dict(setjoin.edit_distance_join(ldf, rdf, 0.34), ["area", "a", "b"], "distance")
+    expected = {}
+    for area, a in set(left):
+        for area2, b in set(right):
+            if area != area2:
+                continue
+            d = brute.levenshtein(a, b) / max(len(a), len(b))
+            if d <= 0.34:
+                expected[(area, a, b)] = d
+    _close(got, expected)
