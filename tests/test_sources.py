@@ -79,3 +79,15 @@ def test_command_line_runs_a_job(spark, small_dir):
     assert find_job("reduction_report").__name__ == "reduction_report"
     main(["reduction_report", small_dir, out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_tsv_bad_row_fails_the_load(spark):
+    import pytest
+    folder = tempfile.mkdtemp(prefix="bad-")
+    # Made-up corpus lines for the test; the second has text where a count belongs.
+    with open(os.path.join(folder, "corpus.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("010101\tESC SOL\t3\n010101\tESC LUNA\tmany\n")
+    schema = T.StructType([T.StructField("area", T.StringType()), T.StructField("name", T.StringType()),
+                           T.StructField("occurrences", T.IntegerType())])
+    with pytest.raises(Exception):
+        text_files.read_tsv(spark, os.path.join(folder, "corpus.tsv"), schema).collect()
