@@ -45,6 +45,17 @@ def _small_star(edges: DataFrame, by: str) -> DataFrame:
     return _canonical(leaves.unionByName(centers), by)
 
 
+def _is_star_forest(edges: DataFrame, by: str) -> bool:
+    """True when the edges (u < v) form disjoint stars: every leaf (v) has exactly
+    one edge and no leaf is also a centre (u). That is the fixed point, where
+    each star's centre is the smallest node of its component."""
+    leaves = edges.groupBy(by, F.col("v").alias("n")).agg(F.count(F.lit(1)).alias("edges"))
+    if leaves.where(F.col("edges") > 1).limit(1).count() > 0:
+        return False
+    centres = edges.select(by, F.col("u").alias("n")).distinct()
+    return centres.join(leaves, [by, "n"], "left_semi").limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, by: str = "area", node: str = "key",
                          max_rounds: int = 64) -> DataFrame:
     """(by, node, component): component is the smallest node joined to it by a chain of edges.
@@ -55,10 +66,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: str = "area", n
     current = save_stage(current, f"{run_dir}/round-0")
     for step in range(1, max_rounds + 1):
         current = save_stage(_small_star(_large_star(current, by), by), f"{run_dir}/round-{step}")
-        # Stars are the fixed point: then no node is both a centre (u) and a leaf (v).
-        centres = current.select(by, F.col("u").alias("n")).distinct()
-        leaves = current.select(by, F.col("v").alias("n")).distinct()
-        if centres.join(leaves, [by, "n"], "left_semi").limit(1).count() == 0:
+        if _is_star_forest(current, by):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

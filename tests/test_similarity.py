@@ -203,3 +203,31 @@ def test_edit_distance_join_two_sides(spark, stages):
             if d <= 0.34:
                 expected[(area, a, b)] = d
     _close(got, expected)
+
+
+def test_components_leaf_with_two_centres(spark):
+    """Shapes where one node is reached through two smaller nodes, and a star of chains."""
+    edges = [("x", "c2", "x1"), ("x", "c1", "x1"), ("x", "c2", "y"), ("x", "a5", "z9"), ("x", "a5", "z1"),
+             ("x", "b", "z9"), ("x", "q", "r"), ("x", "r", "s"), ("x", "p", "s"), ("x", "m", "n")]
+    nodes = sorted({(a, n) for a, u, v in edges for n in (u, v)} | {("x", "lonely")})
+    nd = spark.createDataFrame(nodes, "area string, key string")
+    ed = spark.createDataFrame(edges, "area string, a string, b string")
+    got = {(r.area, r.key): r.component for r in graph.connected_components(nd, ed).collect()}
+    assert got == brute.components(nodes, edges)
+
+
+def test_components_random_graphs(spark):
+    import random
+    rng = random.Random(7)
+    edges, nodes = [], set()
+    for a in range(200):
+        names = [f"{rng.randint(0, 99):02d}{chr(65 + i)}" for i in range(rng.randint(3, 14))]
+        nodes.update((f"a{a}", n) for n in names)
+        for _ in range(rng.randint(1, 2 * len(names))):
+            u, v = rng.sample(names, 2)
+            edges.append((f"a{a}", u, v))
+    nodes = sorted(nodes)
+    nd = spark.createDataFrame(nodes, "area string, key string")
+    ed = spark.createDataFrame(edges, "area string, a string, b string")
+    got = {(r.area, r.key): r.component for r in graph.connected_components(nd, ed).collect()}
+    assert got == brute.components(nodes, edges)
