@@ -92,9 +92,11 @@ def test_occurrences_conserved(spark, odd_dir):
     assert named_total == prof_total
 
 
-def test_approx_counts_within_bound(spark, mid_dir):
-    approx = {r.area: r for r in sj.approx_reduction_by_area(spark, mid_dir).collect()}
-    named = sj.named(spark, mid_dir)
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_approx_counts_within_bound(spark, request, which):
+    base = request.getfixturevalue(which)
+    approx = {r.area: r for r in sj.approx_reduction_by_area(spark, base).collect()}
+    named = sj.named(spark, base)
     exact = named.groupBy("area").agg(
         F.count_distinct("name").alias("r"), F.count_distinct("normalized_name").alias("n"),
         F.count_distinct(text.profile_key(text.word_profile("normalized_name"))).alias("p")).collect()
