@@ -119,16 +119,22 @@ def reduction_report(named: DataFrame) -> DataFrame:
     )
 
 
-def approx_reduction_by_area(named: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per-area distinct counts estimated with HyperLogLog++ sketches.
+def approx_reduction_by_area(named: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per-area distinct counts estimated with HLL sketches (DataSketches).
 
     Sketches merge map-side, so a huge area costs one small sketch per task
-    instead of a shuffle of its distinct values."""
+    instead of a shuffle of its distinct values. A sketch keeps small sets as
+    a list of 26-bit hash coupons, so small areas come out essentially exact;
+    large ones have a relative standard error near 1.04 / sqrt(2^14) = 0.8%."""
     profile = text.profile_key(text.word_profile("normalized_name"))
+
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")
+
     return named.groupBy("area").agg(
-        F.approx_count_distinct("name", relative_sd).cast("double").alias("raw_names"),
-        F.approx_count_distinct("normalized_name", relative_sd).cast("double").alias("normalized_names"),
-        F.approx_count_distinct(profile, relative_sd).cast("double").alias("profiles"),
+        estimate(F.col("name")).alias("raw_names"),
+        estimate(F.col("normalized_name")).alias("normalized_names"),
+        estimate(profile).alias("profiles"),
     )
 
 
