@@ -16,7 +16,9 @@
 * :func:`minhash_pairs` - approximate Jaccard pairs by MinHash banding.
 
 All are joins on a block key (``by``) plus a token, so the work is spread
-over many shuffle keys; adaptive execution splits any key that stays hot.
+over many shuffle keys. In the prefix joins a token held by many sets is
+further split into salt buckets sized by its known frequency (see
+``SALT_TARGET``); adaptive execution splits any other key that stays hot.
 """
 
 from __future__ import annotations
