@@ -156,3 +156,30 @@ def ordered_report(df: DataFrame, by: list, limit: int | None = None) -> DataFra
     optionally keeping the first ``limit`` rows as an excerpt."""
     out = df.orderBy(*by)
     return out.limit(limit) if limit else out
+
+
+def name_drift(raw: DataFrame, province: str = "province", canton: str = "canton", parish: str = "parish",
+               name: str = "school_name", collected: str = "collected_at") -> DataFrame:
+    """(area, week, forms, new_names, new_profiles): per area and collection week
+    (Monday start, UTC), the forms collected and how many typed spellings and
+    word profiles were seen there for the first time.
+
+    Rows without a collection time or a name are left out. Each spelling's
+    first week is one aggregation over (area, name); profiles take the first
+    week of their earliest spelling; every step aggregates partially first."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(collected) / F.lit(86_400_000_000)).cast("int"))
+    rows = (raw.where(text.has_survey_name(name) & F.col(collected).isNotNull())
+            .select(text.area_code(province, canton, parish).alias("area"),
+                    text.squeeze_spaces(text.delete_quotes(name)).alias("name"),
+                    F.date_trunc("week", day).cast("date").alias("week")))
+    firsts = rows.groupBy("area", "name").agg(F.min("week").alias("week"))
+    forms = rows.groupBy("area", "week").agg(F.count(F.lit(1)).alias("forms"))
+    new_names = firsts.groupBy("area", "week").agg(F.count(F.lit(1)).alias("new_names"))
+    keyed = firsts.where(text.has_letter_or_digit("name")).select(
+        "area", "week", text.profile_key(text.word_profile(text.join_word_runs("name"))).alias("key"))
+    new_profiles = (keyed.groupBy("area", "key").agg(F.min("week").alias("week"))
+                    .groupBy("area", "week").agg(F.count(F.lit(1)).alias("new_profiles")))
+    return (forms.join(new_names, ["area", "week"], "left").join(new_profiles, ["area", "week"], "left")
+            .select("area", "week", "forms",
+                    F.coalesce("new_names", F.lit(0)).alias("new_names"),
+                    F.coalesce("new_profiles", F.lit(0)).alias("new_profiles")))

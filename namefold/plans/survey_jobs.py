@@ -98,6 +98,11 @@ def profile_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return survey.profile_ranking(profiles(spark, base_dir))
 
 
+def survey_name_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area and collection week: forms, new spellings and new word profiles."""
+    return survey.name_drift(tables.load(spark, base_dir, "survey_responses"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the raw tables, registered as views by name.
 # ---------------------------------------------------------------------------
@@ -187,3 +192,37 @@ TOP_PROFILES_SQL = "WITH " + _CORPUS_CTE + """
 )
 SELECT area, rank::INTEGER AS rank, profile_key, occurrences FROM ranked WHERE rank <= 10
 """
+
+NAME_DRIFT_SQL = r"""
+WITH parts AS (
+    SELECT replace(replace(province, '"', ''), '''', '') AS p1,
+           replace(replace(canton,   '"', ''), '''', '') AS p2,
+           replace(replace(parish,   '"', ''), '''', '') AS p3,
+           nullif(regexp_replace(regexp_replace(replace(replace(school_name, '"', ''), '''', ''), ' {2,}', ' ', 'g'), '^ | $', '', 'g'), '') AS name,
+           collected_at
+    FROM survey_responses
+), numbers AS (
+    SELECT regexp_replace(coalesce(regexp_extract(p1, '^\s*([0-9]*)', 1), ''), '^0+', '') AS n1,
+           regexp_replace(coalesce(regexp_extract(p2, '^\s*([0-9]*)', 1), ''), '^0+', '') AS n2,
+           regexp_replace(coalesce(regexp_extract(p3, '^\s*([0-9]*)', 1), ''), '^0+', '') AS n3,
+           name, collected_at
+    FROM parts WHERE name IS NOT NULL AND collected_at IS NOT NULL
+), rows AS (
+    SELECT CASE WHEN length(n1) < 2 THEN lpad(n1, 2, '0') ELSE n1 END
+        || CASE WHEN length(n2) < 2 THEN lpad(n2, 2, '0') ELSE n2 END
+        || CASE WHEN length(n3) < 2 THEN lpad(n3, 2, '0') ELSE n3 END AS area,
+           name, date_trunc('week', collected_at::DATE)::DATE AS week
+    FROM numbers
+), firsts AS (
+    SELECT area, name, min(week) AS week FROM rows GROUP BY area, name
+), profiles AS (
+    SELECT area, array_to_string(list_sort(list_distinct(regexp_extract_all(name, '[\p{L}\p{Nd}]+'))), ' ') AS key,
+           min(week) AS week
+    FROM firsts WHERE regexp_matches(name, '[\p{L}\p{Nd}]') GROUP BY ALL
+), forms AS (SELECT area, week, count(*) AS forms FROM rows GROUP BY ALL),
+new_names AS (SELECT area, week, count(*) AS n FROM firsts GROUP BY ALL),
+new_profiles AS (SELECT area, week, count(*) AS n FROM profiles GROUP BY ALL)
+SELECT f.area, f.week, f.forms::BIGINT AS forms, coalesce(nn.n, 0)::BIGINT AS new_names,
+       coalesce(np.n, 0)::BIGINT AS new_profiles
+FROM forms f LEFT JOIN new_names nn USING (area, week) LEFT JOIN new_profiles np USING (area, week)
+"""

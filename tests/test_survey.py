@@ -21,6 +21,7 @@ CASES = [
     (sj.word_idf, sj.AREA_WORD_IDF_SQL),
     (sj.reduction_report, sj.NAME_REDUCTION_SQL),
     (sj.profile_ranking, sj.TOP_PROFILES_SQL),
+    (sj.survey_name_drift, sj.NAME_DRIFT_SQL),
 ]
 
 
