@@ -151,6 +151,25 @@ def dbscan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return Stages(spark, base_dir).clusters
 
 
+STRICT_THRESHOLD = 0.6
+
+
+def cluster_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(area, cluster, members, strict_clusters): clusters whose profiles fall into
+    more than one cluster when pairs must reach the stricter threshold.
+
+    The stricter pairs are a filter of the stored ones, so the second
+    clustering needs no new pair join."""
+    st = Stages(spark, base_dir)
+    strict_pairs = st.pairs.where(F.col("sim") >= STRICT_THRESHOLD - 1e-9)
+    strict = graph.dbscan(st.profiles, strict_pairs, MIN_PTS).select(
+        "area", "key", F.col("cluster").alias("strict_cluster"))
+    return (st.clusters.join(strict, ["area", "key"])
+            .groupBy("area", "cluster")
+            .agg(F.count(F.lit(1)).alias("members"), F.count_distinct("strict_cluster").alias("strict_clusters"))
+            .where(F.col("strict_clusters") > 1))
+
+
 def similarity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     st = Stages(spark, base_dir)
     comp = graph.connected_components(st.profiles, st.tfidf_pairs)

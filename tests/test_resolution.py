@@ -274,3 +274,18 @@ def test_cluster_quality(st):
         fn += r.label and not same
     row = rj.review.cluster_quality(st.labels, st.clusters).first()
     assert (row.pairs, row.true_pos, row.false_pos, row.false_neg) == (used, tp, fp, fn)
+
+
+def test_cluster_stability(spark, st):
+    import brute
+    nodes = [(r.area, r.key) for r in st.profiles.collect()]
+    pairs = [(r.area, r.a, r.b, r.sim) for r in st.pairs.collect()]
+    loose = brute.dbscan(nodes, [(a, x, y) for a, x, y, _ in pairs])
+    strict = brute.dbscan(nodes, [(a, x, y) for a, x, y, s in pairs if s >= 0.6 - 1e-9])
+    groups = {}
+    for n, (cluster, _) in loose.items():
+        groups.setdefault((n[0], cluster), []).append(strict[n][0])
+    exp = {k: (len(v), len(set(v))) for k, v in groups.items() if len(set(v)) > 1}
+    got = {(r.area, r.cluster): (r.members, r.strict_clusters)
+           for r in rj.cluster_stability(spark, st.base_dir).collect()}
+    assert got == exp
