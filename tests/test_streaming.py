@@ -89,6 +89,13 @@ def test_new_spellings_and_daily_counts(spark):
         f, dr = exp_daily.get((r.area, day), (0, 0))
         exp_daily[(r.area, day)] = (f + (r.received_at <= deadline), dr + (r.received_at > deadline))
     assert {(r.area, r.day): (r.forms, r.dropped) for r in daily.collect()} == exp_daily
+    finished = spark.read.parquet(f"{root}/d/finished").collect()
+    assert finished
+    keys = [(r.area, r.day) for r in finished]
+    assert len(keys) == len(set(keys)) and set(keys) <= set(exp_daily)
+    newest = max(r.received_at for r in raw.collect())
+    for r in finished:
+        assert datetime.combine(r.day, datetime.min.time()) + timedelta(days=31) < newest
 
 
 def test_incremental_merge_is_idempotent(spark):
