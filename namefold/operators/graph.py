@@ -49,11 +49,11 @@ def _is_star_forest(edges: DataFrame, by: str) -> bool:
     """True when the edges (u < v) form disjoint stars: every leaf (v) has exactly
     one edge and no leaf is also a centre (u). That is the fixed point, where
     each star's centre is the smallest node of its component."""
-    leaves = edges.groupBy(by, F.col("v").alias("n")).agg(F.count(F.lit(1)).alias("edges"))
-    if leaves.where(F.col("edges") > 1).limit(1).count() > 0:
-        return False
-    centres = edges.select(by, F.col("u").alias("n")).distinct()
-    return centres.join(leaves, [by, "n"], "left_semi").limit(1).count() == 0
+    ends = (edges.select(by, F.col("v").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+            .unionByName(edges.select(by, F.col("u").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    roles = ends.groupBy(by, "n").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    broken = roles.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, by: str = "area", node: str = "key",
