@@ -228,6 +228,36 @@ def _segment_probes(words: DataFrame, by: str, ratio: float) -> DataFrame:
                     F.col("p.seg").alias("seg")))
 
 
+# At most this many hot segment keys are salted; their table is broadcast,
+# so its size is bounded by construction (about 40 bytes a row).
+MAX_HOT_SEGMENTS = 100_000
+
+
+def _segment_join(index: DataFrame, probes: DataFrame, by: str, salt_target: int) -> DataFrame:
+    """Join index segments with probe substrings on (block, L, segment number, text).
+
+    Short segments (one or two characters) are shared by many words of a big
+    block. Keys with more than ``salt_target`` index rows (at most
+    MAX_HOT_SEGMENTS of them, a broadcast of bounded size) are split into
+    ceil(rows / salt_target) buckets: index rows are copied into every bucket
+    and each probe row is hashed into one, so every pair still meets once.
+    If more keys are hot than the bound allows, the rest join unsalted and
+    are left to adaptive skew splitting."""
+    keys = [by, "L", "seg_no", "seg"]
+    hot = (index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > salt_target)
+           .limit(MAX_HOT_SEGMENTS)
+           .select(*keys, F.ceil(F.col("_n") / F.lit(salt_target)).cast("int").alias("_buckets")))
+    hot = F.broadcast(hot)
+    idx = (index.join(hot, keys, "left")
+           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)))
+           .drop("_buckets"))
+    prb = (probes.join(hot, keys, "left")
+           .withColumn("_salt", F.pmod(F.xxhash64("b"), F.coalesce("_buckets", F.lit(1))).cast("int"))
+           .drop("_buckets"))
+    return idx.join(prb, keys + ["_salt"]).drop("_salt")
+
+
 def _word_base(words: DataFrame, by: str, word: str) -> DataFrame:
     return (words.select(by, F.col(word).alias("w")).distinct()
             .withColumn("n", F.length("w")).where(F.col("n") >= 1))
@@ -239,7 +269,8 @@ def _verified(cand: DataFrame, by: str, left: str, right: str, max_distance: flo
     return cand.select(by, left, right, dist.alias("distance")).where(F.col("distance") <= max_distance)
 
 
-def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area", word: str = "word") -> DataFrame:
+def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area", word: str = "word",
+                        salt_target: int | None = None) -> DataFrame:
     """Pairs (by, a, b, distance) of distinct words a < b in one block with
     Levenshtein distance / longer length <= max_distance.
 
@@ -250,8 +281,9 @@ def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area",
     sides are keyed by (block, length, segment number, segment text);
     candidates are verified with Spark's ``levenshtein``."""
     base = _word_base(words, by, word)
-    cand = (_segment_index(base, by, max_distance).join(_segment_probes(base, by, max_distance),
-                                                        [by, "L", "seg_no", "seg"])
+    target = salt_target or SALT_TARGET
+    cand = (_segment_join(_segment_index(base, by, max_distance), _segment_probes(base, by, max_distance),
+                          by, target)
             .where(F.col("a") != F.col("b"))
             .select(by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct())
@@ -259,16 +291,19 @@ def edit_distance_pairs(words: DataFrame, max_distance: float, by: str = "area",
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: float, by: str = "area",
-                       left_word: str = "word", right_word: str = "word") -> DataFrame:
+                       left_word: str = "word", right_word: str = "word",
+                       salt_target: int | None = None) -> DataFrame:
     """Pairs (by, a, b, distance) of a left word a and a right word b of the same
     block with Levenshtein distance / longer length <= max_distance (equal words
     give distance 0). The longer word of a pair is the indexed one, so each side
     is indexed and probed by the other, and the two halves are united."""
     lb, rb = _word_base(left, by, left_word), _word_base(right, by, right_word)
-    keys = [by, "L", "seg_no", "seg"]
-    right_longer = (_segment_index(rb, by, max_distance).join(_segment_probes(lb, by, max_distance), keys)
+    target = salt_target or SALT_TARGET
+    right_longer = (_segment_join(_segment_index(rb, by, max_distance), _segment_probes(lb, by, max_distance),
+                                  by, target)
                     .select(by, F.col("b").alias("a"), F.col("a").alias("b")))
-    left_longer = (_segment_index(lb, by, max_distance).join(_segment_probes(rb, by, max_distance), keys)
+    left_longer = (_segment_join(_segment_index(lb, by, max_distance), _segment_probes(rb, by, max_distance),
+                                 by, target)
                    .select(by, "a", "b"))
     equal = lb.join(rb.select(by, "w"), [by, "w"]).select(by, F.col("w").alias("a"), F.col("w").alias("b"))
     cand = right_longer.unionByName(left_longer).unionByName(equal).distinct()

@@ -50,7 +50,10 @@ def test_cosine_pairs(stages):
 def test_edit_distance_pairs(stages):
     words = [(r.area, r.word) for r in stages.words.collect()]
     got = _as_dict(stages.edit_pairs, ["area", "a", "b"], "distance")
-    _close(got, brute.edit_pairs(words, 0.34))
+    expected = brute.edit_pairs(words, 0.34)
+    _close(got, expected)
+    salted = setjoin.edit_distance_pairs(stages.words, 0.34, salt_target=2)
+    _close(_as_dict(salted, ["area", "a", "b"], "distance"), expected)
 
 
 def test_one_edit_pairs(stages):
@@ -193,7 +196,7 @@ def test_edit_distance_join_two_sides(spark, stages):
     right = [w for i, w in enumerate(words) if i % 3 == 0] + [("x", "ANO"), ("x", "ESC"), ("x", "E")]
     ldf = spark.createDataFrame(left, "area string, word string")
     rdf = spark.createDataFrame(right, "area string, word string")
-    got = _as_dict(setjoin.edit_distance_join(ldf, rdf, 0.34), ["area", "a", "b"], "distance")
+    got = _as_dict(setjoin.edit_distance_join(ldf, rdf, 0.34, salt_target=2), ["area", "a", "b"], "distance")
     expected = {}
     for area, a in set(left):
         for area2, b in set(right):
