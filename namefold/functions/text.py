@@ -26,6 +26,7 @@ DICTIONARY_ACCENTS_TO = "AEEIOUU"
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -144,10 +145,12 @@ def all_digits(c: Column | str) -> Column:
 
 
 def has_letter(c: Column | str) -> Column:
+    """True when the value holds at least one Unicode letter."""
     return col(c).rlike(r"\p{L}")
 
 
 def has_letter_or_digit(c: Column | str) -> Column:
+    """True when the value holds a Unicode letter or decimal digit (so it normalizes)."""
     return col(c).rlike(r"[\p{L}\p{Nd}]")
 
 

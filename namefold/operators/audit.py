@@ -43,10 +43,12 @@ def constraint_audit(df: DataFrame, not_null: list[str], max_length: dict[str, i
 
 
 def corpus_audit(corpus: DataFrame) -> DataFrame:
+    """Load rules of the counted corpus: no nulls, area <= 6 and name <= 48 characters, unique (area, name)."""
     return constraint_audit(corpus, ["area", "name", "occurrences"], {"area": 6, "name": 48}, ["area", "name"])
 
 
 def register_audit(register: DataFrame) -> DataFrame:
+    """Rules of the register: no nulls, area <= 6, name <= 48 and code <= 5 characters, unique code."""
     return constraint_audit(register, ["area", "name", "code"], {"area": 6, "name": 48, "code": 5}, ["code"])
 
 

@@ -19,6 +19,7 @@ def pair_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def conflicts(verdicts: DataFrame) -> DataFrame:
+    """Pairs judged both the same school and different schools."""
     return verdicts.where((F.col("yes") > 0) & (F.col("no") > 0))
 
 

@@ -60,6 +60,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

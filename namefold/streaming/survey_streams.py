@@ -45,11 +45,13 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def corpus_table(spark: SparkSession, store: str) -> SnapshotTable:
+    """The stored corpus: occurrences summed per (area, name)."""
     return SnapshotTable(spark, store, ["area", "name"],
                          lambda: [F.sum("occurrences").cast("bigint").alias("occurrences")])
 
 
 def spellings_table(spark: SparkSession, store: str) -> SnapshotTable:
+    """First sighting and count per (area, name): earliest (time, form) kept, responses summed."""
     def merge():
         first = F.min(F.struct("first_received_at", "first_form_id"))
         return [first["first_received_at"].alias("first_received_at"),
@@ -59,6 +61,7 @@ def spellings_table(spark: SparkSession, store: str) -> SnapshotTable:
 
 
 def daily_table(spark: SparkSession, store: str) -> SnapshotTable:
+    """Forms and late rows summed per (area, collection day)."""
     return SnapshotTable(spark, store, ["area", "day"],
                          lambda: [F.sum("forms").cast("bigint").alias("forms"),
                                   F.sum("dropped").cast("bigint").alias("dropped")])
