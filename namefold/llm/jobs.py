@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namefold.llm import byte_bpe, decontaminate, langid
+from namefold.llm import byte_bpe, chat, decontaminate, langid, urls
 from namefold.sources.tables import load
 
 
@@ -39,3 +39,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = langid.fit(documents.where("not held_out"))
     return langid.predict(documents.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages the URL rules allow, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return urls.judge_urls(load(spark, sf_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations and check them by what can be read back from the result."""
+    return chat.conversation_digests(chat.format_conversations(turns))
