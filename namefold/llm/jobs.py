@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namefold.llm import byte_bpe, chat, decontaminate, langid, urls
+from namefold.llm import byte_bpe, chat, decontaminate, html_text, langid, toxicity, urls
 from namefold.sources.tables import load
 
 
@@ -55,3 +55,24 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations and check them by what can be read back from the result."""
     return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = load(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn characters from all documents and toxic words from labelled ones outside the held-out fold."""
+    characters = toxicity.learn_characters(documents)
+    sample = toxicity.labelled_sample(documents.select("doc_id", "text"), labels.where(_fold(5) != 0))
+    return toxicity.fit(sample, characters)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a model learnt from four of five folds of the labels."""
+    documents = load(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_texts(documents, toxicity_model(documents, load(spark, sf_dir, "labels")))
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -69,11 +69,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]] if len(column) else raw[:0], ends - ends[0] if len(column) else np.zeros(1, np.int64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
+                beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, and for each text the range of its words:
-    text i holds ``hashes[ranges[i]:ranges[i + 1]]``."""
+    text i holds ``hashes[ranges[i]:ranges[i + 1]]``.
+
+    For each number in ``beginnings`` follows an array with the hashes of the
+    words' first so many bytes."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), *[np.zeros(0, np.uint64) for _ in beginnings]
     mapped = table[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -84,7 +88,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tup
     up, down = _power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[mapped] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    scale, base = down[starts], total[starts]
+    parts = [mix((total[np.minimum(starts + n, ends)] - base) * scale) for n in beginnings]
+    return mix((total[ends] - base) * scale), np.searchsorted(starts, offsets), *parts
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
