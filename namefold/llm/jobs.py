@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namefold.llm import byte_bpe, chat, decontaminate, html_text, langid, toxicity, urls
+from namefold.llm import byte_bpe, chat, decontaminate, html_text, langid, lines, ngram_join, toxicity, urls
 from namefold.sources.tables import load
 
 
@@ -76,3 +76,13 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = toxicity.score_texts(documents, toxicity_model(documents, load(spark, sf_dir, "labels")))
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents that are linked by similar sets of five-word shingles."""
+    return ngram_join.document_groups(load(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, each without the lines that stand in an earlier one."""
+    return lines.drop_repeated_lines(load(spark, sf_dir, "documents"))
