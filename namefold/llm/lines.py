@@ -21,9 +21,10 @@ from namefold.sources.text_files import save_stage
 LEAST_LIKENESS = 0.8
 BANDS, BAND_ROWS = 8, 3
 SHINGLE_CHARACTERS = 10
-# A shingle starts at each word, at each ideograph, and everywhere in words of more than twelve characters.
-_SHINGLE = (r"(?:(?<![\p{L}\p{N}])|(?<=\p{IsIdeographic})|(?<=[\p{L}\p{N}]{12}))"
-            rf"(?=([\p{{L}}\p{{N}}].{{0,{SHINGLE_CHARACTERS - 1}}}))")
+# A shingle starts at each word, at each ideograph, and every twelve characters in longer words. Each
+# match takes the word along, so the pattern passes through a line once.
+_SHINGLE = (rf"[^\p{{L}}\p{{N}}]*+(?=(.{{1,{SHINGLE_CHARACTERS}}}))"
+            r"(?:\p{IsIdeographic}|[\p{L}\p{N}&&[^\p{IsIdeographic}]]{1,12}+)")
 
 
 def shingles(line: Column) -> Column:
