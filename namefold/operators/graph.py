@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namefold.operators.setjoin import spread
 from namefold.session import new_run_dir
 from namefold.sources.text_files import save_stage
 
@@ -27,16 +28,9 @@ def _canonical(edges: DataFrame, by: str) -> DataFrame:
             .select(by, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
 
 
-def _spread(minima: DataFrame) -> DataFrame:
-    """Deal aggregated rows out evenly, so that a join with them shuffles both of its
-    sides. Adaptive execution can then split a node with very many neighbours; it
-    never splits a join that reads an aggregate's partitions directly."""
-    return minima.hint("rebalance")
-
-
 def _large_star(edges: DataFrame, by: str) -> DataFrame:
     d = _both_ways(edges, by)
-    m = _spread(d.groupBy(by, "u").agg(F.min("v").alias("mv")).select(by, "u", F.least("u", "mv").alias("m")))
+    m = spread(d.groupBy(by, "u").agg(F.min("v").alias("mv")).select(by, "u", F.least("u", "mv").alias("m")))
     out = (d.where(F.col("v") > F.col("u")).join(m, [by, "u"])
            .select(by, F.col("v").alias("u"), F.col("m").alias("v")))
     # Duplicates are harmless here: the small-star step takes minima and de-duplicates its output.
@@ -45,7 +39,7 @@ def _large_star(edges: DataFrame, by: str) -> DataFrame:
 
 def _small_star(edges: DataFrame, by: str) -> DataFrame:
     d = _both_ways(edges, by).where(F.col("v") < F.col("u"))
-    m = _spread(d.groupBy(by, "u").agg(F.min("v").alias("m")))
+    m = spread(d.groupBy(by, "u").agg(F.min("v").alias("m")))
     joined = d.join(m, [by, "u"])
     leaves = joined.select(by, F.col("v").alias("u"), F.col("m").alias("v"))
     centers = m.select(by, "u", F.col("m").alias("v"))

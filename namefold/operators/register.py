@@ -121,3 +121,16 @@ def name_collisions(official_names: DataFrame, register: DataFrame) -> DataFrame
     return (coded.groupBy("area", "normalized_name")
             .agg(F.count_distinct("code").alias("codes"), F.sort_array(F.collect_set("code")).alias("code_list"))
             .where(F.col("codes") >= 2))
+
+
+def name_history(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(code, old_names, new_names, standard_changed) for codes whose names differ between two
+    registers (area, name, code); ``standard_changed`` is false for a mere respelling."""
+    def names(register: DataFrame, side: str) -> DataFrame:
+        standard = standardize_official(register, repaired=True)
+        return (register.join(standard, ["area", "name"]).groupBy("code")
+                .agg(F.sort_array(F.collect_set("name")).alias(f"{side}_names"),
+                     F.sort_array(F.collect_set("normalized_name")).alias(f"{side}_standard")))
+
+    return (names(old, "old").join(names(new, "new"), "code").where("old_names <> new_names")
+            .select("code", "old_names", "new_names", (F.col("old_standard") != F.col("new_standard")).alias("standard_changed")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namefold.functions import text
+from namefold.operators.setjoin import spread
 from namefold.operators.wordpairs import variant_similarities
 
 
@@ -25,10 +26,11 @@ def unknown_word_counts(groups: DataFrame, known: DataFrame) -> DataFrame:
     """(area, word, names, occurrences) for words with a letter that no lexicon knows."""
     words = groups.select("area", "occurrences",
                           F.explode(F.array_distinct(F.split("normalized_name", " "))).alias("word"))
-    return (words.where(text.has_letter("word"))
-            .join(known.select("word"), "word", "left_anti")
-            .groupBy("area", "word").agg(F.count(F.lit(1)).alias("names"),
-                                         F.sum("occurrences").cast("bigint").alias("occurrences")))
+    # Counted before the join, so a word brings one row for each area however often it was typed.
+    counted = (words.where(text.has_letter("word"))
+               .groupBy("area", "word").agg(F.count(F.lit(1)).alias("names"),
+                                            F.sum("occurrences").cast("bigint").alias("occurrences")))
+    return counted.join(known.select("word"), "word", "left_anti").select("area", "word", "names", "occurrences")
 
 
 def _rebuild(words: DataFrame, keys: list[str], pos: str, word: str, out: str) -> DataFrame:
@@ -107,7 +109,9 @@ def repair_word_breaks(groups: DataFrame, known: DataFrame) -> DataFrame:
     pair_known = (pairs.where(F.col("pw").isNotNull())
                   .join(lexicon.select(F.col("word").alias("pw")), "pw", "left_semi")
                   .select("normalized_name", "pos", F.lit(True).alias("pair_known")))
-    items = (tokens.join(is_known, "w", "left").join(cuts, "w", "left")
+    # One table of facts for each word, so a word of very many names is split once, in one join.
+    facts = spread(is_known.join(cuts, "w", "full"))
+    items = (tokens.join(facts, "w", "left")
              .join(pair_known, ["normalized_name", "pos"], "left")
              .select("normalized_name", "pos", "w", F.coalesce("known", F.lit(False)).alias("known"), "cut",
                      "pair_known"))
@@ -116,3 +120,16 @@ def repair_word_breaks(groups: DataFrame, known: DataFrame) -> DataFrame:
                 .select("normalized_name", F.expr(_SCAN).alias("repaired_name")))
     return groups.select("area", "normalized_name").join(per_name, "normalized_name").select(
         "area", "normalized_name", "repaired_name")
+
+
+def expand_short_words(names: DataFrame, abbreviations: DataFrame, name: str = "repaired_name") -> DataFrame:
+    """(area, normalized_name, full_name): words that stand for exactly one longer form are written out.
+
+    Survey names have no dots, so an abbreviation is looked up without its own."""
+    mapping = (abbreviations.select(F.replace("abbreviation", F.lit("."), F.lit("")).alias("w"),
+                                    text.fold_accents("expansion").alias("expansion"))
+               .groupBy("w").agg(F.count_distinct("expansion").alias("n"), F.min("expansion").alias("expansion"))
+               .where("n = 1").select("w", "expansion"))
+    words = names.select("area", "normalized_name", F.posexplode(F.split(name, " ")).alias("pos", "w"))
+    full = words.join(spread(mapping), "w", "left").select("area", "normalized_name", "pos", F.coalesce("expansion", "w").alias("word"))
+    return _rebuild(full, ["area", "normalized_name"], "pos", "word", "full_name")

@@ -7,7 +7,7 @@ group is reduced with partial aggregation instead of being sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namefold.functions import text
@@ -48,17 +48,31 @@ def cluster_medoids(clusters: DataFrame, pairs: DataFrame, profiles: DataFrame,
     return best.join(shown, ["area", "medoid"], "left").select("area", "cluster", "medoid", "name", "occurrences")
 
 
-def link_to_register(medoids: DataFrame, register: DataFrame, min_sim: float = 0.5) -> DataFrame:
+def number_words(words) -> Column:
+    """The distinct numbers among a name's words, without leading zeros, as one string."""
+    numbers = F.filter(words, lambda w: w.rlike("^#?[0-9]+$"))
+    return F.array_join(F.array_sort(F.array_distinct(F.transform(
+        numbers, lambda w: F.regexp_replace(w, "^#?0*(?=[0-9])", "")))), " ")
+
+
+def link_to_register(medoids: DataFrame, register: DataFrame, min_sim: float = 0.5,
+                     keep_numbers: bool = False) -> DataFrame:
     """(area, cluster, medoid, code, sim): the register row of the same area whose
     comparison words are most similar (Jaccard) to the medoid's spelling.
 
     Only pairs reaching ``min_sim`` matter, so a prefix-filtered join finds
-    them without pairing every cluster with every register row of its area."""
+    them without pairing every cluster with every register row of its area. With
+    ``keep_numbers``, a name is never linked to a school with another number."""
     left = medoids.select("area", "cluster", text.comparison_words("name").alias("words"))
     right = (register.select("area", "code", text.comparison_set("name").alias("words"))
              .where(F.size("words") > 0).distinct()
              .withColumn("rid", F.concat_ws(_SEP, "code", F.array_join("words", " "))))
     matches = setjoin.jaccard_join(left.where(F.size("words") > 0), right, min_sim, "area", "cluster", "rid")
+    if keep_numbers:
+        own = left.select("area", "cluster", number_words(F.col("words")).alias("numbers"))
+        theirs = number_words(F.split(F.substring_index("rid", _SEP, -1), " "))
+        matches = (matches.withColumn("theirs", theirs).join(own, ["area", "cluster"])
+                   .where((F.col("numbers") == F.col("theirs")) | (F.col("numbers") == "") | (F.col("theirs") == "")))
     best = (matches.withColumn("code", F.substring_index("rid", _SEP, 1))
             .groupBy("area", "cluster").agg(
                 F.min_by(F.struct("code", "sim"), F.struct((-F.col("sim")).alias("s"), F.col("code").alias("c")))
@@ -68,10 +82,11 @@ def link_to_register(medoids: DataFrame, register: DataFrame, min_sim: float = 0
 
 
 def reassign_areas(linked: DataFrame, medoids: DataFrame, neighbors: DataFrame, min_sim: float = 0.8) -> DataFrame:
-    """(area, cluster, assigned_area): an unlinked cluster moves one hop to the
+    """(area, cluster, assigned_area, assigned_cluster): an unlinked cluster moves one hop to the
     adjacent area holding an equivalent cluster (medoid profiles with Jaccard >=
     ``min_sim``) that is linked, or unlinked with more occurrences. Preference:
-    linked, higher sim, more occurrences, smaller area, smaller cluster."""
+    linked, higher sim, more occurrences, smaller area, smaller cluster.
+    ``assigned_cluster`` is null for clusters that keep their area."""
     clusters = (linked.select("area", "cluster", "medoid", "code")
                 .join(medoids.select("area", "cluster", "occurrences"), ["area", "cluster"]))
     adj = neighbors.select("area", "neighbor").distinct()
@@ -90,10 +105,19 @@ def reassign_areas(linked: DataFrame, medoids: DataFrame, neighbors: DataFrame,
                 .where(F.col("linked") | (F.col("occ") > F.col("own_occ"))))
     order = F.struct((~F.col("linked")).alias("l"), (-F.col("sim")).alias("s"), (-F.col("occ")).alias("o"),
                      F.col("block").alias("b"), F.col("cid").alias("c"))
-    chosen = eligible.groupBy("uid").agg(F.min_by("block", order).alias("assigned_area"))
+    chosen = eligible.groupBy("uid").agg(F.min_by(F.struct("block", "cid"), order).alias("to"))
     return (linked.select("area", "cluster", F.concat_ws(_SEP, "area", "cluster").alias("uid"))
             .join(chosen, "uid", "left")
-            .select("area", "cluster", F.coalesce("assigned_area", "area").alias("assigned_area")))
+            .select("area", "cluster", F.coalesce("to.block", "area").alias("assigned_area"),
+                    F.col("to.cid").alias("assigned_cluster")))
+
+
+def moved_links(reassigned: DataFrame, linked: DataFrame) -> DataFrame:
+    """(area, cluster, assigned_area, assigned_cluster, code) of the clusters that move:
+    the official code of the cluster they belong to, null if that has none."""
+    target = linked.select(F.col("area").alias("assigned_area"), F.col("cluster").alias("assigned_cluster"), "code")
+    return reassigned.where("assigned_cluster is not null").join(target, ["assigned_area", "assigned_cluster"], "left").select(
+        "area", "cluster", "assigned_area", "assigned_cluster", "code")
 
 
 def name_mapping(named: DataFrame, clusters: DataFrame, linked: DataFrame) -> DataFrame:

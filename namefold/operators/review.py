@@ -85,3 +85,25 @@ def tune_threshold(labels: DataFrame, thresholds_pct: list[int] | None = None) -
     order = F.struct(F.coalesce("f1", F.lit(-1.0)).alias("f"), F.col("threshold").alias("t"))
     best = measured.agg(F.max_by(F.struct("threshold", "f1", "precision", "recall", "pairs"), order).alias("b"))
     return best.select("b.*")
+
+
+def link_accuracy(reviews: DataFrame, mapping: DataFrame) -> DataFrame:
+    """One row: how many reviewed names are mapped to the code most reviewers gave.
+
+    ``mapping`` has (area, name, code). No code is an answer like any other. Names
+    whose reviews tie, and names that the mapping lacks, are left out."""
+    votes = (reviews.select("area", text.clean_survey_name("name").alias("name"), "school_code")
+             .groupBy("area", "name", "school_code").agg(F.count(F.lit(1)).alias("votes")))
+    answers = (votes.groupBy("area", "name")
+               .agg(F.max("votes").alias("most"), F.max_by(F.struct("school_code"), "votes").alias("verdict"),
+                    F.sort_array(F.collect_list("votes"), asc=False).alias("all")))
+    clear = answers.where((F.size("all") == 1) | (F.get("all", F.lit(0)) > F.get("all", F.lit(1))))
+    judged = clear.join(mapping.select("area", "name", "code"), ["area", "name"])
+    given, code = F.col("verdict.school_code"), F.col("code")
+    count = lambda condition: F.count_if(F.coalesce(condition, F.lit(False)))
+    return judged.agg(
+        count(given.isNotNull()).alias("names"), count(given == code).alias("correct"), count(given != code).alias("wrong"),
+        count(given.isNotNull() & code.isNull()).alias("unlinked"), count(given.isNull()).alias("no_school"),
+        count(given.isNull() & code.isNotNull()).alias("false_links")).select(
+        "names", "correct", "wrong", "unlinked", F.try_divide(F.col("correct").cast("double"), F.col("names")).alias("accuracy"),
+        "no_school", "false_links")

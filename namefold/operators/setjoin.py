@@ -18,7 +18,9 @@
 All are joins on a block key (``by``) plus a token, so the work is spread
 over many shuffle keys. In the prefix joins a token held by many sets is
 further split into salt buckets sized by its known frequency (see
-``SALT_TARGET``); adaptive execution splits any other key that stays hot.
+``SALT_TARGET``). Aggregates are dealt out evenly before they are joined to
+the rows they come from (see :func:`spread`), so adaptive execution can split
+the keys that stay hot there.
 """
 
 from __future__ import annotations
@@ -26,12 +28,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namefold.session import new_run_dir
+from namefold.sources.text_files import save_stage
+
 _EPS = 1e-9
 
 
+def spread(aggregate: DataFrame) -> DataFrame:
+    """Deal aggregated rows out evenly, so that a join with them shuffles both of its
+    sides. Adaptive execution splits a hot key only between two shuffles; it
+    cannot when one side is read straight from an aggregate's partitions."""
+    return aggregate.hint("rebalance")
+
+
 def _rank_words(tokens: DataFrame, by: str) -> DataFrame:
     """(by, word) -> number of sets in the block holding the word."""
-    return tokens.groupBy(by, "word").agg(F.count(F.lit(1)).alias("df"))
+    return spread(tokens.groupBy(by, "word").agg(F.count(F.lit(1)).alias("df")))
 
 
 # Posting rows per task and key that a join may gather before a hot word is
@@ -228,27 +240,19 @@ def _segment_probes(words: DataFrame, by: str, ratio: float) -> DataFrame:
                     F.col("p.seg").alias("seg")))
 
 
-# At most this many hot segment keys are salted; their table is broadcast,
-# so its size is bounded by construction (about 40 bytes a row).
-MAX_HOT_SEGMENTS = 100_000
-
-
 def _segment_join(index: DataFrame, probes: DataFrame, by: str, salt_target: int) -> DataFrame:
     """Join index segments with probe substrings on (block, L, segment number, text).
 
     Short segments (one or two characters) are shared by many words of a big
-    block. Keys with more than ``salt_target`` index rows (at most
-    MAX_HOT_SEGMENTS of them, a broadcast of bounded size) are split into
+    block. Keys with more than ``salt_target`` index rows are split into
     ceil(rows / salt_target) buckets: index rows are copied into every bucket
-    and each probe row is hashed into one, so every pair still meets once.
-    If more keys are hot than the bound allows, the rest join unsalted and
-    are left to adaptive skew splitting."""
+    and each probe row is hashed into one, so every pair still meets once. The
+    table of hot keys is stored, so both sides salt by the same one."""
     keys = [by, "L", "seg_no", "seg"]
     hot = (index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > salt_target)
-           .limit(MAX_HOT_SEGMENTS)
            .select(*keys, F.ceil(F.col("_n") / F.lit(salt_target)).cast("int").alias("_buckets")))
-    hot = F.broadcast(hot)
+    hot = save_stage(hot, f"{new_run_dir(index.sparkSession, 'hot-segments')}/keys")
     idx = (index.join(hot, keys, "left")
            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)))
            .drop("_buckets"))

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namefold.functions import phonetic
+from namefold.functions import phonetic, text
 from namefold.operators import graph, repair, resolve, review, setjoin, softmatch, survey, wordpairs
 from namefold.plans import lexicon_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
@@ -124,6 +124,35 @@ class Stages:
         return review.labelled_pairs(verdicts)
 
 
+class CorrectedStages(Stages):
+    """The same stages over corrected names, with clusters that never mix numbers."""
+
+    @cached_property
+    def named(self) -> DataFrame:
+        typed = Stages(self.spark, self.base_dir, job="typed_names")
+        spelled = repair.correct_spelling(typed.groups, typed.known, typed.variants, typed.transposed)
+        spelled = self._store(spelled, "spelled")
+        whole = repair.repair_word_breaks(spelled.select("area", F.col("corrected_name").alias("normalized_name")).distinct(),
+                                          self.known)
+        full = repair.expand_short_words(whole.select("area", "normalized_name", "repaired_name"),
+                                         tables.load(self.spark, self.base_dir, "abbreviations"))
+        corrected = (spelled.join(full.withColumnRenamed("normalized_name", "corrected_name"), ["area", "corrected_name"])
+                     .select("area", "normalized_name", "full_name"))
+        # Letter case, accents and the sign before a number do not tell schools apart.
+        plain = F.regexp_replace(F.upper(text.fold_accents("full_name")), r"(?<!\S)(N|NO|NR|NRO|NUM|NUMERO) (?=[0-9])", "")
+        return self._store(typed.named.join(corrected, ["area", "normalized_name"])
+                           .withColumn("normalized_name", plain).drop("full_name"), "normalized_names")
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        numbers = [resolve.number_words(text.key_words(side)) for side in ("a", "b")]
+        return self._store(self.tfidf_pairs.where(numbers[0] == numbers[1]), "numbered_pairs")
+
+    @cached_property
+    def linked(self) -> DataFrame:
+        return self._store(resolve.link_to_register(self.medoids, self.register, LINK_THRESHOLD, keep_numbers=True), "linked")
+
+
 def jaccard_profile_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return Stages(spark, base_dir).pairs
 
@@ -186,7 +215,20 @@ def register_linking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_reassignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).reassigned
+    return Stages(spark, base_dir).reassigned.drop("assigned_cluster")
+
+
+def misfiled_school_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The official code of every cluster that was filed in the wrong area."""
+    st = Stages(spark, base_dir)
+    return (resolve.moved_links(st.reassigned, st.linked)
+            .join(st.medoids.select("area", "cluster", "name", "occurrences"), ["area", "cluster"])
+            .select("area", "cluster", "name", "occurrences", "assigned_area", "assigned_cluster", "code"))
+
+
+def link_accuracy_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many reviewed names are mapped to the official code that reviewers gave them."""
+    return review.link_accuracy(tables.load(spark, base_dir, "reviewed_links"), Stages(spark, base_dir).mapping)
 
 
 def standard_name_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,11 +251,18 @@ def register_unseen_schools(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def name_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """End to end: corpus -> profiles -> pairs -> clusters -> medoids -> register
-    links -> area moves; returns the name mapping with each cluster's assigned area."""
-    st = Stages(spark, base_dir, job="name_resolution")
-    moved = st.reassigned.select("area", "cluster", "assigned_area")
-    return st.mapping.join(moved, ["area", "cluster"], "left")
+    """End to end: every typed name with its cluster, the area it belongs to and its official code.
+
+    Names are corrected first (misspelled words, broken words, abbreviations).
+    Profiles of corrected names are paired by idf-weighted similarity, and only
+    those with the same numbers, so that 12 DE ABRIL and 13 DE ABRIL stay apart.
+    A cluster filed in the wrong area gets the code of the school it belongs to."""
+    st = CorrectedStages(spark, base_dir, job="name_resolution")
+    moved = resolve.moved_links(st.reassigned, st.linked).select(
+        "area", "cluster", "assigned_area", F.col("code").alias("moved_code"))
+    return (st.mapping.join(moved, ["area", "cluster"], "left")
+            .select("area", "name", "occurrences", "cluster", "medoid", F.coalesce("code", "moved_code").alias("code"),
+                    F.coalesce("assigned_area", "area").alias("assigned_area")))
 
 
 def exact_register_matches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,9 +36,7 @@ def daily_collection_counts_stream(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def corpus_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every extract file of the table into a stored corpus, then merge
-    again to confirm that files already merged change nothing."""
+    """Merge every extract file of the table into a stored corpus."""
     run = new_run_dir(spark, "corpus_merge")
     raw = tables.load(spark, base_dir, "survey_responses")
-    incremental.merge_new_files(raw, f"{run}/store")
     return incremental.merge_new_files(raw, f"{run}/store")

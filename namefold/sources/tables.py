@@ -51,6 +51,7 @@ REVIEWED_PAIRS = T.StructType([
 SCHEMAS = {
     "survey_responses": SURVEY_RESPONSES,
     "register_extract": REGISTER_EXTRACT,
+    "register_extract_later": REGISTER_EXTRACT,
     "dictionary_words": WORD_LIST,
     "personal_names": WORD_LIST,
     "area_neighbors": AREA_NEIGHBORS,

@@ -7,25 +7,43 @@ text writer so they are split over tasks and may be compressed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Load a headerless typed TSV; ``\\N`` is NULL and a bad row fails the load."""
-    return (spark.read.schema(schema)
+    """Load a headerless typed TSV as ``write_tsv`` makes it; ``\\N`` is NULL and a bad row fails the load."""
+    rows = (spark.read.schema(schema)
             .option("sep", "\t").option("quote", "").option("escape", "")
             .option("nullValue", "\\N").option("header", str(header).lower())
             .option("mode", "FAILFAST")
             .csv(path))
+    strings = {f.name: _unescape(F.col(f"`{f.name}`")) for f in schema if isinstance(f.dataType, T.StringType)}
+    return rows.withColumns(strings) if strings else rows
+
+
+def _escape(value: Column) -> Column:
+    """Backslash, tab and line ends as two characters each."""
+    for plain, written in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    return value
+
+
+def _unescape(value: Column) -> Column:
+    # An escaped backslash waits as U+0000, so that the letter after it stays as it is.
+    for written, plain in (("\\\\", "\0"), ("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
+        value = F.replace(value, F.lit(written), F.lit(plain))
+    return value
 
 
 def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write every column as tab-separated text (NULL as ``\\N``), one line per row.
 
+    Tabs, line ends and backslashes inside values are escaped with a backslash.
+
     ``compression`` is any codec of Spark's text writer (gzip, bzip2, zstd ...)."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in df.columns]
+    fields = [F.coalesce(_escape(F.col(c).cast("string")), F.lit("\\N")) for c in df.columns]
     writer = df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)
@@ -51,40 +69,8 @@ def save_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_raw_extract(spark: SparkSession, path: str, fields: dict[str, int], header: bool = True,
-                     compressed_xz: bool = False) -> DataFrame:
-    """Read raw tab-separated extract files and pick fields by 1-based position.
-
-    Plain or gzip/bzip2 files go through Spark's CSV reader, split across
-    tasks. Spark has no xz codec, so ``.xz`` shards are read whole as binary
-    files and decompressed by an Arrow-batched ``mapInPandas`` task each; many
-    shards therefore decompress in parallel."""
-    names = list(fields)
-    if not compressed_xz:
-        raw = (spark.read.option("sep", "\t").option("header", str(header).lower())
-               .option("quote", "").option("escape", "").csv(path))
-        cols = raw.columns
-        return raw.select(*[F.col(f"`{cols[pos - 1]}`").alias(n) for n, pos in fields.items()])
-    out_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    positions = [fields[n] - 1 for n in names]
-
-    def decode(batches):
-        import lzma
-
-        import pandas as pd
-
-        for batch in batches:
-            for content in batch["content"]:
-                lines = lzma.decompress(content).decode("utf-8").split("\n")
-                if header and lines:
-                    lines = lines[1:]
-                rows = []
-                for line in lines:
-                    if not line:
-                        continue
-                    parts = line.split("\t")
-                    rows.append([parts[p] if p < len(parts) else None for p in positions])
-                yield pd.DataFrame(rows, columns=names, dtype=object)
-
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInPandas(decode, out_schema)
+def read_raw_extract(spark: SparkSession, path: str, fields: dict[str, int], header: bool = True) -> DataFrame:
+    """Read raw tab-separated extract files (plain, gzip or bzip2) and pick fields by 1-based position."""
+    raw = (spark.read.option("sep", "\t").option("header", str(header).lower())
+           .option("quote", "").option("escape", "").csv(path))
+    return raw.select(*[F.col(f"`{raw.columns[at - 1]}`").alias(name) for name, at in fields.items()])

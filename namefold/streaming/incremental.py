@@ -5,7 +5,7 @@ both as merge-on-read tables (see :mod:`namefold.streaming.snapshots`). A run
 merges only files not listed yet: their rows are counted per (area, name) and
 added as one new layer of the corpus, and the file list grows by the same
 version. Merging a file twice therefore changes nothing, and a run stopped
-half way is redone under the same version. All pending files are merged by
+half way is finished under the same version. All pending files are merged by
 one Spark job; since counts add, this equals merging them one by one.
 """
 
@@ -28,24 +28,29 @@ def _corpus_table(spark: SparkSession, store: str) -> SnapshotTable:
 
 
 def merge_new_files(raw: DataFrame, store: str) -> DataFrame:
-    """Merge the rows of extract files not merged before; return the stored corpus."""
+    """Merge the rows of extract files not merged before; return the stored corpus.
+
+    The list of files to merge is stored first. If a run stops, the next one
+    finishes exactly that list and then takes the files that arrived since."""
     spark = raw.sparkSession
-    files = _files_table(spark, store)
-    corpus = _corpus_table(spark, store)
-    done_version = files.latest()
-    corpus_version = corpus.latest()
-    version = 0 if done_version is None else done_version + 1
-    delivered = raw.select("source_file").distinct()
-    done = files.read(done_version) if done_version is not None else None
-    pending = delivered if done is None else delivered.join(done.select("source_file"), "source_file", "left_anti")
-    pending_rows = pending.withColumn("merged_in", F.lit(version))
-    # Write the pending list first, so the counts and the list use the same files.
-    staged = f"{store}/pending/v{version:012d}"
-    pending_rows.write.mode("overwrite").parquet(staged)
-    pending_rows = spark.read.parquet(staged)
-    if pending_rows.limit(1).count() == 0:
-        return corpus.read(corpus_version) if corpus_version is not None else survey.build_corpus(raw.limit(0))
-    new_rows = raw.join(pending_rows.select("source_file"), "source_file", "left_semi")
-    corpus.upsert(survey.build_corpus(new_rows), version)
-    files.upsert(pending_rows, version)
-    return corpus.read(version)
+    files, corpus = _files_table(spark, store), _corpus_table(spark, store)
+    while True:
+        done_version = files.latest()
+        version = 0 if done_version is None else done_version + 1
+        staged = SnapshotTable(spark, f"{store}/pending-{version:012d}", ["source_file"],
+                               lambda: [F.min("merged_in").alias("merged_in")])
+        unfinished = staged.latest() is not None
+        if not unfinished:
+            pending = raw.select("source_file").distinct()
+            if done_version is not None:
+                pending = pending.join(files.read(done_version).select("source_file"), "source_file", "left_anti")
+            if pending.isEmpty():
+                stored = corpus.read()
+                return survey.build_corpus(raw.limit(0)) if stored is None else stored
+            staged.upsert(pending.withColumn("merged_in", F.lit(version)), 0)
+        listed = staged.read()
+        new_rows = raw.join(listed.select("source_file"), "source_file", "left_semi")
+        corpus.upsert(survey.build_corpus(new_rows), version)
+        files.upsert(listed, version)
+        if not unfinished:
+            return corpus.read(version)

@@ -7,9 +7,9 @@ it merged with every later layer up to it, using the table's aggregations
 new base is written, so reads stay short while an upsert costs only the
 size of its batch, not of the whole table.
 
-A version that is written again (a replayed micro-batch after a restart)
-overwrites its own layer with the same rows, so a batch is never counted
-twice. A layer or base counts only once its commit marker exists, so a stop
+A version stands for one fixed set of rows. When it comes again (a replayed
+micro-batch after a restart), its committed layer stays as it is, so a batch is
+never counted twice and a base that already holds it stays right. A layer or base counts only once its commit marker exists, so a stop
 in the middle of a write leaves the table as it was. Paths go through
 Hadoop's file system API, so the folder may live on any shared file system.
 """
@@ -91,7 +91,7 @@ class SnapshotTable:
         out = self._dir(kind, version)
         fs, marker = _fs(self.spark, f"{out}/{COMMIT_MARKER}")
         if fs.exists(marker):
-            fs.delete(marker, False)
+            return
         df.write.mode("overwrite").parquet(out)
         fs.create(marker).close()
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 import pytest
 
 from conftest import assert_same_rows
@@ -11,13 +14,6 @@ from namefold.plans import lexicon_jobs as lj
 
 CASES = [
     (lj.reduced_dictionary, lj.REDUCED_DICTIONARY_SQL),
-    (lj.known_words, lj.KNOWN_WORDS_SQL),
-    (lj.unknown_words, lj.UNKNOWN_WORDS_SQL),
-    (lj.undotted_abbreviations, lj.UNDOTTED_ABBREVIATIONS_SQL),
-    (lj.suspect_word_occurrences, lj.SUSPECT_WORDS_SQL),
-    (lj.unknown_words_by_name, lj.UNKNOWN_BY_NAME_SQL),
-    (lj.unknown_words_report, lj.UNKNOWN_WORDS_REPORT_SQL),
-    (lj.abbreviation_expansion, lj.ABBREVIATION_EXPANSION_SQL),
     (aj.corpus_constraint_audit, aj.CORPUS_AUDIT_SQL),
     (aj.register_constraint_audit, aj.REGISTER_AUDIT_SQL),
     (aj.lexicon_constraint_audit, aj.LEXICON_AUDIT_SQL),
@@ -52,3 +48,29 @@ def test_unknown_word_example(spark):
         ("PEDAG", "ÑAN"): ["PEDAG ÑAN"],
         ("PUCA", "PUCA"): ["ESCUELA PUCA PUCA"],
     }
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_lexicon_jobs_equal_plain_sets(spark, request, which):
+    base = request.getfixturevalue(which)
+    words = [tuple(r) for r in lj.official_jobs.official_name_words(spark, base).collect()]
+    one = lambda job: {r[0] for r in job(spark, base).collect()}
+    known = one(lj.reduced_dictionary) | {w for w in one(lj.personal_names) if w is not None}
+    assert one(lj.known_words) == known
+    unknown = {w for _, _, w in words if re.fullmatch("[A-ZÑ]+", w)} - known
+    assert one(lj.unknown_words) == unknown
+    vocabulary = {w for _, _, w in words}
+    short = {w for w in unknown if f"{w}." in vocabulary and len(w) < 5}
+    assert one(lj.undotted_abbreviations) == short
+    suspects = [(n, i, w) for n, i, w in words if w in unknown - short]
+    assert sorted(tuple(r) for r in lj.suspect_word_occurrences(spark, base).collect()) == sorted(suspects)
+    by_name, groups = defaultdict(list), defaultdict(list)
+    for name, _, word in suspects:
+        by_name[name].append(word)
+    for name, own in by_name.items():
+        groups[tuple(sorted(own))].append(name)
+    report = {tuple(r.words): list(r.names) for r in lj.unknown_words_report(spark, base).collect()}
+    assert report == {k: sorted(v) for k, v in groups.items() if len(k) > 1}
+    table = [(r.abbreviation, r.expansion) for r in lj.tables.load(spark, base, "abbreviations").collect()]
+    full = {(w, w) for w in vocabulary if w} | {(e, w) for w in vocabulary if w for a, e in table if a in (w, f"{w}.")}
+    assert {tuple(r) for r in lj.abbreviation_expansion(spark, base).collect()} == full

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 import regex
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, normalize_rows
 from namefold.functions import official
+from namefold.operators import register
 from namefold.plans import official_jobs as oj
 
 CASES = [
     (oj.register, oj.REGISTER_SQL),
-    (oj.official_names, oj.OFFICIAL_NAMES_SQL),
-    (oj.official_name_words, oj.OFFICIAL_NAME_WORDS_SQL),
-    (oj.official_word_counts, oj.OFFICIAL_WORD_COUNTS_SQL),
-    (oj.word_relevance, oj.WORD_RELEVANCE_SQL),
     (oj.punctuation_census, oj.PUNCTUATION_CENSUS_SQL),
     (oj.punctuation_alphabet, oj.PUNCTUATION_ALPHABET_SQL),
     (oj.sign_word_counts, oj.SIGN_WORD_COUNTS_SQL),
     (oj.numbered_official_names, oj.NUMBERED_NAMES_SQL),
     (oj.dotted_official_names, oj.DOTTED_NAMES_SQL),
     (oj.register_code_conflicts, oj.CODE_CONFLICTS_SQL),
-    (oj.register_name_collisions, oj.NAME_COLLISIONS_SQL),
 ]
 
 
@@ -33,7 +31,8 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def test_stored_jobs(spark, mid_dir):
-    assert_same_rows(oj.official_names_job(spark, mid_dir), mid_dir, oj.OFFICIAL_NAMES_SQL)
+    assert normalize_rows(oj.official_names_job(spark, mid_dir).collect()) == normalize_rows(
+        oj.official_names(spark, mid_dir).collect())
     assert_same_rows(oj.register_build(spark, mid_dir), mid_dir, oj.REGISTER_SQL)
 
 
@@ -167,3 +166,25 @@ def test_words_containing(spark):
     assert got == {("D'LA", 1), ("O'NEIL", 1), ("O'NEIL°", 1)}
     degree = {(r.word, r.occurrences) for r in reg.words_containing(df, "°").collect()}
     assert degree == {("N°7", 1), ("O'NEIL°", 1)}
+
+
+def test_words_and_collisions_follow_from_the_names(spark, mid_dir):
+    names = [tuple(r) for r in oj.official_names(spark, mid_dir).collect()]
+    words = {(n, i + 1, w) for _, _, n in names for i, w in enumerate(n.split(" "))}
+    assert {tuple(r) for r in oj.official_name_words(spark, mid_dir).collect()} == words
+    counts = Counter(w for _, _, n in names for w in n.split(" ") if w)
+    assert {r.word: r.occurrences for r in oj.official_word_counts(spark, mid_dir).collect()} == counts
+    codes = defaultdict(set)
+    standard = {(a, n): s for a, n, s in names}
+    for r in oj.register(spark, mid_dir).collect():
+        codes[r.area, standard[r.area, r.name]].add(r.code)
+    got = {(r.area, r.normalized_name): set(r.code_list) for r in oj.register_name_collisions(spark, mid_dir).collect()}
+    assert got == {k: v for k, v in codes.items() if len(v) > 1}
+
+
+def test_name_history_lists_changed_codes_only(spark):
+    schema = "area string, name string, code string"
+    old = spark.createDataFrame([("1", "SOL # 5", "a"), ("1", "LUNA", "b"), ("1", "MAR", "c"), ("1", "RIO", "d")], schema)
+    new = spark.createDataFrame([("1", "SOL N° 5", "a"), ("2", "LUNA", "b"), ("1", "MAR AZUL", "c"), ("1", "RIO", "e")], schema)
+    got = {r.code: (r.old_names, r.new_names, r.standard_changed) for r in register.name_history(old, new).collect()}
+    assert got == {"a": (["SOL # 5"], ["SOL N° 5"], False), "c": (["MAR"], ["MAR AZUL"], True)}

@@ -289,3 +289,36 @@ def test_cluster_stability(spark, st):
     got = {(r.area, r.cluster): (r.members, r.strict_clusters)
            for r in rj.cluster_stability(spark, st.base_dir).collect()}
     assert got == exp
+
+
+def test_end_job_keeps_numbers_apart_and_links_misfiled_names(spark, tmp_path):
+    """Made-up schools: two that differ in their number, and one whose forms were partly filed next door."""
+    typed = [("1", "12 DE ABRIL", 9), ("1", "ESC 12 DE ABRIL", 5), ("1", "13 DE ABRIL", 8), ("1", "ESC 13 DE ABRIL", 4),
+             ("2", "LUIS CORDERO VEGA", 9), ("2", "ESC LUIS CORDERO VEGA", 5), ("1", "LUIS CORDERO VEGA", 2)]
+    forms = [(str(parish), name) for parish, name, n in typed for _ in range(n)]
+    stamp = "timestamp '2003-04-01 10:00:00'"
+    write = lambda df, name: df.write.parquet(f"{tmp_path}/{name}.parquet")
+    write(spark.createDataFrame(forms, "parish string, school_name string").selectExpr(
+        "monotonically_increasing_id() form_id", "'1' province", "'1' canton", "parish", "'1' grade", "school_name",
+        f"{stamp} collected_at", f"{stamp} received_at", "'a' source_file"), "survey_responses")
+    schools = [("00012", "12 DE ABRIL", "1"), ("00013", "13 DE ABRIL", "1"), ("00020", "LUIS CORDERO VEGA", "2")]
+    write(spark.createDataFrame(schools, "school_code string, official_name string, parish string").selectExpr(
+        "school_code", "official_name", "'' regime", "'1' province", "'1' canton", "parish"), "register_extract")
+    write(spark.createDataFrame([("de",), ("abril",)], "word string"), "dictionary_words")
+    write(spark.createDataFrame([("LUIS",), ("CORDERO",), ("VEGA",)], "word string"), "personal_names")
+    write(spark.createDataFrame([("010101", "010102"), ("010102", "010101")], "area string, neighbor string"), "area_neighbors")
+    write(spark.createDataFrame([("ESC.", "ESCUELA")], "abbreviation string, expansion string"), "abbreviations")
+    got = {(r.area, r.name): r for r in rj.name_resolution_job(spark, str(tmp_path)).collect()}
+    assert len(got) == len(typed)
+    assert got["010101", "12 DE ABRIL"].cluster != got["010101", "13 DE ABRIL"].cluster
+    assert [got["010101", f"{n} DE ABRIL"].code for n in (12, 13)] == ["00012", "00013"]
+    moved = got["010101", "LUIS CORDERO VEGA"]
+    assert (moved.assigned_area, moved.code) == ("010102", "00020")
+
+
+def test_link_accuracy_counts_clear_verdicts(spark):
+    reviews = spark.createDataFrame([("1", "A", "x"), ("1", "A", "x"), ("1", "A", None), ("1", "B", "y"), ("1", "B", "x"), ("1", "C", None),
+                                     ("1", "D", "z"), ("1", "E", "e"), ("1", "F", "f")], "area string, name string, school_code string")
+    mapping = spark.createDataFrame([("1", "A", "x"), ("1", "B", "y"), ("1", "C", "c"), ("1", "D", None), ("1", "E", "w")],
+                                    "area string, name string, code string")
+    assert tuple(rj.review.link_accuracy(reviews, mapping).first()) == (3, 1, 1, 1, 1 / 3, 1, 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import lzma
 import os
 import tempfile
 
@@ -18,7 +17,8 @@ def test_tsv_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="tsv-")
     schema = T.StructType([T.StructField("area", T.StringType()), T.StructField("name", T.StringType()),
                            T.StructField("occurrences", T.LongType())])
-    df = spark.createDataFrame([("010101", "ESC SOL", 3), ("170150", None, 1), ("000001", "Ñ \"X\"", 2)], schema)
+    df = spark.createDataFrame([("010101", "ESC SOL", 3), ("170150", None, 1), ("000001", "Ñ \"X\"", 2),
+                                ("000002", "A\tB\nC\\tD\\N\r", 4), ("000003", "\\N", 5)], schema)
     for codec in (None, "gzip"):
         path = os.path.join(folder, f"out-{codec}")
         text_files.write_tsv(df, path, compression=codec)
@@ -36,25 +36,17 @@ def test_word_list_and_stage(spark):
     assert stored.count() == 3
 
 
-def test_raw_extract_plain_and_xz(spark):
+def test_raw_extract(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
     # Made-up extract lines for the test: header, then province, canton, parish, grade, name.
     lines = ["prov\tcant\tparr\tgrado\tnombre", "17\t1\t50\t3\tESC  SOL", "9A\t4-\t117\t2\t\"3 DE NOVIEMBRE\"",
              "1\t1\t1\t1\t#.-"]
-    data = ("\n".join(lines) + "\n").encode("utf-8")
-    with open(os.path.join(folder, "a.tsv"), "wb") as fh:
-        fh.write(data)
-    os.makedirs(os.path.join(folder, "xz"))
-    for i in range(2):
-        with open(os.path.join(folder, "xz", f"part{i}.tsv.xz"), "wb") as fh:
-            fh.write(lzma.compress(data))
+    with open(os.path.join(folder, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
     fields = {"province": 1, "canton": 2, "parish": 3, "school_name": 5}
-    plain = text_files.read_raw_extract(spark, os.path.join(folder, "a.tsv"), fields)
-    xz = text_files.read_raw_extract(spark, os.path.join(folder, "xz"), fields, compressed_xz=True)
-    assert plain.count() == 3 and xz.count() == 6
-    corpus = survey.build_corpus(xz)
+    corpus = survey.build_corpus(text_files.read_raw_extract(spark, os.path.join(folder, "a.tsv"), fields))
     got = {(r.area, r.name): r.occurrences for r in corpus.collect()}
-    assert got == {("170150", "ESC SOL"): 2, ("0904117", "3 DE NOVIEMBRE"): 2, ("010101", "#.-"): 2}
+    assert got == {("170150", "ESC SOL"): 1, ("0904117", "3 DE NOVIEMBRE"): 1, ("010101", "#.-"): 1}
 
 
 def test_ordered_report(spark):

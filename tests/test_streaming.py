@@ -109,6 +109,27 @@ def test_incremental_merge_is_idempotent(spark):
     assert normalize_rows(twice.collect()) == normalize_rows(expected.collect())
 
 
+def test_stopped_merge_loses_no_file(spark, monkeypatch):
+    """A run stops after the corpus was compacted, before the file list is written; then a file arrives."""
+    store = f"{tempfile.mkdtemp(prefix='merge-')}/store"
+    monkeypatch.setattr(incremental.SnapshotTable.__init__, "__defaults__", (2,))
+    incremental.merge_new_files(_all(spark, range(1)), store)
+    files_table = incremental._files_table
+
+    def stopping(*args):
+        table = files_table(*args)
+        table.upsert = lambda *_: (_ for _ in ()).throw(RuntimeError("stopped"))
+        return table
+
+    monkeypatch.setattr(incremental, "_files_table", stopping)
+    with pytest.raises(RuntimeError):
+        incremental.merge_new_files(_all(spark, range(2)), store)
+    monkeypatch.setattr(incremental, "_files_table", files_table)
+    for _ in range(2):
+        got = incremental.merge_new_files(_all(spark, range(3)), store)
+        assert normalize_rows(got.collect()) == normalize_rows(survey.build_corpus(_all(spark, range(3))).collect())
+
+
 @pytest.mark.parametrize("job", [stream_jobs.survey_stream_corpus, stream_jobs.corpus_incremental_merge])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_jobs_equal_batch_corpus(spark, request, which, job):
