@@ -38,13 +38,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--store", help="folder in which the similarity and linking jobs share stored tables")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     if os.environ.get("SPARK_ENV_LOADED") or SparkSession.getActiveSession() is not None:
         spark = SparkSession.builder.getOrCreate()
     else:
         spark = local_session()
-    job(spark, args.input_dir).write.mode("overwrite").parquet(args.output_dir)
+    shared = {"store": args.store} if args.store else {}
+    job(spark, args.input_dir, **shared).write.mode("overwrite").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

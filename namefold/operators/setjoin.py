@@ -348,15 +348,16 @@ def one_edit_pairs(words: DataFrame, by: str = "area", word: str = "word") -> Da
 # Approximate set similarity
 # ---------------------------------------------------------------------------
 
-def minhash_pairs(sets: DataFrame, threshold: float = 0.5, bands: int = 24, rows: int = 3,
+def minhash_pairs(sets: DataFrame, threshold: float = 0.5, bands: int = 48, rows: int = 5,
                   by: str = "area", ident: str = "key", words: str = "profile", seed: int = 7) -> DataFrame:
     """Approximate (by, a, b, sim) pairs with Jaccard >= threshold by MinHash LSH.
 
     Each set gets ``bands * rows`` min-hashes; sets agreeing on all hashes of
     some band become candidates, and every candidate is verified exactly, so
-    results are a subset of the exact pairs. With 24 bands of 3 rows a pair
-    at similarity 0.5 is found with probability 1 - (1 - 0.5^3)^24 = 0.96,
-    and at 0.7 with probability above 0.9999."""
+    results are a subset of the exact pairs. With 48 bands of 5 rows a pair
+    at similarity 0.5 is found with probability 1 - (1 - 0.5^5)^48 = 0.78,
+    and at 0.7 with probability above 0.999. Sets that share one word of seven
+    become candidates in 3 of 1,000 cases, so common words cost little."""
     nh = bands * rows
     sig = sets.select(
         by, ident, F.col(words).alias("words"),

@@ -8,13 +8,20 @@ from namefold.operators import audit, survey
 from namefold.plans import lexicon_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
 from namefold.sources import tables
-from namefold.sources.text_files import save_stage
+from namefold.sources.text_files import read_tsv, save_stage, write_tsv
 
 
 def corpus_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.corpus_audit(survey_jobs.corpus(spark, base_dir))
 
 
+def exported_corpus_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the corpus as tab-separated text, load the files and check what was loaded."""
+    path = f"{new_run_dir(spark, 'corpus_export')}/corpus_tsv"
+    write_tsv(survey_jobs.corpus(spark, base_dir).select(tables.CORPUS.names), path, compression="gzip")
+    return audit.corpus_audit(read_tsv(spark, path, tables.CORPUS))
+
+
 def register_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.register_audit(official_jobs.register(spark, base_dir))
 

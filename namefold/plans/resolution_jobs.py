@@ -4,10 +4,15 @@
 folder in the shared checkpoint folder) and hands the stored table to the
 next stage, so long chains restart from disk rather than recompute their
 lineage, and every public job function reuses the same building blocks.
+
+Jobs that are given the same ``store`` folder share these tables: the first one
+builds them, later ones read them, and changed input files lead to new ones.
+Take a new folder after a change of the settings below.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,7 @@ from namefold.operators import graph, repair, resolve, review, setjoin, softmatc
 from namefold.plans import lexicon_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
 from namefold.sources import tables
+from namefold.sources.store import input_version, shared_table
 from namefold.sources.text_files import save_stage
 
 PAIR_THRESHOLD = 0.5
@@ -30,17 +36,21 @@ MOVE_THRESHOLD = 0.8
 class Stages:
     """Stored stages of one resolution run over the tables in ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, job: str = "resolution"):
+    def __init__(self, spark: SparkSession, base_dir: str, job: str = "resolution", store: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.run_dir = new_run_dir(spark, job)
+        self.store = store
+        self.version = input_version(spark, base_dir, tables.SCHEMAS) if store else None
 
-    def _store(self, df: DataFrame, name: str) -> DataFrame:
-        return save_stage(df, f"{self.run_dir}/{name}")
+    def _store(self, build: Callable[[], DataFrame], name: str) -> DataFrame:
+        if self.store:
+            return shared_table(self.spark, f"{self.store}/{self.version}/{type(self).__name__}/{name}", build)
+        return save_stage(build(), f"{self.run_dir}/{name}")
 
     @cached_property
     def named(self) -> DataFrame:
-        return self._store(survey_jobs.named(self.spark, self.base_dir), "normalized_names")
+        return self._store(lambda: survey_jobs.named(self.spark, self.base_dir), "normalized_names")
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -49,32 +59,32 @@ class Stages:
     @cached_property
     def profiles(self) -> DataFrame:
         """(area, profile, normalized_count, name_count, occurrences, key)."""
-        return self._store(survey.with_key(survey.group_profiles(self.groups)), "profiles")
+        return self._store(lambda: survey.with_key(survey.group_profiles(self.groups)), "profiles")
 
     @cached_property
     def idf(self) -> DataFrame:
-        return self._store(survey.word_idf(self.profiles), "area_words")
+        return self._store(lambda: survey.word_idf(self.profiles), "area_words")
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return self._store(setjoin.jaccard_pairs(self.profiles, PAIR_THRESHOLD), "jaccard_pairs")
+        return self._store(lambda: setjoin.jaccard_pairs(self.profiles, PAIR_THRESHOLD), "jaccard_pairs")
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return self._store(graph.dbscan(self.profiles, self.pairs, MIN_PTS), "clusters")
+        return self._store(lambda: graph.dbscan(self.profiles, self.pairs, MIN_PTS), "clusters")
 
     @cached_property
     def medoids(self) -> DataFrame:
-        return self._store(resolve.cluster_medoids(self.clusters, self.pairs, self.profiles,
+        return self._store(lambda: resolve.cluster_medoids(self.clusters, self.pairs, self.profiles,
                                                    resolve.commonest_spelling(self.named)), "medoids")
 
     @cached_property
     def register(self) -> DataFrame:
-        return self._store(official_jobs.register(self.spark, self.base_dir), "register")
+        return self._store(lambda: official_jobs.register(self.spark, self.base_dir), "register")
 
     @cached_property
     def linked(self) -> DataFrame:
-        return self._store(resolve.link_to_register(self.medoids, self.register, LINK_THRESHOLD), "linked")
+        return self._store(lambda: resolve.link_to_register(self.medoids, self.register, LINK_THRESHOLD), "linked")
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -82,12 +92,12 @@ class Stages:
 
     @cached_property
     def reassigned(self) -> DataFrame:
-        return self._store(resolve.reassign_areas(self.linked, self.medoids, self.neighbors, MOVE_THRESHOLD),
+        return self._store(lambda: resolve.reassign_areas(self.linked, self.medoids, self.neighbors, MOVE_THRESHOLD),
                            "reassigned")
 
     @cached_property
     def mapping(self) -> DataFrame:
-        return self._store(resolve.name_mapping(self.named, self.clusters, self.linked), "name_mapping")
+        return self._store(lambda: resolve.name_mapping(self.named, self.clusters, self.linked), "name_mapping")
 
     @cached_property
     def words(self) -> DataFrame:
@@ -99,7 +109,7 @@ class Stages:
 
     @cached_property
     def transposed(self) -> DataFrame:
-        return self._store(setjoin.one_edit_pairs(self.words), "one_edit_pairs")
+        return self._store(lambda: setjoin.one_edit_pairs(self.words), "one_edit_pairs")
 
     @cached_property
     def cooccurrence(self) -> DataFrame:
@@ -107,12 +117,12 @@ class Stages:
 
     @cached_property
     def variants(self) -> DataFrame:
-        return self._store(wordpairs.word_variants(self.edit_pairs, self.cooccurrence), "variants")
+        return self._store(lambda: wordpairs.word_variants(self.edit_pairs, self.cooccurrence), "variants")
 
     @cached_property
     def tfidf_pairs(self) -> DataFrame:
         vectors = setjoin.weighted_vectors(self.profiles, self.idf)
-        return self._store(setjoin.cosine_pairs(vectors, PAIR_THRESHOLD), "tfidf_pairs")
+        return self._store(lambda: setjoin.cosine_pairs(vectors, PAIR_THRESHOLD), "tfidf_pairs")
 
     @cached_property
     def known(self) -> DataFrame:
@@ -129,9 +139,9 @@ class CorrectedStages(Stages):
 
     @cached_property
     def named(self) -> DataFrame:
-        typed = Stages(self.spark, self.base_dir, job="typed_names")
-        spelled = repair.correct_spelling(typed.groups, typed.known, typed.variants, typed.transposed)
-        spelled = self._store(spelled, "spelled")
+        typed = Stages(self.spark, self.base_dir, job="typed_names", store=self.store)
+        spelled = self._store(lambda: repair.correct_spelling(typed.groups, typed.known, typed.variants, typed.transposed),
+                              "spelled")
         whole = repair.repair_word_breaks(spelled.select("area", F.col("corrected_name").alias("normalized_name")).distinct(),
                                           self.known)
         full = repair.expand_short_words(whole.select("area", "normalized_name", "repaired_name"),
@@ -140,56 +150,56 @@ class CorrectedStages(Stages):
                      .select("area", "normalized_name", "full_name"))
         # Letter case, accents and the sign before a number do not tell schools apart.
         plain = F.regexp_replace(F.upper(text.fold_accents("full_name")), r"(?<!\S)(N|NO|NR|NRO|NUM|NUMERO) (?=[0-9])", "")
-        return self._store(typed.named.join(corrected, ["area", "normalized_name"])
+        return self._store(lambda: typed.named.join(corrected, ["area", "normalized_name"])
                            .withColumn("normalized_name", plain).drop("full_name"), "normalized_names")
 
     @cached_property
     def pairs(self) -> DataFrame:
         numbers = [resolve.number_words(text.key_words(side)) for side in ("a", "b")]
-        return self._store(self.tfidf_pairs.where(numbers[0] == numbers[1]), "numbered_pairs")
+        return self._store(lambda: self.tfidf_pairs.where(numbers[0] == numbers[1]), "numbered_pairs")
 
     @cached_property
     def linked(self) -> DataFrame:
-        return self._store(resolve.link_to_register(self.medoids, self.register, LINK_THRESHOLD, keep_numbers=True), "linked")
+        return self._store(lambda: resolve.link_to_register(self.medoids, self.register, LINK_THRESHOLD, keep_numbers=True), "linked")
 
 
-def jaccard_profile_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).pairs
+def jaccard_profile_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).pairs
 
 
-def tfidf_cosine_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).tfidf_pairs
+def tfidf_cosine_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).tfidf_pairs
 
 
-def minhash_profile_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return setjoin.minhash_pairs(Stages(spark, base_dir).profiles, PAIR_THRESHOLD)
+def minhash_profile_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return setjoin.minhash_pairs(Stages(spark, base_dir, store=store).profiles, PAIR_THRESHOLD)
 
 
-def soft_tfidf_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def soft_tfidf_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     sims = wordpairs.variant_similarities(st.variants, st.transposed)
     return softmatch.soft_tfidf_pairs(st.profiles, st.idf, sims, PAIR_THRESHOLD)
 
 
-def nearest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def nearest_profiles(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     return softmatch.nearest_profiles(st.profiles, f"{st.run_dir}/nearest")
 
 
-def dbscan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).clusters
+def dbscan_clusters(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).clusters
 
 
 STRICT_THRESHOLD = 0.6
 
 
-def cluster_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_stability(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """(area, cluster, members, strict_clusters): clusters whose profiles fall into
     more than one cluster when pairs must reach the stricter threshold.
 
     The stricter pairs are a filter of the stored ones, so the second
     clustering needs no new pair join."""
-    st = Stages(spark, base_dir)
+    st = Stages(spark, base_dir, store=store)
     strict_pairs = st.pairs.where(F.col("sim") >= STRICT_THRESHOLD - 1e-9)
     strict = graph.dbscan(st.profiles, strict_pairs, MIN_PTS).select(
         "area", "key", F.col("cluster").alias("strict_cluster"))
@@ -199,65 +209,65 @@ def cluster_stability(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("strict_clusters") > 1))
 
 
-def similarity_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def similarity_components(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     comp = graph.connected_components(st.profiles, st.tfidf_pairs)
     size = comp.groupBy("area", "component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(size, ["area", "component"]).select("area", "key", "component", "size")
 
 
-def cluster_medoids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).medoids
+def cluster_medoids(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).medoids
 
 
-def register_linking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).linked
+def register_linking(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).linked
 
 
-def area_reassignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).reassigned.drop("assigned_cluster")
+def area_reassignment(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).reassigned.drop("assigned_cluster")
 
 
-def misfiled_school_links(spark: SparkSession, base_dir: str) -> DataFrame:
+def misfiled_school_links(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """The official code of every cluster that was filed in the wrong area."""
-    st = Stages(spark, base_dir)
+    st = Stages(spark, base_dir, store=store)
     return (resolve.moved_links(st.reassigned, st.linked)
             .join(st.medoids.select("area", "cluster", "name", "occurrences"), ["area", "cluster"])
             .select("area", "cluster", "name", "occurrences", "assigned_area", "assigned_cluster", "code"))
 
 
-def link_accuracy_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+def link_accuracy_eval(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """How many reviewed names are mapped to the official code that reviewers gave them."""
-    return review.link_accuracy(tables.load(spark, base_dir, "reviewed_links"), Stages(spark, base_dir).mapping)
+    return review.link_accuracy(tables.load(spark, base_dir, "reviewed_links"), Stages(spark, base_dir, store=store).mapping)
 
 
-def standard_name_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+def standard_name_mapping(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """The lookup table: every typed name to its cluster, medoid and official code."""
-    return Stages(spark, base_dir).mapping
+    return Stages(spark, base_dir, store=store).mapping
 
 
-def area_link_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return resolve.link_coverage(Stages(spark, base_dir).mapping)
+def area_link_coverage(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return resolve.link_coverage(Stages(spark, base_dir, store=store).mapping)
 
 
-def unlisted_school_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def unlisted_school_candidates(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     return resolve.unlisted_candidates(st.linked, st.medoids, st.reassigned)
 
 
-def register_unseen_schools(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def register_unseen_schools(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     return resolve.unseen_schools(st.register, st.linked)
 
 
-def name_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def name_resolution_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """End to end: every typed name with its cluster, the area it belongs to and its official code.
 
     Names are corrected first (misspelled words, broken words, abbreviations).
     Profiles of corrected names are paired by idf-weighted similarity, and only
     those with the same numbers, so that 12 DE ABRIL and 13 DE ABRIL stay apart.
     A cluster filed in the wrong area gets the code of the school it belongs to."""
-    st = CorrectedStages(spark, base_dir, job="name_resolution")
+    st = CorrectedStages(spark, base_dir, job="name_resolution", store=store)
     moved = resolve.moved_links(st.reassigned, st.linked).select(
         "area", "cluster", "assigned_area", F.col("code").alias("moved_code"))
     return (st.mapping.join(moved, ["area", "cluster"], "left")
@@ -278,17 +288,17 @@ def word_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return wordpairs.word_cooccurrence(survey_jobs.profiles(spark, base_dir))
 
 
-def edit_distance_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
-    return st._store(st.edit_pairs, "edit_pairs")
+def edit_distance_word_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
+    return st._store(lambda: st.edit_pairs, "edit_pairs")
 
 
-def transposed_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).transposed
+def transposed_word_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).transposed
 
 
-def word_variant_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Stages(spark, base_dir).variants
+def word_variant_pairs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    return Stages(spark, base_dir, store=store).variants
 
 
 def phonetic_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,8 +308,8 @@ def phonetic_groups(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("name_count"), F.sum("occurrences").cast("bigint").alias("occurrences")))
 
 
-def spelling_correction(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def spelling_correction(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     return repair.correct_spelling(st.groups, st.known, st.variants, st.transposed)
 
 
@@ -315,8 +325,8 @@ def reviewed_pair_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return review.conflicts(review.pair_verdicts(tables.load(spark, base_dir, "reviewed_pairs")))
 
 
-def cluster_quality_eval(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = Stages(spark, base_dir)
+def cluster_quality_eval(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    st = Stages(spark, base_dir, store=store)
     return review.cluster_quality(st.labels, st.clusters)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set by the deployment (a shared file system).
-    Only a local-mode session without the setting gets a fresh folder of its
-    own, which is then registered as the session's checkpoint folder.
+    A local session without the setting uses a folder in its warehouse
+    (``spark.sql.warehouse.dir``).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -50,11 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder when running on a cluster")
-    root = tempfile.mkdtemp(prefix="namefold-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/namefold-stages"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

@@ -48,6 +48,12 @@ REVIEWED_PAIRS = T.StructType([
     T.StructField("reviewed_at", T.TimestampType()),
 ])
 
+CORPUS = T.StructType([
+    T.StructField("area", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("occurrences", T.LongType()),
+])
+
 SCHEMAS = {
     "survey_responses": SURVEY_RESPONSES,
     "register_extract": REGISTER_EXTRACT,

@@ -20,18 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from namefold.session import file_system
+
 COMMIT_MARKER = "_COMMITTED"
 LAYER = "layer-v"
 BASE = "base-v"
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system and path object for ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class SnapshotTable:
     """Layers and bases under ``root``; ``keys`` identify a row and ``merge``
     gives the aggregations that combine rows with equal keys."""
@@ -48,7 +43,7 @@ class SnapshotTable:
         return f"{self.root}/{kind}{version:012d}"
 
     def _committed(self, kind: str) -> list[int]:
-        fs, root = _fs(self.spark, self.root)
+        fs, root = file_system(self.spark, self.root)
         if not fs.exists(root):
             return []
         jvm = self.spark.sparkContext._jvm
@@ -89,7 +84,7 @@ class SnapshotTable:
 
     def _write(self, df: DataFrame, kind: str, version: int) -> None:
         out = self._dir(kind, version)
-        fs, marker = _fs(self.spark, f"{out}/{COMMIT_MARKER}")
+        fs, marker = file_system(self.spark, f"{out}/{COMMIT_MARKER}")
         if fs.exists(marker):
             return
         df.write.mode("overwrite").parquet(out)

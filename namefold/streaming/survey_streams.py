@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namefold.functions import text
+from namefold.session import file_system
 from namefold.sources.tables import SURVEY_RESPONSES
-from namefold.streaming.snapshots import SnapshotTable, _fs
+from namefold.streaming.snapshots import SnapshotTable
 
 LATE_LIMIT_DAYS = 30
 
@@ -141,7 +142,7 @@ def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint
             return
         cutoff = (F.unix_date("day") + 1 + late_days).cast("long") * F.lit(86_400_000_000)
         done = current.where(cutoff < F.unix_micros(F.lit(newest)))
-        fs, root = _fs(spark, finished_root)
+        fs, root = file_system(spark, finished_root)
         if fs.exists(root):
             already = spark.read.parquet(finished_root).where(F.col("batch_id") < batch_id).select("area", "day")
             done = done.join(already, ["area", "day"], "left_anti")

@@ -15,6 +15,7 @@ from namefold.plans import lexicon_jobs as lj
 CASES = [
     (lj.reduced_dictionary, lj.REDUCED_DICTIONARY_SQL),
     (aj.corpus_constraint_audit, aj.CORPUS_AUDIT_SQL),
+    (aj.exported_corpus_audit, aj.CORPUS_AUDIT_SQL),
     (aj.register_constraint_audit, aj.REGISTER_AUDIT_SQL),
     (aj.lexicon_constraint_audit, aj.LEXICON_AUDIT_SQL),
     (aj.survey_row_validation, aj.ROW_VALIDATION_SQL),

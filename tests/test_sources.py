@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from conftest import normalize_rows
 from namefold.operators import survey
-from namefold.sources import text_files
+from namefold.plans import resolution_jobs
+from namefold.sources import tables, text_files
 
 
 def test_tsv_round_trip(spark):
@@ -83,3 +84,18 @@ def test_tsv_bad_row_fails_the_load(spark):
                            T.StructField("occurrences", T.IntegerType())])
     with pytest.raises(Exception):
         text_files.read_tsv(spark, os.path.join(folder, "corpus.tsv"), schema).collect()
+
+
+def test_jobs_share_stored_tables_until_the_input_changes(spark, small_dir, tmp_path):
+    base, store = str(tmp_path / "input"), str(tmp_path / "store")
+    rows = tables.load(spark, small_dir, "survey_responses")
+    rows.where("xxhash64(form_id) % 2 = 0").write.parquet(f"{base}/survey_responses.parquet")
+    builds = lambda name: len(list(tmp_path.glob(f"store/*/Stages/{name}/*/_SUCCESS")))
+    resolution_jobs.jaccard_profile_pairs(spark, base, store)
+    shared = resolution_jobs.minhash_profile_pairs(spark, base, store)
+    assert (builds("profiles"), builds("jaccard_pairs")) == (1, 1)
+    assert normalize_rows(shared.collect()) == normalize_rows(resolution_jobs.minhash_profile_pairs(spark, base).collect())
+    rows.where("xxhash64(form_id) % 2 <> 0").write.mode("append").parquet(f"{base}/survey_responses.parquet")
+    pairs = resolution_jobs.jaccard_profile_pairs(spark, base, store)
+    assert builds("profiles") == 2
+    assert normalize_rows(pairs.collect()) == normalize_rows(resolution_jobs.jaccard_profile_pairs(spark, small_dir).collect())
