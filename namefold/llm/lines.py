@@ -1,10 +1,12 @@
 """Drop lines that repeat across documents, also when they differ in a few characters.
 
 Lines are compared by character shingles. Min-hash signatures of the distinct
-lines are cut into bands; a line is compared exactly with the first line and the
-two lines before it of those that agree in a band. Similar lines are joined to components, and of each
-component only the first line in the corpus stays. All steps are DataFrame
-operations.
+lines are cut into bands, and lines that agree in a band share a bucket. Each line
+is first compared exactly with its bucket's first line and the two before it, which
+joins most variants of a line at a linear cost. In buckets that still hold several
+groups, lines outside the first line's group are then compared with all lines of
+other groups. Of each group only the first line in the corpus stays. All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from namefold.llm.batches import quoted
-from namefold.operators.graph import connected_components
+from namefold.llm.ngram_join import merged_groups
 from namefold.session import new_run_dir
 from namefold.sources.text_files import save_stage
 
@@ -22,9 +24,10 @@ LEAST_LIKENESS = 0.8
 BANDS, BAND_ROWS = 8, 3
 SHINGLE_CHARACTERS = 10
 # A shingle starts at each word, at each ideograph, and every twelve characters in longer words. Each
-# match takes the word along, so the pattern passes through a line once.
-_SHINGLE = (rf"[^\p{{L}}\p{{N}}]*+(?=(.{{1,{SHINGLE_CHARACTERS}}}))"
-            r"(?:\p{IsIdeographic}|[\p{L}\p{N}&&[^\p{IsIdeographic}]]{1,12}+)")
+# match takes the word and what follows up to the next one, so the pattern passes through a line once.
+_SHINGLE = (rf"(?s)(?=(.{{1,{SHINGLE_CHARACTERS}}}))(?:\p{{IsIdeographic}}|\p{{javaLetterOrDigit}}{{1,12}})"
+            r"\P{javaLetterOrDigit}*")
+BITMAP_WORDS = 4
 
 
 def shingles(line: Column) -> Column:
@@ -41,37 +44,68 @@ def _random_bits(i: int) -> int:
 
 def _document_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """One row for each line that is not blank. Two hashes name the line's lower-cased text."""
-    text_column = F.col(quoted(text))
     line = F.lower("line")
-    return (df.select(F.col(quoted(key)).alias("doc"), F.xxhash64(text_column).alias("version"),
-                      F.posexplode(F.split(text_column, "\n")).alias("place", "line"))
+    # The version is made before the text is cut, so that it isn't made again for each line.
+    documents = df.select(F.col(quoted(key)).alias("doc"), F.xxhash64(quoted(text)).alias("version"), F.col(quoted(text)).alias("text"))
+    return (documents.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("place", "line"))
             .where(F.btrim("line") != "")
             .select("doc", "version", "place", F.xxhash64(line).alias("id"), F.xxhash64(F.lit(1), line).alias("check"),
                     line.alias("line")))
 
 
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of lines whose shingle sets are alike."""
+    shared = F.size(F.array_intersect("left", "right"))
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("left")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("own").alias("right")), "b")
+            .where(shared >= LEAST_LIKENESS * (F.size("left") + F.size("right") - shared)).select("a", "b"))
+
+
+def _bitmap(hashes: Column) -> list[Column]:
+    """The words of a bitmap in which each hash flips one bit, so two bitmaps differ in no
+    more bits than their sets have unshared members."""
+    one = F.lit(1).cast("long")
+    return [F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(BITMAP_WORDS - 1)) == word), F.lit(0).cast("long"),
+                        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(h, 58).cast("int"))))
+            for word in range(BITMAP_WORDS)]
+
+
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that share a bucket and whose bitmaps leave room for a match."""
+    bits = [f"bits{i}" for i in range(BITMAP_WORDS)]
+    marks = sets.select("id", F.size("own").alias("n"), *[b.alias(name) for name, b in zip(bits, _bitmap(F.col("own")), strict=True)])
+    home = groups.select(F.col("id").alias("first"), F.col("group").alias("home"))
+    rows = (buckets.select("id", "key", "first").join(groups.join(marks, "id"), "id").join(home, "first")
+            .select("key", "id", "group", (F.col("group") == F.col("home")).alias("at_home"), "n", *bits))
+    away = rows.where("not at_home").select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", *bits)])
+    apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_a"))) for b in bits), F.lit(0))
+    # Sets that share a part j of their union differ in (1 - j) / (1 + j) of their summed sizes.
+    most = (F.col("n") + F.col("n_a")) * ((1 - LEAST_LIKENESS) / (1 + LEAST_LIKENESS)) + 1e-6
+    return (away.join(rows, "key").where((F.col("group_a") != F.col("group")) & (F.col("at_home") | (F.col("id_a") < F.col("id"))))
+            .where((F.abs(F.col("n") - F.col("n_a")) <= most) & (apart <= most))
+            .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct())
+
+
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """(id, component) for lines (id, line) that are similar to another one."""
+    """(id, component) for lines (id, line) that share a bucket with another one."""
     hashed = lines.select("id", F.explode(shingles(F.col("line"))).alias("s")).select("id", F.xxhash64("s").alias("h"))
     least = [F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(_random_bits(i))), 32).cast("int")).alias(f"m{i}")
              for i in range(BANDS * BAND_ROWS)]
     keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)])
     bands = hashed.groupBy("id").agg(*least).select("id", F.explode(keys).alias("key"))
-    band = Window.partitionBy("key").orderBy("id")
-    partners = F.array(F.first("id").over(band), F.lag("id").over(band), F.lag("id", 2).over(band))
-    pairs = (bands.select("id", partners.alias("others")).select("id", F.explode("others").alias("other"))
-             .where("id <> other").distinct())
-    pairs = save_stage(pairs, f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    sets = save_stage(lines.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                      .select("id", F.array_distinct(shingles(F.col("line"))).alias("own")), f"{folder}/sets")
-    shared = F.size(F.array_intersect("own", "theirs"))
-    links = (pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("own").alias("theirs")), "other")
-             .where(shared >= LEAST_LIKENESS * (F.size("own") + F.size("theirs") - shared))
-             .select(F.lit(0).alias("all"), F.col("id").alias("a"), F.col("other").alias("b")))
-    links = save_stage(links, f"{folder}/links")
-    nodes = links.select("all", F.explode(F.array("a", "b")).alias("id"))
-    return connected_components(nodes, links, "all", "id").select("id", "component")
+    bucket = Window.partitionBy("key").orderBy("id")
+    buckets = bands.select("id", "key", F.first("id").over(bucket).alias("first"), F.lag("id").over(bucket).alias("before"),
+                           F.lag("id", 2).over(bucket).alias("earlier"), F.lead("id").over(bucket).alias("after"))
+    buckets = save_stage(buckets.where("before is not null or after is not null").drop("after"), f"{folder}/buckets")
+    groups = buckets.select("id", F.col("id").alias("group")).distinct()
+    sets = save_stage(lines.join(groups, "id", "left_semi").dropDuplicates(["id"])
+                      .select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("own")), f"{folder}/sets")
+    near = (buckets.select(F.col("id").alias("a"), F.explode(F.array("first", "before", "earlier")).alias("b"))
+            .where("a <> b").distinct())
+    groups = merged_groups(groups, save_stage(_links(near, sets), f"{folder}/links-0"), f"{folder}/groups-0")
+    rest = save_stage(_pairs_between_groups(buckets, groups, sets), f"{folder}/rest")
+    groups = merged_groups(groups, save_stage(_links(rest, sets), f"{folder}/links-1"), f"{folder}/groups-1")
+    return groups.select("id", F.col("group").alias("component"))
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,10 +128,11 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     dropped = (placed.join(first, ["component", "check"]).where("at > first")
                .groupBy(F.col("at.doc").alias("doc to clean"), F.col("at.version").alias("version to clean"))
                .agg(F.collect_set("at.place").alias("lines to drop")).hint("rebalance"))
-    split = F.split(F.col(quoted(text)), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("`lines to drop`"))
+    # The lines are a column of their own, so that the text isn't cut again for each line.
+    split = F.when(F.col("`lines to drop`").isNotNull(), F.split(F.col(quoted(text)), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("all lines") - 1), F.col("`lines to drop`"))
     cleaned = F.when(F.col("`lines to drop`").isNull(), F.col(quoted(text))).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))
+        F.array_join(F.transform(kept, lambda i: F.get("all lines", i)), "\n"))
     joined = df.join(dropped, F.col(quoted(key)).eqNullSafe(F.col("`doc to clean`"))
-                     & (F.xxhash64(F.col(quoted(text))) == F.col("`version to clean`")), "left")
+                     & (F.xxhash64(F.col(quoted(text))) == F.col("`version to clean`")), "left").withColumn("all lines", split)
     return joined.select(*[cleaned.alias(c) if c == text else F.col(quoted(c)) for c in df.columns])

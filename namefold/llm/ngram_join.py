@@ -167,7 +167,7 @@ def _pairs_batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "bound"])
 
 
-def _merged(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+def merged_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """Groups (id, group) after joining those that a link (a, b) connects."""
     if links.isEmpty():
         return groups
@@ -210,7 +210,7 @@ def document_groups(df: DataFrame, key: str = "doc_id", text: str = "text", perc
                .agg(F.count(F.lit(1)).alias("n")).groupBy("id").agg(F.max(F.struct("n", "centre")).alias("top")))
     links = save_stage(linked_pairs(nearest.select(F.col("id").alias("a"), F.col("top.centre").alias("b")), sets, percent),
                        f"{run}/links-0")
-    groups = _merged(weights.select("id", F.col("id").alias("group")), links, f"{run}/groups-0")
+    groups = merged_groups(weights.select("id", F.col("id").alias("group")), links, f"{run}/groups-0")
 
     # Buckets that still hold several groups are searched in tiles.
     grouped = buckets.join(groups, "id")
@@ -229,12 +229,12 @@ def document_groups(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     best = found.groupBy("a").agg(F.max(F.struct("bound", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
     best = save_stage(best, f"{run}/best")
     links = save_stage(linked_pairs(best, sets, percent), f"{run}/links-1")
-    groups = _merged(groups, links, f"{run}/groups-1")
+    groups = merged_groups(groups, links, f"{run}/groups-1")
     rest = (found.join(best, ["a", "b"], "left_anti")
             .join(groups.select(F.col("id").alias("a"), F.col("group").alias("x")), "a")
             .join(groups.select(F.col("id").alias("b"), F.col("group").alias("y")), "b").where("x <> y"))
     links = save_stage(linked_pairs(rest, sets, percent), f"{run}/links-2")
-    groups = _merged(groups, links, f"{run}/groups-2")
+    groups = merged_groups(groups, links, f"{run}/groups-2")
 
     named = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("group", "first").alias("component_id")).hint("rebalance")

@@ -34,13 +34,8 @@ def test_rows_that_share_a_key_keep_their_own_lines(spark):
     assert set("\n".join(t for t in texts if t).split("\n")) == {"first", "second", "other", "last"}
 
 
-def test_similar_lines_equal_plain_comparison(spark, tmp_path):
-    chance = random.Random(5)
-    made = []
-    for _ in range(25):
-        seed = [f"w{chance.randint(0, 900)}" for _ in range(40)]
-        made += [" ".join(w if chance.random() > 0.02 else "edit" for w in seed) for _ in range(6)]
-    made = sorted(set(made))
+def _check_groups(spark, made, folder):
+    """Lines joined by the library are joined by a plain comparison of all pairs, and nearly all of those are found."""
     df = spark.createDataFrame(list(enumerate(made)), "id long, line string")
     sets = {r.id: set(r.s) for r in df.select("id", lines.shingles(F.col("line")).alias("s")).collect()}
     group = {i: i for i in sets}
@@ -48,12 +43,34 @@ def test_similar_lines_equal_plain_comparison(spark, tmp_path):
         if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
-    got = {r.id: r.component for r in lines.similar_lines(df, str(tmp_path)).collect()}
+    got = {r.id: r.component for r in lines.similar_lines(df, folder).collect()}
     together = lambda g: {(a, b) for a, b in itertools.combinations(sorted(g), 2) if g[a] == g[b]}
     assert together(got) <= together(group)
     assert len(together(got)) >= 0.95 * len(together(group))
 
 
+def test_similar_lines_equal_plain_comparison(spark, tmp_path):
+    chance = random.Random(5)
+    made = []
+    for _ in range(25):
+        seed = [f"w{chance.randint(0, 900)}" for _ in range(40)]
+        made += [" ".join(w if chance.random() > 0.02 else "edit" for w in seed) for _ in range(6)]
+    _check_groups(spark, sorted(set(made)), str(tmp_path))
+
+
+def test_groups_that_share_buckets_are_told_apart(spark, tmp_path):
+    # Twelve versions of one line, too far apart to match, each in four variants that do match.
+    seed = [f"word{i}" for i in range(60)]
+    made = []
+    for variant in range(4):
+        for version in range(12):
+            words = list(seed)
+            words[5 * version:5 * version + 5] = [f"own{version}x{i}" for i in range(5)]
+            words[(5 * version + 20 + variant) % 60] = f"edit{variant}"
+            made.append(" ".join(words))
+    _check_groups(spark, made, str(tmp_path))
+
+
 def test_empty_table_keeps_its_columns(spark):
     assert _cleaned(spark, []) == []
 
