@@ -14,6 +14,8 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -95,28 +97,32 @@ def learn_characters(df: DataFrame, text: str = "text") -> CharacterModel:
     return CharacterModel(totals[1], totals[0])
 
 
-def lattice(stretch: str) -> list[list[tuple[str, float]]]:
+def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """What each part of a disguised stretch may stand for, with the log-cost of each reading."""
     spaced = re.fullmatch(r"[^\W_](?:[ ._*-][^\W_])+", stretch)
-    places = []
     for run in re.finditer(r"(.)\1*", stretch, re.S):
         sign, length = run[1], len(run[0])
         if spaced and sign in " ._*-":
-            places.append([("", 0.0), (" ", -1.0)])
+            yield [("", 0.0), (" ", -1.0)]
             continue
         letters = LOOK_ALIKES.get(sign, "")
         readings = [(letter, -0.5) for letter in letters] + [(sign, -3.0 if letters else 0.0)]
         if length == 1:
-            places.append(readings)
+            yield readings
         else:
-            places.append([(r * n, cost - 0.5 * (min(length, 3) - n)) for r, cost in readings for n in (1, 2)])
-    return places
+            yield [(r * n, cost - 0.5 * (min(length, 3) - n)) for r, cost in readings for n in (1, 2)]
 
 
 def restore_stretch(stretch: str, model: CharacterModel) -> str:
-    """The likeliest reading of a stretch. A search state is the last two characters read."""
-    states = {"  ": (0.0, "")}
-    for readings in [*lattice(stretch), [(" ", 0.0)]]:
+    """The likeliest reading of a stretch. A search state is the last two characters read.
+
+    What all states agree on is set aside from time to time, so the cost grows
+    with the length of the stretch only."""
+    states, agreed = {"  ": (0.0, "")}, []
+    for place, readings in enumerate(chain(lattice(stretch), [[(" ", 0.0)]])):
+        if place % 64 == 63:
+            agreed.append(commonprefix([so_far for _, so_far in states.values()]))
+            states = {last: (score, so_far[len(agreed[-1]):]) for last, (score, so_far) in states.items()}
         reached: dict[str, tuple[float, str]] = {}
         for before, (score, so_far) in states.items():
             for reading, cost in readings:
@@ -127,7 +133,7 @@ def restore_stretch(stretch: str, model: CharacterModel) -> str:
                 if last not in reached or total > reached[last][0]:
                     reached[last] = total, so_far + reading
         states = reached
-    return max(states.values())[1][:-1]
+    return ("".join(agreed) + max(states.values())[1])[:-1]
 
 
 def restore(text: str, model: CharacterModel, known: dict[str, str]) -> str:
@@ -145,7 +151,7 @@ def restore(text: str, model: CharacterModel, known: dict[str, str]) -> str:
         stretch = text[start:end]
         found = known.get(stretch)
         if found is None:
-            found = restore_stretch(stretch, model) if len(stretch) <= 200 else _by_pieces(stretch, model)
+            found = restore_stretch(stretch, model)
             if len(known) < 100_000 and len(stretch) <= 50:
                 known[stretch] = found
         parts += [text[last:start], found]
@@ -153,11 +159,6 @@ def restore(text: str, model: CharacterModel, known: dict[str, str]) -> str:
     return "".join([*parts, text[last:]]) if parts else text
 
 
-def _by_pieces(stretch: str, model: CharacterModel) -> str:
-    """Very long stretches are read in pieces, so their cost grows with their length only."""
-    return "".join(restore_stretch(stretch[i:i + 200], model) for i in range(0, len(stretch), 200))
-
-
 @dataclass
 class ToxicityModel:
     """Hashed words and word beginnings (ascending) with their weights, and the log-odds of a text without any."""

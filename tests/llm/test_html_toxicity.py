@@ -75,6 +75,16 @@ def test_disguised_words_are_restored_and_scored(spark, model):
     assert all(0 <= s < 0.5 for s in scores[len(toxic):]), scores
 
 
+def test_long_spaced_out_texts_are_restored(model):
+    # A made-up insult, once short and once spaced out over thousands of letters.
+    words = "seven people walk home and talk about the idiot under bright stars "
+    for times in (1, 3, 100):
+        spaced = " ".join((words * times).replace(" ", ""))
+        restored = toxicity.restore(spaced, model.characters, {})
+        assert restored.replace(" ", "") == spaced.replace(" ", "")
+        assert restored.count("idiot") == times
+
+
 def test_viterbi_finds_the_best_path(model):
     characters = model.characters
 
