@@ -39,8 +39,11 @@ _SIGNS = "".join(map(re.escape, LOOK_ALIKES))
 _DISGUISE = re.compile(
     rf"[^\W\d_][{_SIGNS}]+[^\W\d_]"  # signs between letters
     rf"|(?<!\S)[{_SIGNS}]{{1,2}}[^\W\d_]{{2}}"  # a sign before letters
-    r"|(?<![^\W_])[^\W_](?:[ ._*-][^\W_]){3,}(?![^\W_])"  # spaced-out letters
     r"|([^\W\d_])\1\1")  # repeated letters
+_SPACED_LETTERS = r"(?<![^\W_])[^\W_](?:[ ._*-][^\W_]){%s,}(?![^\W_])"
+_SPACED = re.compile(_SPACED_LETTERS % 3)
+# Inside a suspicious stretch, two letters are enough.
+_SPACED_PART = re.compile(_SPACED_LETTERS % 1)
 _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
@@ -97,14 +100,30 @@ def learn_characters(df: DataFrame, text: str = "text") -> CharacterModel:
     return CharacterModel(totals[1], totals[0])
 
 
+def _next_span(matches: Iterator[re.Match]) -> tuple[float, float]:
+    found = next(matches, None)
+    return found.span() if found else (math.inf, math.inf)
+
+
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """What each part of a disguised stretch may stand for, with the log-cost of each reading."""
-    spaced = re.fullmatch(r"[^\W_](?:[ ._*-][^\W_])+", stretch)
+    """What each part of a disguised stretch may stand for, with the log-cost of each reading.
+
+    Separators may go wherever letters are spaced out. Signs that touch a
+    spaced-out word are punctuation and stay."""
+    parts = _SPACED_PART.finditer(stretch)
+    start, end = _next_span(parts)
+    word_end = -1
     for run in re.finditer(r"(.)\1*", stretch, re.S):
         sign, length = run[1], len(run[0])
-        if spaced and sign in " ._*-":
+        while run.start() >= end:
+            word_end = end if end - start >= 7 else -1
+            start, end = _next_span(parts)
+        if run.start() > start and sign in " ._*-":
             yield [("", 0.0), (" ", -1.0)]
             continue
+        if run.start() == word_end or (run.end() == start and end - start >= 7):
+            yield [(run[0], 0.0)]
+            continue
         letters = LOOK_ALIKES.get(sign, "")
         readings = [(letter, -0.5) for letter in letters] + [(sign, -3.0 if letters else 0.0)]
         if length == 1:
@@ -136,18 +155,29 @@ def restore_stretch(stretch: str, model: CharacterModel) -> str:
     return ("".join(agreed) + max(states.values())[1])[:-1]
 
 
-def restore(text: str, model: CharacterModel, known: dict[str, str]) -> str:
-    """The text in lower case with disguised words restored. ``known`` keeps readings for later calls."""
-    text = text.lower()
-    parts, last = [], 0
-    for sign in _DISGUISE.finditer(text):
-        start, end = sign.span()
-        if start < last:
+def _stretches(text: str) -> list[list[int]]:
+    """Where disguised words stand, each stretch widened to the next white space."""
+    found: list[list[int]] = []
+    for start, end in sorted(m.span() for m in chain(_SPACED.finditer(text), _DISGUISE.finditer(text))):
+        if found and end <= found[-1][1]:
             continue
-        while start > last and not text[start - 1].isspace():
+        least = found[-1][1] if found else 0
+        while start > least and not text[start - 1].isspace():
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
+        if found and start < least:
+            found[-1][1] = end
+        else:
+            found.append([start, end])
+    return found
+
+
+def restore(text: str, model: CharacterModel, known: dict[str, str]) -> str:
+    """The text in lower case with disguised words restored. ``known`` keeps readings for later calls."""
+    text = text.lower()
+    parts, last = [], 0
+    for start, end in _stretches(text):
         stretch = text[start:end]
         found = known.get(stretch)
         if found is None:

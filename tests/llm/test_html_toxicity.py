@@ -67,7 +67,8 @@ def model(corpus):
 
 
 def test_disguised_words_are_restored_and_scored(spark, model):
-    toxic = ["you idiot", "you 1d10t", "what an i d i o t", "what an i.d.i.o.t today", "iiiidioooot", "you m0r0n", "IDIOT!"]
+    toxic = ["you idiot", "you 1d10t", "what an i d i o t", "what an i.d.i.o.t today", "an i d i o t.",
+             "i.d.i.o.t, you", '"i d i o t"', "(m o r o n) he said", "you!i d i o t", "i*d*i*o*t!", "iiiidioooot", "you m0r0n", "IDIOT!"]
     clean = [None, "", "bread and stars", "a 100 b 2000", "the river runs", "!!!", "1 2 3 4 5 6"]
     df = spark.createDataFrame([(t, "x") for t in toxic + clean], "text string, score string")
     scores = [r.score for r in toxicity.score_texts(df, model).collect()]
