@@ -30,7 +30,6 @@ MAX_LABELLED = 30_000
 LEAST_CONTEXTS = 5
 LEAST_WEIGHT = 4.2
 BEGINNINGS = (4, 5, 6)
-COUNT_BITS = 16
 
 # Signs and the letters they replace.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -49,10 +48,10 @@ _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 @dataclass
 class CharacterModel:
-    """Counts of character trigrams and of their first two characters, in hashed buckets."""
+    """The character trigrams of a corpus in ascending order, and how often each occurs."""
 
     trigrams: np.ndarray
-    pairs: np.ndarray
+    counts: np.ndarray
     known: dict = field(default_factory=dict)
 
     def score(self, before: str, character: str) -> float:
@@ -60,44 +59,35 @@ class CharacterModel:
         key = before + character
         value = self.known.get(key)
         if value is None:
-            a, b, c = map(ord, key)
-            pair = _pair_buckets(np.uint32([a]), np.uint32([b]))
-            value = math.log((self.trigrams[_trigram_buckets(pair, np.uint32([c]))[0]] + 0.1)
-                             / (self.pairs[pair[0]] + 10))
+            code = int(_trigrams(np.array([*map(ord, key)]))[0])
+            pair = code >> 21 << 21
+            first, place, last = np.searchsorted(self.trigrams, [pair, code, pair + (1 << 21)])
+            seen = self.counts[place] if place < last and self.trigrams[place] == code else 0
+            value = math.log((seen + 0.1) / (self.counts[first:last].sum() + 10))
             self.known[key] = value
         return value
 
 
-def _pair_buckets(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a * np.uint32(0x9E3779B1) + b) * np.uint32(0x85EBCA6B) >> np.uint32(32 - COUNT_BITS)
-
-
-def _trigram_buckets(pair: np.ndarray, c: np.ndarray) -> np.ndarray:
-    return (pair * np.uint32(0x9E3779B1) + c) * np.uint32(0xC2B2AE35) >> np.uint32(32 - COUNT_BITS)
+def _trigrams(codes: np.ndarray) -> np.ndarray:
+    """Each three successive characters as one number, 21 bits for each."""
+    codes = codes.astype(np.int64)
+    return codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
 
 
 def learn_characters(df: DataFrame, text: str = "text") -> CharacterModel:
-    """Count the character trigrams of all texts. The driver gets one number for each bucket."""
+    """Count the character trigrams of all texts. The driver gets one row for each different trigram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << COUNT_BITS), np.int64)
         for batch in batches:
             for part in slices(batch, 0):
                 joined = "  ".join(t.lower() for t in part.column(0).to_pylist() if t)
                 codes = np.frombuffer(f"  {joined}  ".encode("utf-32-le"), np.uint32)
-                pair = _pair_buckets(codes[:-2], codes[1:-1])
-                totals[0] += np.bincount(pair, minlength=1 << COUNT_BITS)
-                totals[1] += np.bincount(_trigram_buckets(pair, codes[2:]), minlength=1 << COUNT_BITS)
-        for kind, total in enumerate(totals):
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), kind)), pa.array(used), pa.array(total[used])],
-                                             ["kind", "bucket", "n"])
-
-    found = (df.select(F.col(quoted(text)).cast("string")).mapInArrow(count, "kind long, bucket long, n long")
-             .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    totals = np.zeros((2, 1 << COUNT_BITS), np.int64)
-    totals[found["kind"], found["bucket"]] = found["n"]
-    return CharacterModel(totals[1], totals[0])
+                trigrams, n = np.unique(_trigrams(codes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(trigrams), pa.array(n)], ["trigram", "n"])
+
+    found = (df.select(F.col(quoted(text)).cast("string")).mapInArrow(count, "trigram long, n long")
+             .groupBy("trigram").agg(F.sum("n").alias("n")).toPandas().sort_values("trigram"))
+    return CharacterModel(found["trigram"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
 def _next_span(matches: Iterator[re.Match]) -> tuple[float, float]:

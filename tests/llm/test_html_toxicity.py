@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -76,6 +77,20 @@ def test_disguised_words_are_restored_and_scored(spark, model):
     assert all(0 <= s < 0.5 for s in scores[len(toxic):]), scores
 
 
+def test_characters_of_many_scripts_are_counted_apart(spark):
+    # Made-up text with far more different trigrams than one script has.
+    chance = random.Random(11)
+    texts = ["".join(chr(chance.randint(0x4E00, 0x4E00 + 400)) for _ in range(3000)) for _ in range(50)]
+    characters = toxicity.learn_characters(spark.createDataFrame([(t,) for t in texts], "text string"))
+    trigrams = Counter(t[i:i + 3] for t in texts for i in range(len(t) - 2))
+    pairs = Counter(t[i:i + 2] for t in texts for i in range(len(t) - 1))
+    assert len(trigrams) > 100_000
+    for trigram in [*itertools.islice(trigrams, 2000), "xyz"]:
+        # The last pair of a text is also followed by something: the gap between texts.
+        want = np.log((trigrams[trigram] + 0.1) / (pairs[trigram[:2]] + 10))
+        assert np.isclose(characters.score(trigram[:2], trigram[2]), want)
+
+
 def test_long_spaced_out_texts_are_restored(model):
     # A made-up insult, once short and once spaced out over thousands of letters.
     words = "seven people walk home and talk about the idiot under bright stars "
