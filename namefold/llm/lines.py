@@ -21,18 +21,30 @@ from namefold.session import new_run_dir
 from namefold.sources.text_files import save_stage
 
 LEAST_LIKENESS = 0.8
-BANDS, BAND_ROWS = 8, 3
-SHINGLE_CHARACTERS = 10
-# A shingle starts at each word, at each ideograph, and every twelve characters in longer words. Each
-# match takes the word and what follows up to the next one, so the pattern passes through a line once.
-_SHINGLE = (rf"(?s)(?=(.{{1,{SHINGLE_CHARACTERS}}}))(?:\p{{IsIdeographic}}|\p{{javaLetterOrDigit}}{{1,12}})"
-            r"\P{javaLetterOrDigit}*")
-BITMAP_WORDS = 4
-
-
-def shingles(line: Column) -> Column:
-    """The character shingles of a line, repeats included."""
-    return F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
+SHINGLE_CHARACTERS = 5
+# Buckets are made from longer shingles, which unrelated lines of one language rarely share. Lines just alike
+# enough still share about 70 % of these, and miss each other in all bands with a probability of 1 %.
+BUCKET_CHARACTERS = 8
+BANDS, BAND_ROWS = 12, 3
+# Lines are first cut into overlapping pieces, so that finding a character in a long line stays cheap.
+PIECE_CHARACTERS = 32
+BITMAP_WORDS = 8
+
+
+def shingles(lines: DataFrame, characters: int = SHINGLE_CHARACTERS) -> DataFrame:
+    """(id, s): the shingles of lines (id, line), repeats included.
+
+    A shingle starts at each character that has enough characters after it; a
+    shorter line is its own only shingle. Lines without letters or digits have none."""
+    piece = rf"(?s)(?=(.{{1,{PIECE_CHARACTERS + characters - 1}}})).{{1,{PIECE_CHARACTERS}}}"
+    # The last piece may hold less than one shingle, all of it in the piece before.
+    pieces = (lines.where(F.col("line").rlike(r"\p{javaLetterOrDigit}"))
+              .select("id", (F.char_length("line") < characters).alias("short"),
+                      F.explode(F.regexp_extract_all("line", F.lit(piece), F.lit(1))).alias("piece"))
+              .withColumn("starts", F.char_length("piece") - (characters - 1))
+              .where("short or starts > 0"))
+    return (pieces.select("id", "piece", F.explode(F.sequence(F.lit(1), F.greatest("starts", F.lit(1)))).alias("start"))
+            .select("id", F.substring(F.col("piece"), F.col("start"), F.lit(characters)).alias("s")))
 
 
 def _random_bits(i: int) -> int:
@@ -66,7 +78,7 @@ def _bitmap(hashes: Column) -> list[Column]:
     more bits than their sets have unshared members."""
     one = F.lit(1).cast("long")
     return [F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(BITMAP_WORDS - 1)) == word), F.lit(0).cast("long"),
-                        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(h, 58).cast("int"))))
+                        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(h, 26))))
             for word in range(BITMAP_WORDS)]
 
 
@@ -88,18 +100,18 @@ def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame
 
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     """(id, component) for lines (id, line) that share a bucket with another one."""
-    hashed = lines.select("id", F.explode(shingles(F.col("line"))).alias("s")).select("id", F.xxhash64("s").alias("h"))
     least = [F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(_random_bits(i))), 32).cast("int")).alias(f"m{i}")
              for i in range(BANDS * BAND_ROWS)]
     keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)])
+    hashed = shingles(lines, BUCKET_CHARACTERS).select("id", F.xxhash64("s").alias("h"))
     bands = hashed.groupBy("id").agg(*least).select("id", F.explode(keys).alias("key"))
     bucket = Window.partitionBy("key").orderBy("id")
     buckets = bands.select("id", "key", F.first("id").over(bucket).alias("first"), F.lag("id").over(bucket).alias("before"),
                            F.lag("id", 2).over(bucket).alias("earlier"), F.lead("id").over(bucket).alias("after"))
     buckets = save_stage(buckets.where("before is not null or after is not null").drop("after"), f"{folder}/buckets")
     groups = buckets.select("id", F.col("id").alias("group")).distinct()
-    sets = save_stage(lines.join(groups, "id", "left_semi").dropDuplicates(["id"])
-                      .select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("own")), f"{folder}/sets")
+    sets = save_stage(shingles(lines.join(groups, "id", "left_semi").dropDuplicates(["id"]))
+                      .groupBy("id").agg(F.collect_set(F.hash("s")).alias("own")), f"{folder}/sets")
     near = (buckets.select(F.col("id").alias("a"), F.explode(F.array("first", "before", "earlier")).alias("b"))
             .where("a <> b").distinct())
     groups = merged_groups(groups, save_stage(_links(near, sets), f"{folder}/links-0"), f"{folder}/groups-0")

@@ -37,7 +37,7 @@ def test_rows_that_share_a_key_keep_their_own_lines(spark):
 def _check_groups(spark, made, folder):
     """Lines joined by the library are joined by a plain comparison of all pairs, and nearly all of those are found."""
     df = spark.createDataFrame(list(enumerate(made)), "id long, line string")
-    sets = {r.id: set(r.s) for r in df.select("id", lines.shingles(F.col("line")).alias("s")).collect()}
+    sets = {i: {line[k:k + 5] for k in range(max(1, len(line) - 4))} for i, line in enumerate(made)}
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sets, 2):
         if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
@@ -58,6 +58,20 @@ def test_similar_lines_equal_plain_comparison(spark, tmp_path):
     _check_groups(spark, sorted(set(made)), str(tmp_path))
 
 
+def test_short_lines_with_one_changed_letter_are_similar(spark, tmp_path):
+    # Made-up boilerplate of 10 to 14 words, each line also with one letter changed.
+    chance = random.Random(13)
+    made = []
+    for _ in range(150):
+        line = " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(4, 7))) for _ in range(chance.randint(10, 14)))
+        place = chance.randrange(len(line))
+        made += [line, line[:place] + "#" + line[place + 1:]]
+    _check_groups(spark, made, str(tmp_path))
+    df = spark.createDataFrame(list(enumerate(made)), "id long, line string")
+    got = {r.id: r.component for r in lines.similar_lines(df, str(tmp_path / "again")).collect()}
+    assert sum(i in got and got[i] == got.get(i + 1) for i in range(0, 300, 2)) >= 0.95 * 150
+
+
 def test_groups_that_share_buckets_are_told_apart(spark, tmp_path):
     # Twelve versions of one line, too far apart to match, each in four variants that do match.
     seed = [f"word{i}" for i in range(60)]
