@@ -6,8 +6,9 @@ what was appended is the turn's span. A template that changes what it said
 before is detected the same way. Where the turn's own text lies in its span is
 found by rendering the turn with two different one-letter texts.
 
-Turns are sorted and streamed, so a conversation of any length needs the memory
-of a few dozen turns.
+Turns are sorted and streamed. A template may look back at any earlier turn, so it
+gets the whole history. If the caller declares that a template only appends, a
+few dozen turns are enough for a conversation of any length.
 """
 
 from __future__ import annotations
@@ -50,16 +51,17 @@ def read_turn(piece: str) -> Turn:
     return {"role": unescape(role), "text": unescape(text)}
 
 
-def turn_spans(turns: Iterable[Turn], render: Template) -> Iterator[tuple[Turn, str, int, int, bool]]:
+def turn_spans(turns: Iterable[Turn], render: Template, append_only: bool = False) -> Iterator[tuple[Turn, str, int, int, bool]]:
     """For each turn: the turn, the piece it appends, where its text lies in the
     piece, and whether the template rewrote earlier output for it.
 
-    The history is cut to its last turn whenever it has WINDOW_TURNS turns and
-    the next turn looks the same after the short history; else it keeps growing."""
+    For templates that are ``append_only`` (they never change earlier output), the
+    history is cut to its last turn whenever it has WINDOW_TURNS turns and the next
+    turn looks the same after the short history; else it keeps growing."""
     history: list[Turn] = []
     shown = render(history)
     for turn in turns:
-        if len(history) >= WINDOW_TURNS:
+        if append_only and len(history) >= WINDOW_TURNS:
             short = history[-1:]
             before = render(short)
             if render([*history, turn])[len(shown):] == render([*short, turn])[len(before):]:
@@ -74,14 +76,16 @@ def turn_spans(turns: Iterable[Turn], render: Template) -> Iterator[tuple[Turn,
         shown = full
 
 
-def format_conversations(turns: DataFrame, template: Template = turn_template) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = turn_template, append_only: bool = False) -> DataFrame:
     """Format the rows (conv_id, turn, role, text), one output row for each turn.
 
     ``piece`` is what the turn adds to its conversation's text, from character
     ``start`` to ``end``; its own text lies from ``text_start`` to ``text_end``.
     ``rewrites`` marks turns for which the template changed earlier output; their
-    piece starts at the first change. Null roles and texts are empty; rows with
+    piece starts at the first change. ``append_only`` declares that the template never
+    does so, which makes long conversations cheap; ``turn_template`` always counts as such. Null roles and texts are empty; rows with
     equal turn numbers are ordered by role and text, and repeated rows stay."""
+    append_only = append_only or template is turn_template
     rows = (turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
@@ -91,7 +95,7 @@ def format_conversations(turns: DataFrame, template: Template = turn_template) -
         made = []
         for conv_id, own in _grouped(_row_stream(batches)):
             length = 0
-            spans = turn_spans(({"role": r["role"], "text": r["text"]} for r in own), template)
+            spans = turn_spans(({"role": r["role"], "text": r["text"]} for r in own), template, append_only)
             for position, (turn, piece, low, high, rewrites) in enumerate(spans):
                 made.append((conv_id, position, turn["role"], piece, length, length + len(piece),
                              length + low, length + high, rewrites))

@@ -68,7 +68,8 @@ def test_turns_can_be_read_back_whatever_they_say():
 
 def test_long_history_gives_the_same_pieces_as_whole_rendering():
     turns = _turns(*[("user" if i % 2 else "assistant", f"text {i}") for i in range(150)])
-    assert "".join(p for _, p, *_ in chat.turn_spans(turns, chat.turn_template)) == chat.turn_template(turns)
+    for append_only in (False, True):
+        assert "".join(p for _, p, *_ in chat.turn_spans(turns, chat.turn_template, append_only)) == chat.turn_template(turns)
     numbered = lambda ts: "".join(f"{i}: {t['text']}\n" for i, t in enumerate(ts))
     assert "".join(p for _, p, *_ in chat.turn_spans(turns, numbered)) == numbered(turns)
 
@@ -78,6 +79,12 @@ def test_template_that_rewrites_history_is_detected():
     assert [r for *_, r in chat.turn_spans(_turns(("u", "one"), ("u", "two")), only_last)] == [False, True]
 
 
+def test_late_rewrites_in_long_conversations_are_detected():
+    last_forty = lambda ts: "".join(f"[{t['text']}]" for t in ts[-40:])
+    turns = _turns(*[("user", f"text {i}") for i in range(60)])
+    assert [r for *_, r in chat.turn_spans(turns, last_forty)] == [i >= 40 for i in range(60)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (1, None, None, None), (2, 5, "assistant", "é🙂"), (2, 4, "user", "x")]])
 def test_digests_of_odd_tables(spark, rows):
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
