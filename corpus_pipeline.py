@@ -29,10 +29,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar ones."""
-    groups = ngram_join.document_groups(docs)
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of similar ones.
+
+    Id and text together name a document, so texts that share an id are judged
+    apart, and of repeated rows one stays."""
+    named = docs.withColumn("document", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.document_groups(named, "document").select("document", "component_id").distinct()
+    first = (named.select("document", "doc_id").join(groups, "document").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "document")).alias("first")).select("first.document"))
+    return named.join(first, "document", "left_semi").dropDuplicates(["document"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from namefold.llm import ngram_join
 
 
@@ -67,3 +68,13 @@ def test_bitmaps_never_underrate_the_overlap():
 
 def test_empty_table(spark):
     assert ngram_join.document_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    # Made-up documents: a copy and a text of its own under one id, and a row that stands twice.
+    copied, own, repeated = ("the old bridge over the river was closed", "seven people walk home under bright stars",
+                             "bread is baked here early every morning")
+    rows = [(1, copied), (2, copied), (2, own), (3, repeated), (3, repeated), (4, repeated), (5, ""), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_similar_documents(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == [(1, copied), (2, own), (3, repeated), (5, ""), (6, None)]
