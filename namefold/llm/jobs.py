@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namefold.llm import byte_bpe, chat, decontaminate, html_text, langid, lines, ngram_join, toxicity, urls
+from namefold.llm import (byte_bpe, chat, collocations, decontaminate, html_text, langid, lines, ngram_join, periodic_runs,
+                          shards, toxicity, urls)
 from namefold.sources.tables import load
 
 
@@ -86,3 +87,33 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, each without the lines that stand in an earlier one."""
     return lines.drop_repeated_lines(load(spark, sf_dir, "documents"))
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """How often each text repeats itself, its strongest run, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.call_function("div", 1000 * F.col("strongest.length"), F.col("strongest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+SHARDS = 40
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deal all documents to shards that hold every source in the same share.
+
+    Shards have equal numbers of rows, so one more shard would move most of them."""
+    text = F.coalesce("text", F.lit(""))
+    documents = load(spark, sf_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shards.assign_shards(documents, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(load(spark, sf_dir, "documents"))
