@@ -81,6 +81,22 @@ def link_to_register(medoids: DataFrame, register: DataFrame, min_sim: float = 0
             .select("area", "cluster", "medoid", F.col("best.code").alias("code"), F.col("best.sim").alias("sim")))
 
 
+def changed_links(linked: DataFrame, medoids: DataFrame, old: DataFrame, new: DataFrame, min_sim: float = 0.5) -> DataFrame:
+    """(area, cluster, occurrences, old_code, new_code): clusters whose official school is another one
+    in the ``new`` register than in the ``old`` one, with which they were ``linked``.
+
+    A link depends on the register rows of its area alone, so only areas whose rows
+    changed are linked anew."""
+    rows = ["area", "name", "code"]
+    changed = old.select(rows).exceptAll(new.select(rows)).union(new.select(rows).exceptAll(old.select(rows))).select("area").distinct()
+    relinked = link_to_register(medoids.join(changed, "area", "left_semi"), new.join(changed, "area", "left_semi"), min_sim)
+    return (relinked.select("area", "cluster", F.col("code").alias("new_code"))
+            .join(linked.select("area", "cluster", F.col("code").alias("old_code")), ["area", "cluster"])
+            .where(~F.col("old_code").eqNullSafe(F.col("new_code")))
+            .join(medoids.select("area", "cluster", "occurrences"), ["area", "cluster"])
+            .select("area", "cluster", "occurrences", "old_code", "new_code"))
+
+
 def reassign_areas(linked: DataFrame, medoids: DataFrame, neighbors: DataFrame, min_sim: float = 0.8) -> DataFrame:
     """(area, cluster, assigned_area, assigned_cluster): an unlinked cluster moves one hop to the
     adjacent area holding an equivalent cluster (medoid profiles with Jaccard >=

@@ -9,18 +9,19 @@ from namefold.functions import text
 
 
 def pair_verdicts(reviews: DataFrame) -> DataFrame:
-    """(area, name_1, name_2, reviews, yes, no) with name_1 <= name_2."""
+    """(area, name_1, name_2, reviews, yes, no, first_reviewed) with name_1 <= name_2."""
     return (reviews.select("area", F.least("name_a", "name_b").alias("name_1"),
-                           F.greatest("name_a", "name_b").alias("name_2"), "same_school")
+                           F.greatest("name_a", "name_b").alias("name_2"), "same_school", "reviewed_at")
             .groupBy("area", "name_1", "name_2")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_if(F.col("same_school") == F.lit(True)).alias("yes"),
-                 F.count_if(F.col("same_school") == F.lit(False)).alias("no")))
+                 F.count_if(F.col("same_school") == F.lit(False)).alias("no"),
+                 F.min("reviewed_at").alias("first_reviewed")))
 
 
 def conflicts(verdicts: DataFrame) -> DataFrame:
     """Pairs judged both the same school and different schools."""
-    return verdicts.where((F.col("yes") > 0) & (F.col("no") > 0))
+    return verdicts.where((F.col("yes") > 0) & (F.col("no") > 0)).drop("first_reviewed")
 
 
 def labelled_pairs(verdicts: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from namefold.sources import tables
 from namefold.sources.text_files import save_stage, write_tsv
 
 
-def register(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reg.build_register(tables.load(spark, base_dir, "register_extract"))
+def register(spark: SparkSession, base_dir: str, extract: str = "register_extract") -> DataFrame:
+    return reg.build_register(tables.load(spark, base_dir, extract))
 
 
 def official_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namefold.functions import phonetic, text
-from namefold.operators import graph, repair, resolve, review, setjoin, softmatch, survey, wordpairs
+from namefold.operators import graph, repair, resolve, review, same_school, setjoin, softmatch, survey, wordpairs
 from namefold.plans import lexicon_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
 from namefold.sources import tables
@@ -224,6 +224,13 @@ def register_linking(spark: SparkSession, base_dir: str, store: str | None = Non
     return Stages(spark, base_dir, store=store).linked
 
 
+def register_update_relinks(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Clusters whose official school changes with the later register."""
+    st = Stages(spark, base_dir, store=store)
+    later = save_stage(official_jobs.register(spark, base_dir, "register_extract_later"), f"{st.run_dir}/later_register")
+    return resolve.changed_links(st.linked, st.medoids, st.register, later, LINK_THRESHOLD)
+
+
 def area_reassignment(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     return Stages(spark, base_dir, store=store).reassigned.drop("assigned_cluster")
 
@@ -325,6 +332,22 @@ def reviewed_pair_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return review.conflicts(review.pair_verdicts(tables.load(spark, base_dir, "reviewed_pairs")))
 
 
+def same_school_classifier(spark: SparkSession, base_dir: str, learn_until: str = "2003-11-01 00:00:00+00:00") -> DataFrame:
+    """For each pair of names first reviewed at ``learn_until`` or later, the probability that both mean one school.
+
+    The model learns from the pairs reviewed earlier and is stored in the run folder
+    (``model``), to be loaded with ``PipelineModel.load``. No rows if it can't learn both answers."""
+    verdicts = review.pair_verdicts(tables.load(spark, base_dir, "reviewed_pairs"))
+    earlier = F.coalesce(F.col("first_reviewed") < F.lit(learn_until).cast("timestamp"), F.lit(False))
+    labelled = review.labelled_pairs(verdicts.where(earlier))
+    others = verdicts.where(~earlier).select(same_school.PAIR)
+    model = same_school.learn(labelled)
+    if model is None:
+        return others.limit(0).select(*same_school.PAIR, F.lit(0.0).alias("probability"), F.lit(False).alias("same_school"))
+    model.write().save(f"{new_run_dir(spark, 'same_school')}/model")
+    return same_school.judge(others, model)
+
+
 def cluster_quality_eval(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     st = Stages(spark, base_dir, store=store)
     return review.cluster_quality(st.labels, st.clusters)
