@@ -19,10 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from namefold.plans import audit_jobs, lexicon_jobs, official_jobs, resolution_jobs, standardization_jobs, stream_jobs, survey_jobs
+from namefold.plans import (audit_jobs, lexicon_jobs, load_jobs, official_jobs, resolution_jobs, standardization_jobs,
+                            stream_jobs, survey_jobs)
 from namefold.session import local_session
 
-PLAN_MODULES = (survey_jobs, official_jobs, lexicon_jobs, audit_jobs, resolution_jobs, standardization_jobs, stream_jobs)
+PLAN_MODULES = (survey_jobs, official_jobs, lexicon_jobs, audit_jobs, resolution_jobs, standardization_jobs, stream_jobs,
+                load_jobs)
 
 
 def find_job(name: str):

@@ -66,10 +66,11 @@ def unknown_word_groups(by_name: DataFrame, min_words: int = 2) -> DataFrame:
 
 def expand_abbreviations(vocabulary: DataFrame, mapping: DataFrame) -> DataFrame:
     """Vocabulary words with their own origin, plus the expansion of each
-    abbreviation written as the word or as the word followed by a dot."""
+    abbreviation that equals the word, whether or not one of them ends with a dot more."""
     words = vocabulary.select("word").distinct()
+    undotted = F.when(F.col("word").endswith("."), F.expr("left(word, length(word) - 1)"))
     probes = words.select(F.col("word").alias("origin"),
-                          F.explode(F.array(F.col("word"), F.concat("word", F.lit(".")))).alias("abbreviation"))
+                          F.explode(F.array(F.col("word"), F.concat("word", F.lit(".")), undotted)).alias("abbreviation"))
     expanded = (probes.join(mapping.select("abbreviation", "expansion").distinct(), "abbreviation")
                 .select(F.col("expansion").alias("word"), "origin"))
     itself = words.select("word", F.col("word").alias("origin"))

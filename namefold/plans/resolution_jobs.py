@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namefold.functions import phonetic, text
-from namefold.operators import graph, repair, resolve, review, same_school, setjoin, softmatch, survey, wordpairs
-from namefold.plans import lexicon_jobs, official_jobs, survey_jobs
+from namefold.operators import graph, lexicon, repair, resolve, review, same_school, setjoin, softmatch, survey, wordpairs
+from namefold.plans import lexicon_jobs, load_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
 from namefold.sources import tables
 from namefold.sources.store import input_version, shared_table
@@ -48,8 +48,14 @@ class Stages:
             return shared_table(self.spark, f"{self.store}/{self.version}/{type(self).__name__}/{name}", build)
         return save_stage(build(), f"{self.run_dir}/{name}")
 
+    def _shared(self, name: str) -> DataFrame:
+        """One of the tables that all jobs with this store share."""
+        return load_jobs.shared_table(self.spark, self.base_dir, name, f"{self.store}/shared_tables")
+
     @cached_property
     def named(self) -> DataFrame:
+        if self.store:
+            return self._shared("survey_names")
         return self._store(lambda: survey_jobs.named(self.spark, self.base_dir), "normalized_names")
 
     @cached_property
@@ -80,6 +86,8 @@ class Stages:
 
     @cached_property
     def register(self) -> DataFrame:
+        if self.store:
+            return self._shared("register")
         return self._store(lambda: official_jobs.register(self.spark, self.base_dir), "register")
 
     @cached_property
@@ -126,6 +134,8 @@ class Stages:
 
     @cached_property
     def known(self) -> DataFrame:
+        if self.store:
+            return lexicon.known_words(self._shared("dictionary"), self._shared("personal_names"))
         return lexicon_jobs.known(self.spark, self.base_dir)
 
     @cached_property

@@ -31,10 +31,51 @@ def _escape(value: Column) -> Column:
 
 
 def _unescape(value: Column) -> Column:
-    # An escaped backslash waits as U+0000, so that the letter after it stays as it is.
-    for written, plain in (("\\\\", "\0"), ("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
-        value = F.replace(value, F.lit(written), F.lit(plain))
-    return value
+    """Inverse of :func:`_escape`, read between the escaped backslashes."""
+    def between(part: Column) -> Column:
+        for written, plain in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    return F.array_join(F.transform(F.split(value, r"\\\\"), between), "\\")
+
+
+def load_tsv(spark: SparkSession, path: str, schema: T.StructType, max_length: dict[str, int] | None = None) -> DataFrame:
+    """Load text files made by :func:`write_tsv`, setting bad lines apart instead of failing.
+
+    Returns the columns of ``schema``, ``line`` (the text as read) and ``reason``, null for
+    a good row: ``fields`` (another number of fields; all columns are null), ``type`` (a
+    value that its column can't hold; it is null) or ``length`` (more characters than
+    ``max_length`` allows for the column; the value stays whole)."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.split("value", "\t", -1).alias("fields"))
+    complete = F.size("fields") == len(schema)
+    value = {f.name: F.when(complete & (F.get("fields", F.lit(i)) != "\\N"), _unescape(F.get("fields", F.lit(i))))
+             for i, f in enumerate(schema)}
+    typed = {f.name: value[f.name].try_cast(f.dataType) for f in schema}
+    any_of = lambda tests: F.coalesce(F.array_contains(F.array(*tests), True), F.lit(False)) if tests else F.lit(False)
+    reason = (F.when(~complete, "fields")
+              .when(any_of([value[f.name].isNotNull() & typed[f.name].isNull() for f in schema]), "type")
+              .when(any_of([F.length(value[c]) > n for c, n in (max_length or {}).items()]), "length"))
+    return lines.select(*[typed[f.name].alias(f.name) for f in schema], "line", reason.alias("reason"))
+
+
+def load_raw_lines(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+    """Read raw tab-separated daily files, with the file of each row, setting broken lines apart.
+
+    The files of one delivery lie in ``path``/source_file=<name>. Each starts with a line of
+    the field names. Only a line feed ends a line, and nothing is quoted or escaped.
+    Returns ``source_file``, the ``fields`` (an empty field is null) and ``broken_line``: the
+    text of a line with another number of fields, null for all others."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("source_file", T.StringType())])
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    header = F.lit("\t".join(fields))
+    # A data line may read like the header: of such lines each file loses one.
+    alike = lines.where(F.col("value") == header).groupBy("source_file").agg((F.count(F.lit(1)) - 1).cast("int").alias("n"))
+    repeated = alike.where("n > 0").select(F.explode(F.array_repeat(header, F.col("n"))).alias("value"), "source_file")
+    rows = lines.where(F.col("value") != header).unionByName(repeated).withColumn("cells", F.split("value", "\t", -1))
+    whole = F.size("cells") == len(fields)
+    cells = [F.when(whole, F.nullif(F.get("cells", F.lit(i)), F.lit(""))).alias(name) for i, name in enumerate(fields)]
+    return rows.select("source_file", *cells, F.when(~whole, F.col("value")).alias("broken_line"))
 
 
 def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:

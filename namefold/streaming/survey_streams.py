@@ -146,8 +146,7 @@ def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint
         if fs.exists(root):
             already = spark.read.parquet(finished_root).where(F.col("batch_id") < batch_id).select("area", "day")
             done = done.join(already, ["area", "day"], "left_anti")
-        (done.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{finished_root}/batch_id={batch_id}"))
+        done.select("area", "day", "forms").write.mode("overwrite").parquet(f"{finished_root}/batch_id={batch_id}")
 
     _run(read_extracts(spark, source, files_per_batch), table,
          lambda b: daily_counts(b, late_days), checkpoint, after_batch=append_finished)

@@ -75,3 +75,11 @@ def test_lexicon_jobs_equal_plain_sets(spark, request, which):
     table = [(r.abbreviation, r.expansion) for r in lj.tables.load(spark, base, "abbreviations").collect()]
     full = {(w, w) for w in vocabulary if w} | {(e, w) for w in vocabulary if w for a, e in table if a in (w, f"{w}.")}
     assert {tuple(r) for r in lj.abbreviation_expansion(spark, base).collect()} == full
+
+
+def test_abbreviations_match_with_or_without_their_dot(spark):
+    words = spark.createDataFrame([("DR.",), ("GRAL",), ("U.E.",), (".",)], "word string")
+    mapping = spark.createDataFrame([("DR", "DOCTOR"), ("GRAL.", "GENERAL"), ("U.E", "UNIDAD EDUCATIVA")], "abbreviation string, expansion string")
+    got = {tuple(r) for r in lx.expand_abbreviations(words, mapping).collect()}
+    assert got == {(w, w) for w in ("DR.", "GRAL", "U.E.", ".")} | {
+        ("DOCTOR", "DR."), ("GENERAL", "GRAL"), ("UNIDAD EDUCATIVA", "U.E.")}

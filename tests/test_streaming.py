@@ -90,7 +90,7 @@ def test_new_spellings_and_daily_counts(spark):
         exp_daily[(r.area, day)] = (f + (r.received_at <= deadline), dr + (r.received_at > deadline))
     assert {(r.area, r.day): (r.forms, r.dropped) for r in daily.collect()} == exp_daily
     finished = spark.read.parquet(f"{root}/d/finished").collect()
-    assert finished
+    assert finished and set(finished[0].asDict()) == {"area", "day", "forms", "batch_id"}
     keys = [(r.area, r.day) for r in finished]
     assert len(keys) == len(set(keys)) and set(keys) <= set(exp_daily)
     newest = max(r.received_at for r in raw.collect())
