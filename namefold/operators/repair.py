@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namefold.functions import text
-from namefold.operators.setjoin import spread
-from namefold.operators.wordpairs import variant_similarities
+from namefold.operators import survey
+from namefold.operators.setjoin import edit_distance_pairs, one_edit_pairs, spread
+from namefold.operators.wordpairs import variant_similarities, word_cooccurrence, word_variants
+from namefold.sources.text_files import save_stage
 
 
 def word_frequencies(groups: DataFrame) -> DataFrame:
@@ -133,3 +135,21 @@ def expand_short_words(names: DataFrame, abbreviations: DataFrame, name: str = "
     words = names.select("area", "normalized_name", F.posexplode(F.split(name, " ")).alias("pos", "w"))
     full = words.join(spread(mapping), "w", "left").select("area", "normalized_name", "pos", F.coalesce("expansion", "w").alias("word"))
     return _rebuild(full, ["area", "normalized_name"], "pos", "word", "full_name")
+
+
+def corrected_profiles(groups: DataFrame, known: DataFrame, edit_ratio: float, folder: str) -> DataFrame:
+    """(area, profile, normalized_count, name_count, occurrences) after both repairs.
+
+    Broken words are mended first. Names that have become equal merge, and spelling
+    is corrected by what the mended names hold. ``normalized_count`` counts rows of
+    ``groups``. Stored steps go into new folders under ``folder``."""
+    counts = [F.sum(c).cast("bigint").alias(c) for c in ("normalized_count", "name_count", "occurrences")]
+    whole = (groups.withColumn("normalized_count", F.lit(1)).join(repair_word_breaks(groups, known), ["area", "normalized_name"])
+             .groupBy("area", F.col("repaired_name").alias("normalized_name")).agg(*counts))
+    whole = save_stage(whole, f"{folder}/whole_words")
+    profiles = survey.group_profiles(whole.withColumn("profile", text.word_profile("normalized_name")))
+    words = save_stage(profiles.select("area", F.explode("profile").alias("word")).distinct(), f"{folder}/words")
+    variants = save_stage(word_variants(edit_distance_pairs(words, edit_ratio), word_cooccurrence(profiles)), f"{folder}/variants")
+    spelled = correct_spelling(whole, known, variants, one_edit_pairs(words))
+    return (whole.join(spelled, ["area", "normalized_name"])
+            .groupBy("area", text.word_profile("corrected_name").alias("profile")).agg(*counts))

@@ -145,6 +145,25 @@ def name_mapping(named: DataFrame, clusters: DataFrame, linked: DataFrame) -> Da
             .select("area", "name", "occurrences", "cluster", "medoid", "code"))
 
 
+def school_spellings(mapping: DataFrame, moved: DataFrame, register: DataFrame) -> DataFrame:
+    """(code, forms, misfiled, spellings) for each code of ``register``.
+
+    A typed name of ``mapping`` belongs to its own code, or else to the code that ``moved`` gives its
+    cluster; the latter are also counted as ``misfiled``. Spellings are listed from the
+    most frequent one on. A code that no form names has none."""
+    named = (mapping.join(moved.select("area", "cluster", F.col("code").alias("moved_code")), ["area", "cluster"], "left")
+             .select(F.coalesce("code", "moved_code").alias("code"), "name", "occurrences",
+                     F.when(F.col("code").isNull(), F.col("occurrences")).otherwise(0).alias("misfiled"))
+             .where("code is not null")
+             .groupBy("code", "name").agg(F.sum("occurrences").alias("occurrences"), F.sum("misfiled").alias("misfiled")))
+    found = named.groupBy("code").agg(
+        F.sum("occurrences").alias("forms"), F.sum("misfiled").alias("misfiled"),
+        F.array_sort(F.collect_list(F.struct((-F.col("occurrences")).alias("order"), "name"))).alias("spellings"))
+    return register.select("code").distinct().join(found, "code", "left").select(
+        "code", F.coalesce("forms", F.lit(0)).cast("bigint").alias("forms"), F.coalesce("misfiled", F.lit(0)).cast("bigint").alias("misfiled"),
+        F.coalesce(F.transform("spellings", lambda s: s["name"]), F.array().cast("array<string>")).alias("spellings"))
+
+
 def link_coverage(mapping: DataFrame) -> DataFrame:
     """Per area: occurrences, linked occurrences, their share and the number of clusters."""
     return (mapping.groupBy("area").agg(

@@ -314,21 +314,33 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: float, b
     return _verified(cand, by, "a", "b", max_distance)
 
 
-def one_edit_pairs(words: DataFrame, by: str = "area", word: str = "word") -> DataFrame:
-    """Pairs (by, a, b, edit) of distinct words a < b exactly one edit apart:
-    'indel', 'substitution' or 'transposition' (swap of two adjacent different
-    characters). Characters are code points; case and accents matter."""
+def _deletions(words: DataFrame, by: str, word: str) -> DataFrame:
+    """(by, w, pos, v): each distinct word itself (pos -1) and without the character at pos."""
     base = words.select(by, F.col(word).alias("w")).distinct().where(F.length("w") >= 1)
-    variants = base.select(
+    return base.select(
         by, "w",
         F.explode(F.expr(
             "concat(array(named_struct('pos', -1, 'v', w)),"
             " transform(sequence(1, length(w)), i -> named_struct('pos', i,"
             "   'v', concat(substring(w, 1, i - 1), substring(w, i + 1)))))")).alias("d"),
     ).select(by, "w", F.col("d.pos").alias("pos"), F.col("d.v").alias("v"))
-    x, y = variants.alias("x"), variants.alias("y")
-    joined = x.join(y, [F.col(f"x.{by}") == F.col(f"y.{by}"), F.col("x.v") == F.col("y.v"),
-                        F.col("x.w") < F.col("y.w")])
+
+
+def one_edit_pairs(words: DataFrame, by: str = "area", word: str = "word") -> DataFrame:
+    """Pairs (by, a, b, edit) of distinct words a < b exactly one edit apart:
+    'indel', 'substitution' or 'transposition' (swap of two adjacent different
+    characters). Characters are code points; case and accents matter."""
+    variants = _deletions(words, by, word)
+    return _one_edit(variants.alias("x"), variants.alias("y"), by, F.col("x.w") < F.col("y.w"))
+
+
+def one_edit_join(left: DataFrame, right: DataFrame, by: str = "area", word: str = "word") -> DataFrame:
+    """Pairs (by, a, b, edit) of a left word a and a right word b exactly one edit apart, as in :func:`one_edit_pairs`."""
+    return _one_edit(_deletions(left, by, word).alias("x"), _deletions(right, by, word).alias("y"), by, F.col("x.w") != F.col("y.w"))
+
+
+def _one_edit(x: DataFrame, y: DataFrame, by: str, pair: Column) -> DataFrame:
+    joined = x.join(y, [F.col(f"x.{by}") == F.col(f"y.{by}"), F.col("x.v") == F.col("y.v"), pair])
     lx, ly = F.length("x.w"), F.length("y.w")
     i = F.least("x.pos", "y.pos")
     swapped = F.concat(F.expr("substring(x.w, 1, least(x.pos, y.pos) - 1)"),

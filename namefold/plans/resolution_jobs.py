@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namefold.functions import phonetic, text
-from namefold.operators import graph, lexicon, repair, resolve, review, same_school, setjoin, softmatch, survey, wordpairs
+from namefold.operators import graph, lexicon, readings, repair, resolve, review, same_school, setjoin, softmatch, survey, wordpairs
 from namefold.plans import lexicon_jobs, load_jobs, official_jobs, survey_jobs
 from namefold.session import new_run_dir
 from namefold.sources import tables
@@ -334,6 +334,24 @@ def word_break_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.repair_word_breaks(survey_jobs.groups(spark, base_dir), lexicon_jobs.known(spark, base_dir))
 
 
+def name_correction_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Profiles of the survey names after mending broken words and then spelling; the run folder keeps them as ``profiles``."""
+    st = Stages(spark, base_dir, job="name_correction", store=store)
+    return save_stage(repair.corrected_profiles(st.groups, st.known, EDIT_RATIO, st.run_dir), f"{st.run_dir}/profiles")
+
+
+def whole_name_correction(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Each normalized name with its cheapest reading over splits, joins and misspellings."""
+    st = Stages(spark, base_dir, store=store)
+    return readings.correct_names(st.groups, st.known, st.cooccurrence)
+
+
+def school_spellings(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """For each official code, the forms that name it and all spellings that they use."""
+    st = Stages(spark, base_dir, store=store)
+    return resolve.school_spellings(st.mapping, resolve.moved_links(st.reassigned, st.linked), st.register)
+
+
 def survey_unknown_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.unknown_word_counts(survey_jobs.groups(spark, base_dir), lexicon_jobs.known(spark, base_dir))
 

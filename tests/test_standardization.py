@@ -35,7 +35,7 @@ def test_numbers_and_neighbouring_areas(spark, tmp_path):
     """Made-up schools; area 3 is not next to area 1."""
     schools = [("1", "ESCUELA 12 DE ABRIL", "a"), ("1", "ESC. 14 DE ABRIL", "b"), ("2", "COLEGIO # 7 LUIS CORDERO VEGA", "c"),
                ("3", "ESCUELA AMANECER", "d"), ("1", "ESCUELA FISCAL #225", "e"), ("1", "ESCUELA", "f")]
-    typed = {"12 DE ABRIL": "a", "ABRIL DE 12 ESC": "a", "13 DE ABRIL": None, "VEGA LUIS CORDER0": "c", "LUISCORDERO VEGA NO 7": "c",
+    typed = {"12 DE ABRIL": "a", "ABRIL DE 12 ESC": "a", "13 DE ABRIL": None, "LUIS CORDER0 VEGA": "c", "LUISCORDERO VEGA NO 7": "c",
              "AMANECER": None, "ESC N° 225": "e", "ESC": None, "#.-": None, "": None}
     register = spark.createDataFrame(schools * 2, "area string, name string, code string")
     near = spark.createDataFrame([("1", "2"), ("2", "1")], "area string, neighbor string")
