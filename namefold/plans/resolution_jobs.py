@@ -263,6 +263,12 @@ def standard_name_mapping(spark: SparkSession, base_dir: str, store: str | None
     return Stages(spark, base_dir, store=store).mapping
 
 
+def abbreviation_mining(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Abbreviations and their full forms, learned from the typed and official names of each school."""
+    st = Stages(spark, base_dir, store=store)
+    return lexicon.mine_abbreviations(st.mapping.select("code", "name").unionByName(st.register.select("code", "name")))
+
+
 def area_link_coverage(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     return resolve.link_coverage(Stages(spark, base_dir, store=store).mapping)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalize_rows
 from namefold.functions import text
-from namefold.operators import readings, repair, survey, wordpairs
+from namefold.operators import lexicon, readings, repair, survey, wordpairs
 from namefold.operators.resolve import school_spellings
 from namefold.plans import resolution_jobs as rj
 
@@ -58,9 +59,9 @@ def test_readings_equal_plain_search(spark):
     known = set(vocabulary[:6])
     groups = spark.createDataFrame([(a, n, c) for (a, n), c in names.items()], "area string, normalized_name string, occurrences long")
     profiles = groups.select("area", text.word_profile("normalized_name").alias("profile")).distinct()
-    lexicon = spark.createDataFrame([(w,) for w in known], "word string")
+    known_words = spark.createDataFrame([(w,) for w in known], "word string")
     got = {(r.area, r.normalized_name): (r.corrected_name, r.cost)
-           for r in readings.correct_names(groups, lexicon, wordpairs.word_cooccurrence(profiles)).collect()}
+           for r in readings.correct_names(groups, known_words, wordpairs.word_cooccurrence(profiles)).collect()}
     want, together = {}, {a: Counter() for a in "12"}
     for area, profile in {(a, frozenset(n.split())) for a, n in names}:
         together[area].update((x, y) for x in profile for y in profile if x != y)
@@ -91,3 +92,38 @@ def test_spellings_of_each_school(spark):
     register = spark.createDataFrame([("a",), ("a",), ("b",)], "code string")
     got = {tuple(map(str, r)) for r in school_spellings(mapping, moved, register).collect()}
     assert got == {("a", "14", "2", "['AOL', 'SOL', 'ZOL', 'LUNA']"), ("b", "0", "0", "[]")}
+
+
+def plain_abbreviations(names):
+    """All pairs of names of one code, cut in every way."""
+    found = {}
+    for code in {c for c, _ in names}:
+        own = {tuple(n.split()) for c, n in names if c == code}
+        for a in own:
+            for b in own:
+                for i in range(len(a) if len(a) > 1 else 0):
+                    size = len(b) - len(a) + 1
+                    short, full = a[i], b[i:i + size]
+                    if size < 1 or a[:i] != b[:i] or a[i + 1:] != b[i + size:] or not (short + "".join(full)).isalpha():
+                        continue
+                    if size == 1:
+                        rest = iter(full[0])
+                        fits = full[0][0] == short[0] and all(c in rest for c in short) and len(full[0]) >= len(short) + 2
+                    else:
+                        inner = "".join(w[0] + "?" * (len(w) < 4) for w in full[1:-1])
+                        fits = re.fullmatch(full[0][0] + inner + full[-1][0], short)
+                    if fits:
+                        found.setdefault((short, " ".join(full)), set()).add(code)
+    return {(*pair, len(codes)) for pair, codes in found.items() if len(codes) > 1}
+
+
+def test_abbreviations_equal_plain_search(spark):
+    """Made-up names of a few schools."""
+    chance = random.Random(6)
+    words = ["ESCUELA", "ESC", "E", "UNIDAD", "EDUCATIVA", "DE", "LA", "UE", "UDE", "12", "SOL", "SOLAR", "S0L", "DEL", "ÑANDU", "ÑU"]
+    names = [(str(chance.randint(1, 4)), " ".join(chance.choice(words) for _ in range(chance.randint(1, 4)))) for _ in range(1500)]
+    got = {tuple(r) for r in lexicon.mine_abbreviations(spark.createDataFrame(names, "code string, name string")).collect()}
+    assert got == plain_abbreviations(names) and len(got) > 10
+    dotted = [(c, n) for c in "ab" for n in ("U.E. Sol", "'Unidad Educativa' Sól")] + [(None, "U. SOL"), ("a", None), ("a", "")]
+    found = lexicon.mine_abbreviations(spark.createDataFrame(dotted, "code string, name string")).collect()
+    assert [tuple(r) for r in found] == [("UE", "UNIDAD EDUCATIVA", 2)]
