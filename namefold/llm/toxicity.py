@@ -270,11 +270,12 @@ def _places(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 def labelled_sample(documents: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = MAX_LABELLED) -> DataFrame:
     """About ``most`` labelled documents at most, chosen by a hash of their key.
 
-    ``labels`` has the columns ``key`` and toxic. The same rule thins both tables before they are joined."""
+    ``labels`` has the columns ``key`` and toxic. The same rule thins both tables before they are joined;
+    the thinned labels are small, so they go to the texts and no text is shuffled."""
     known = labels.where("toxic is not null").select(key, "toxic")
     total = known.count()
     chosen = F.pmod(F.xxhash64(F.col(key)), F.lit(max(total, most))) < most
-    return documents.where(chosen).join(known.where(chosen), key)
+    return documents.where(chosen).join(F.broadcast(known.where(chosen)), key)
 
 
 def score_texts(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
