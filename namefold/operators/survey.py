@@ -145,10 +145,8 @@ def profile_ranking(profiles: DataFrame, limit: int = 10) -> DataFrame:
     before the shuffle, so a hot area sends only k rows per task."""
     keyed = profiles.select("area", text.profile_key("profile").alias("profile_key"), "occurrences")
     w = Window.partitionBy("area").orderBy(F.col("occurrences").desc(), F.col("profile_key").asc())
-    return (keyed.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= limit)
-            .select("area", "rank", "profile_key", "occurrences")
-            .orderBy("area", "rank"))
+    ranked = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    return ordered_report(ranked.select("area", "rank", "profile_key", "occurrences"), ["area", "rank"])
 
 
 def ordered_report(df: DataFrame, by: list, limit: int | None = None) -> DataFrame:

@@ -28,19 +28,21 @@ def word_variants(edit_pairs: DataFrame, cooccurrence: DataFrame, by: str = "are
     """Edit-distance pairs whose words share at least one neighbour, with the
     Jaccard similarity of their neighbour sets as context_sim.
 
-    The shared neighbours are counted relationally (pair x neighbour rows,
-    then a semi-join), so no neighbour set is ever collected into one row."""
+    The shared neighbours are counted relationally (pair x neighbour rows, then a
+    semi-join), so no neighbour set is ever collected into one row. Only the word
+    with fewer neighbours brings its own, so a misspelling of a very common word is cheap."""
     nb = neighbours(cooccurrence, by)
     degree = nb.groupBy(by, "word").agg(F.count(F.lit(1)).alias("deg"))
-    via_a = edit_pairs.select(by, "a", "b").join(
-        nb.select(by, F.col("word").alias("a"), "other"), [by, "a"])
-    shared = (via_a.join(nb.select(by, F.col("word").alias("b"), "other"), [by, "b", "other"], "left_semi")
-              .groupBy(by, "a", "b").agg(F.count(F.lit(1)).alias("shared")))
     da = degree.select(by, F.col("word").alias("a"), F.col("deg").alias("da"))
     db = degree.select(by, F.col("word").alias("b"), F.col("deg").alias("db"))
-    scored = edit_pairs.join(shared, [by, "a", "b"]).join(da, [by, "a"]).join(db, [by, "b"])
+    a_first = F.col("da") <= F.col("db")
+    pairs = edit_pairs.join(da, [by, "a"]).join(db, [by, "b"]).withColumns({
+        "fewer": F.when(a_first, F.col("a")).otherwise(F.col("b")), "more": F.when(a_first, F.col("b")).otherwise(F.col("a"))})
+    own = pairs.select(by, "a", "b", "fewer", "more").join(nb.select(by, F.col("word").alias("fewer"), "other"), [by, "fewer"])
+    shared = (own.join(nb.select(by, F.col("word").alias("more"), "other"), [by, "more", "other"], "left_semi")
+              .groupBy(by, "a", "b").agg(F.count(F.lit(1)).alias("shared")))
     union = F.col("da") + F.col("db") - F.col("shared")
-    return scored.select(by, "a", "b", "distance", (F.col("shared") / union).alias("context_sim"))
+    return pairs.join(shared, [by, "a", "b"]).select(by, "a", "b", "distance", (F.col("shared") / union).alias("context_sim"))
 
 
 def variant_similarities(variants: DataFrame, transposed: DataFrame, by: str = "area") -> DataFrame:

@@ -13,7 +13,7 @@ from namefold.plans import lexicon_jobs, survey_jobs
 from namefold.session import checkpoint_root, new_run_dir
 from namefold.sources import tables
 from namefold.sources.store import NamedStore, Recipe
-from namefold.sources.text_files import load_raw_lines, load_tsv, save_stage, write_tsv
+from namefold.sources.text_files import load_raw_lines, load_tsv, read_word_list, save_stage, write_tsv, write_word_list
 
 #: The tables that several jobs read, each after those that it is made from.
 SHARED_TABLES = {
@@ -69,19 +69,12 @@ def corpus_text_load(spark: SparkSession, base_dir: str) -> DataFrame:
     The run folder keeps ``survey_names`` (rows within the limits), ``rejected`` (the others, with
     the reason) and both word lists, which also pass through text files."""
     folder = new_run_dir(spark, "text_load")
-    exports = {
-        "corpus": (survey_jobs.corpus(spark, base_dir).select("area", "name", "occurrences"), tables.CORPUS),
-        "dictionary": (lexicon_jobs.reduced_dictionary(spark, base_dir), tables.WORD_LIST),
-        "personal_names": (lexicon_jobs.personal_names(spark, base_dir), tables.WORD_LIST),
-    }
-    loaded = {}
-    for name, (rows, schema) in exports.items():
-        write_tsv(rows, f"{folder}/text/{name}")
-        limits = {"area": MAX_AREA, "name": MAX_NAME} if name == "corpus" else {}
-        loaded[name] = load_tsv(spark, f"{folder}/text/{name}", schema, limits)
-    for name in ("dictionary", "personal_names"):
-        save_stage(loaded[name].where("reason is null").select("word"), f"{folder}/{name}")
-    corpus = save_stage(loaded["corpus"], f"{folder}/loaded")
+    for name, words in (("dictionary", lexicon_jobs.reduced_dictionary), ("personal_names", lexicon_jobs.personal_names)):
+        write_word_list(words(spark, base_dir), f"{folder}/text/{name}")
+        save_stage(read_word_list(spark, f"{folder}/text/{name}"), f"{folder}/{name}")
+    write_tsv(survey_jobs.corpus(spark, base_dir).select("area", "name", "occurrences"), f"{folder}/text/corpus")
+    loaded = load_tsv(spark, f"{folder}/text/corpus", tables.CORPUS, {"area": MAX_AREA, "name": MAX_NAME})
+    corpus = save_stage(loaded, f"{folder}/loaded")
     save_stage(corpus.where("reason is null").select("area", "name", "occurrences"), f"{folder}/survey_names")
     save_stage(corpus.where("reason is not null"), f"{folder}/rejected")
     return corpus.select("area", "name", "occurrences", F.col("reason").isNull().alias("accepted"))

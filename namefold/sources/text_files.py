@@ -93,7 +93,7 @@ def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """One word per line -> (word)."""
-    return spark.read.text(path).withColumnRenamed("value", "word")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "word")
 
 
 def write_word_list(words: DataFrame, path: str, column: str = "word") -> None:

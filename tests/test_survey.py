@@ -114,3 +114,8 @@ def test_scan_reads_only_needed_columns(spark, mid_dir):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     words = sj.profile_ranking(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
     assert "collected_at" not in words and "received_at" not in words
+
+
+def test_ranking_comes_in_order(spark, mid_dir):
+    got = [(r.area, r.rank) for r in sj.profile_ranking(spark, mid_dir).collect()]
+    assert got == sorted(got) and len(got) > 100
