@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from namefold.functions import text
 from namefold.operators.repair import word_frequencies
 from namefold.operators.setjoin import one_edit_join, spread
+from namefold.sources.text_files import save_stage
 
 STEP = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("size", T.IntegerType()),
                      T.StructField("words", T.ArrayType(T.StringType())), T.StructField("cost", T.IntegerType())])
@@ -97,13 +98,14 @@ def best_reading(steps: list, together: dict[str, int]) -> tuple[str, int]:
     return min((-score, found) for score, found in best[0].values())[1], cost
 
 
-def correct_names(groups: DataFrame, known: DataFrame, cooccurrence: DataFrame) -> DataFrame:
+def correct_names(groups: DataFrame, known: DataFrame, cooccurrence: DataFrame, folder: str) -> DataFrame:
     """(area, normalized_name, corrected_name, cost) for each row of ``groups``.
 
     An unsettled word costs 2 if it stays, 1 if it is respelled by one edit or cut in
     two; neighbours that are not both settled cost 1 joined, 2 joined and respelled. New
-    words must be more frequent in the area than the unsettled words they replace."""
-    words = vocabulary(groups, known)
+    words must be more frequent in the area than the unsettled words they replace. The
+    vocabulary and the steps are stored in new folders under ``folder``, since several joins read them."""
+    words = save_stage(vocabulary(groups, known), f"{folder}/vocabulary")
     places = groups.select("area", "normalized_name", F.split("normalized_name", " ").alias("w")).select(
         "area", "normalized_name", "w", F.posexplode("w").alias("start", "word")).select(
         "area", "normalized_name", "start", "word", F.get("w", F.col("start") + 1).alias("next"))
@@ -111,12 +113,12 @@ def correct_names(groups: DataFrame, known: DataFrame, cooccurrence: DataFrame)
     name = ["area", "normalized_name"]
     kept = places.join(spread(words), ["area", "word"]).select(
         *name, step(1, F.array("word"), F.when(F.col("settled"), 0).otherwise(KEPT_UNSETTLED)))
-    single = places.join(spread(single_word_steps(words)), ["area", "word"]).select(*name, step(1, F.col("new"), F.col("cost")))
-    pairs = places.where("next is not null").select("area", "word", "next").distinct()
-    joined = places.join(spread(joined_word_steps(pairs, words)), ["area", "word", "next"]).select(*name, step(2, F.col("new"), F.col("cost")))
+    single = places.join(spread(save_stage(single_word_steps(words), f"{folder}/single_steps")), ["area", "word"]).select(*name, step(1, F.col("new"), F.col("cost")))
+    pairs = save_stage(places.where("next is not null").select("area", "word", "next").distinct(), f"{folder}/pairs")
+    joined = places.join(spread(save_stage(joined_word_steps(pairs, words), f"{folder}/joined_steps")), ["area", "word", "next"]).select(*name, step(2, F.col("new"), F.col("cost")))
     cheapest = F.udf(cheapest_steps, T.ArrayType(STEP), useArrow=True)
-    ways = (kept.unionByName(single).unionByName(joined).groupBy(*name).agg(F.collect_set("step").alias("steps"))
-            .withColumn("steps", cheapest("steps")))
+    ways = save_stage(kept.unionByName(single).unionByName(joined).groupBy(*name).agg(F.collect_set("step").alias("steps"))
+                      .withColumn("steps", cheapest("steps")), f"{folder}/cheapest_steps")
 
     # Words that may stand side by side: in a cut, or at the end of one step and the start of the next.
     inside = F.transform(F.filter("steps", lambda s: F.size(s.words) == 2), lambda s: _pair(s.words[0], s.words[1]))

@@ -349,7 +349,7 @@ def name_correction_job(spark: SparkSession, base_dir: str, store: str | None =
 def whole_name_correction(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Each normalized name with its cheapest reading over splits, joins and misspellings."""
     st = Stages(spark, base_dir, store=store)
-    return readings.correct_names(st.groups, st.known, st.cooccurrence)
+    return readings.correct_names(st.groups, st.known, st.cooccurrence, f"{st.run_dir}/readings")
 
 
 def school_spellings(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def plain_readings(words, freq, known):
             yield new + rest, cost + more
 
 
-def test_readings_equal_plain_search(spark):
+def test_readings_equal_plain_search(spark, tmp_path):
     """Made-up names over few letters, so that many readings cost the same."""
     chance = random.Random(4)
     vocabulary = ["".join(chance.choice("ABÑ") for _ in range(chance.randint(1, 5))) for _ in range(25)] + ["7", "12", "A7"]
@@ -61,7 +61,7 @@ def test_readings_equal_plain_search(spark):
     profiles = groups.select("area", text.word_profile("normalized_name").alias("profile")).distinct()
     known_words = spark.createDataFrame([(w,) for w in known], "word string")
     got = {(r.area, r.normalized_name): (r.corrected_name, r.cost)
-           for r in readings.correct_names(groups, known_words, wordpairs.word_cooccurrence(profiles)).collect()}
+           for r in readings.correct_names(groups, known_words, wordpairs.word_cooccurrence(profiles), str(tmp_path)).collect()}
     want, together = {}, {a: Counter() for a in "12"}
     for area, profile in {(a, frozenset(n.split())) for a, n in names}:
         together[area].update((x, y) for x in profile for y in profile if x != y)
