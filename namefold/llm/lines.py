@@ -1,57 +1,116 @@
 """Drop lines that repeat across documents, also when they differ in a few characters.
 
-Lines are compared by character shingles. Min-hash signatures of the distinct
-lines are cut into bands, and lines that agree in a band share a bucket. Each line
-is first compared exactly with its bucket's first line and the two before it, which
-joins most variants of a line at a linear cost. In buckets that still hold several
-groups, lines outside the first line's group are then compared with all lines of
-other groups. Of each group only the first line in the corpus stays. All steps are
-DataFrame operations.
+Lines are compared by character shingles. Min-hash signatures of the distinct lines
+are cut into bands, and lines that agree in a band share a bucket. Lines that share
+buckets are grouped like similar documents: each is first compared with the most
+central line near it, and only buckets that still hold several groups are searched
+further, so a large group of variants costs no more than its size. Of each group only
+the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from namefold.llm.batches import quoted
-from namefold.llm.ngram_join import merged_groups
+from namefold.llm.batches import quoted, slices
+from namefold.llm.ngram_join import bitmap, bucket_groups
+from namefold.llm.wordhash import distinct, mix
 from namefold.session import new_run_dir
 from namefold.sources.text_files import save_stage
 
-LEAST_LIKENESS = 0.8
+LEAST_PERCENT = 80
 SHINGLE_CHARACTERS = 5
 # Buckets are made from longer shingles, which unrelated lines of one language rarely share. Lines just alike
 # enough still share about 70 % of these, and miss each other in all bands with a probability of 1 %.
 BUCKET_CHARACTERS = 8
 BANDS, BAND_ROWS = 12, 3
-# Lines are first cut into overlapping pieces, so that finding a character in a long line stays cheap.
-PIECE_CHARACTERS = 32
-BITMAP_WORDS = 8
+# Short lines have few long shingles, so they also get buckets made from the short ones.
+SHORT_LINE, SHORT_BANDS = 24, 6
+SLICE_BYTES = 1 << 18
+_FACTORS = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_BAND_FACTORS = mix(np.arange(1000, 1000 + BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingles(lines: DataFrame, characters: int = SHINGLE_CHARACTERS) -> DataFrame:
-    """(id, s): the shingles of lines (id, line), repeats included.
+def shingle_hashes(lines: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the lines in order, and where each line's begin.
 
     A shingle starts at each character that has enough characters after it; a
-    shorter line is its own only shingle. Lines without letters or digits have none."""
-    piece = rf"(?s)(?=(.{{1,{PIECE_CHARACTERS + characters - 1}}})).{{1,{PIECE_CHARACTERS}}}"
-    # The last piece may hold less than one shingle, all of it in the piece before.
-    pieces = (lines.where(F.col("line").rlike(r"\p{javaLetterOrDigit}"))
-              .select("id", (F.char_length("line") < characters).alias("short"),
-                      F.explode(F.regexp_extract_all("line", F.lit(piece), F.lit(1))).alias("piece"))
-              .withColumn("starts", F.char_length("piece") - (characters - 1))
-              .where("short or starts > 0"))
-    return (pieces.select("id", "piece", F.explode(F.sequence(F.lit(1), F.greatest("starts", F.lit(1)))).alias("start"))
-            .select("id", F.substring(F.col("piece"), F.col("start"), F.lit(characters)).alias("s")))
-
-
-def _random_bits(i: int) -> int:
-    """A fixed 64-bit pattern for each hash function."""
-    value = (i + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1
-    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 & (1 << 64) - 1
-    return (value ^ value >> 27) - (1 << 63)
+    shorter line is its own only shingle."""
+    lines = [line if len(line) >= characters else line.ljust(characters, "\0") for line in lines]
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    ends = np.cumsum([len(line) for line in lines])
+    total = len(codes) - characters + 1
+    sums = np.zeros(total, np.uint64)
+    for k in range(characters):
+        sums *= np.uint64(0x9E3779B97F4A7C15)
+        sums += codes[k:k + total]
+    whole = np.ones(len(codes), bool)
+    for k in range(1, characters):
+        whole[ends - k] = False
+    counts = np.diff(ends, prepend=0) - characters + 1
+    return mix(sums[whole[:total]]), np.cumsum(counts) - counts
+
+
+def _keys(lines: list[str], characters: int, bands: int) -> np.ndarray:
+    """The band keys of each line, one column for each band."""
+    hashes, starts = shingle_hashes(lines, characters)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(hashes * f, starts) for f in _FACTORS[:bands * BAND_ROWS]], axis=1)
+    sums = (least.reshape(len(lines), bands, BAND_ROWS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
+    return mix(sums + np.uint64(characters)).view(np.int64)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row of band keys for each line. The last ones are 0 unless the line is short."""
+    keys = np.zeros((len(lines), BANDS + SHORT_BANDS), np.int64)
+    keys[:, :BANDS] = _keys(lines, BUCKET_CHARACTERS, BANDS)
+    short = [i for i, line in enumerate(lines) if len(line) <= SHORT_LINE]
+    if short:
+        keys[short, BANDS:] = _keys([lines[i] for i in short], SHINGLE_CHARACTERS, SHORT_BANDS)
+    return keys
+
+
+def line_set(line: bytes | pa.Buffer) -> np.ndarray:
+    """The distinct shingles of a line in UTF-8, sorted."""
+    return distinct(shingle_hashes([bytes(line).decode()], SHINGLE_CHARACTERS)[0])
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(id, bands) for each distinct id of the lines (id, line)."""
+    names = [f"k{i}" for i in range(BANDS + SHORT_BANDS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
+            for part in slices(batch, 1, SLICE_BYTES):
+                keys = band_keys(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, np.ascontiguousarray(keys.T))], ["id", *names])
+
+    made = lines.mapInArrow(run, ", ".join(f"{c} long" for c in ["id", *names]))
+    # Equal lines have equal keys; minima of numbers are combined before the shuffle.
+    return made.groupBy("id").agg(*[F.min(c).alias(c) for c in names]).select("id", F.array(*names).alias("bands"))
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    """The lines (id, line) with all that a comparison needs; a line stands for its own shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1, SLICE_BYTES):
+                own = part.column(1).to_pylist()
+                sets = [line_set(line.encode()) for line in own]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())),
+                     pa.array(list(band_keys(own)), pa.list_(pa.int64())), part.column(1).cast(pa.binary())],
+                    ["id", "n", "bits", "bands", "shingles"])
+
+    return lines.mapInArrow(run, "id long, n long, bits array<long>, bands array<long>, shingles binary")
 
 
 def _document_lines(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -65,58 +124,16 @@ def _document_lines(df: DataFrame, key: str, text: str) -> DataFrame:
                     line.alias("line")))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of lines whose shingle sets are alike."""
-    shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("own").alias("right")), "b")
-            .where(shared >= LEAST_LIKENESS * (F.size("left") + F.size("right") - shared)).select("a", "b"))
-
-
-def _bitmap(hashes: Column) -> list[Column]:
-    """The words of a bitmap in which each hash flips one bit, so two bitmaps differ in no
-    more bits than their sets have unshared members."""
-    one = F.lit(1).cast("long")
-    return [F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(BITMAP_WORDS - 1)) == word), F.lit(0).cast("long"),
-                        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(h, 26))))
-            for word in range(BITMAP_WORDS)]
-
-
-def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that share a bucket and whose bitmaps leave room for a match."""
-    bits = [f"bits{i}" for i in range(BITMAP_WORDS)]
-    marks = sets.select("id", F.size("own").alias("n"), *[b.alias(name) for name, b in zip(bits, _bitmap(F.col("own")), strict=True)])
-    home = groups.select(F.col("id").alias("first"), F.col("group").alias("home"))
-    rows = (buckets.select("id", "key", "first").join(groups.join(marks, "id"), "id").join(home, "first")
-            .select("key", "id", "group", (F.col("group") == F.col("home")).alias("at_home"), "n", *bits))
-    away = rows.where("not at_home").select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", *bits)])
-    apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_a"))) for b in bits), F.lit(0))
-    # Sets that share a part j of their union differ in (1 - j) / (1 + j) of their summed sizes.
-    most = (F.col("n") + F.col("n_a")) * ((1 - LEAST_LIKENESS) / (1 + LEAST_LIKENESS)) + 1e-6
-    return (away.join(rows, "key").where((F.col("group_a") != F.col("group")) & (F.col("at_home") | (F.col("id_a") < F.col("id"))))
-            .where((F.abs(F.col("n") - F.col("n_a")) <= most) & (apart <= most))
-            .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct())
-
-
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """(id, component) for lines (id, line) that share a bucket with another one."""
-    least = [F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(_random_bits(i))), 32).cast("int")).alias(f"m{i}")
-             for i in range(BANDS * BAND_ROWS)]
-    keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)])
-    hashed = shingles(lines, BUCKET_CHARACTERS).select("id", F.xxhash64("s").alias("h"))
-    bands = hashed.groupBy("id").agg(*least).select("id", F.explode(keys).alias("key"))
-    bucket = Window.partitionBy("key").orderBy("id")
-    buckets = bands.select("id", "key", F.first("id").over(bucket).alias("first"), F.lag("id").over(bucket).alias("before"),
-                           F.lag("id", 2).over(bucket).alias("earlier"), F.lead("id").over(bucket).alias("after"))
-    buckets = save_stage(buckets.where("before is not null or after is not null").drop("after"), f"{folder}/buckets")
-    groups = buckets.select("id", F.col("id").alias("group")).distinct()
-    sets = save_stage(shingles(lines.join(groups, "id", "left_semi").dropDuplicates(["id"]))
-                      .groupBy("id").agg(F.collect_set(F.hash("s")).alias("own")), f"{folder}/sets")
-    near = (buckets.select(F.col("id").alias("a"), F.explode(F.array("first", "before", "earlier")).alias("b"))
-            .where("a <> b").distinct())
-    groups = merged_groups(groups, save_stage(_links(near, sets), f"{folder}/links-0"), f"{folder}/groups-0")
-    rest = save_stage(_pairs_between_groups(buckets, groups, sets), f"{folder}/rest")
-    groups = merged_groups(groups, save_stage(_links(rest, sets), f"{folder}/links-1"), f"{folder}/groups-1")
+    """(id, component) for lines (id, line) that share a bucket with another one.
+
+    Lines without letters or digits are left out."""
+    lines = lines.where(F.col("line").rlike(r"\p{javaLetterOrDigit}"))
+    signatures = save_stage(_signatures(lines), f"{folder}/signatures")
+    bands = signatures.select("id", F.posexplode("bands").alias("band", "key")).where("key <> 0")
+    # Repeated lines go before the join, so that a very common one is not gathered in one task.
+    once = lines.dropDuplicates(["id"])
+    groups = bucket_groups(bands, lambda ids: _described(once.join(ids, "id", "left_semi")), folder, LEAST_PERCENT, read=line_set)
     return groups.select("id", F.col("group").alias("component"))
 
 

@@ -12,7 +12,7 @@ intersection of their sorted sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +97,14 @@ def alike(shared: Column | np.ndarray, sizes: Column | np.ndarray, percent: int)
     return 100 * shared >= percent * (sizes - shared)
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike, by exact intersection."""
+def stored_set(shingles: bytes | pa.Buffer) -> np.ndarray:
+    """A set as ``sorted_sets`` packs it."""
+    return np.frombuffer(shingles, np.uint64)
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int, read: Callable = stored_set) -> DataFrame:
+    """The pairs (a, b) whose sets are alike, by exact intersection. ``read`` turns the
+    column ``shingles`` into a sorted array."""
     both = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", "left", "right"))
@@ -107,7 +113,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             kept = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+                x, y = read(left.as_buffer()), read(right.as_buffer())
                 merged = np.sort(np.concatenate([x, y]), kind="stable")
                 shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
                 kept.append(alike(shared, len(x) + len(y), percent))
@@ -179,28 +185,17 @@ def merged_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame
     return save_stage(groups.join(found, "group", "left").select("id", F.coalesce("component", "group").alias("group")), folder)
 
 
-def document_groups(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """Group documents by similar sets of five-word shingles: (key, n_shingles, component_id).
-
-    Two documents are linked when their sets overlap by ``percent`` of their union
-    or more; ``component_id`` is the smallest key reachable over links. A text of one
-    to four words has its whole sequence as its only shingle. Null texts and texts
-    without words have no shingles and are alone. Keys are integers; rows without
-    a key are left out, and a repeated key stands for each of its texts."""
-    run = new_run_dir(df.sparkSession, "ngram-join")
-    df = df.where(F.col(quoted(key)).isNotNull())
-    all_signed = save_stage(signatures(df, key, text), f"{run}/signatures")
-    signed = all_signed.where("n > 0")
-    same = ["n", "same_a", "same_b"]
-    classes = save_stage(signed.groupBy(*same).agg(F.min("id").alias("first")), f"{run}/classes")
-    firsts = signed.join(classes.withColumnRenamed("first", "id"), ["id", *same], "left_semi").dropDuplicates(["id", *same])
+def bucket_groups(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame], folder: str, percent: int = PERCENT,
+                  signed: DataFrame | None = None, read: Callable = stored_set) -> DataFrame:
+    """Groups (id, group) of similar sets, for all sets that share a bucket.
 
-    # Buckets that hold several classes.
-    bands = firsts.select("id", F.posexplode("bands").alias("band", "key"))
+    ``bands`` has the buckets of each set (id, band, key), and ``sets_of`` gives the sets
+    (id, shingles) of a table's ids. Their sizes, bitmaps and band keys (n, bits, bands)
+    are read from ``signed``, or from the sets where that is not given."""
     shared = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").hint("rebalance")
-    buckets = save_stage(bands.join(shared, ["band", "key"]), f"{run}/buckets")
-    weights = save_stage(buckets.groupBy("id").agg(F.sum("size").alias("weight")), f"{run}/weights")
-    sets = save_stage(sorted_sets(_texts(df, key, text).join(weights, "id", "left_semi")), f"{run}/sets")
+    buckets = save_stage(bands.join(shared, ["band", "key"]), f"{folder}/buckets")
+    weights = save_stage(buckets.groupBy("id").agg(F.sum("size").alias("weight")), f"{folder}/weights")
+    sets = save_stage(sets_of(weights), f"{folder}/sets")
 
     # Each class meets the centre that it shares most buckets with.
     centres = (buckets.join(weights, "id").groupBy("band", "key")
@@ -208,9 +203,9 @@ def document_groups(df: DataFrame, key: str = "doc_id", text: str = "text", perc
                .select("band", "key", (-F.col("top.id")).alias("centre")).hint("rebalance"))
     nearest = (buckets.join(centres, ["band", "key"]).where("id <> centre").groupBy("id", "centre")
                .agg(F.count(F.lit(1)).alias("n")).groupBy("id").agg(F.max(F.struct("n", "centre")).alias("top")))
-    links = save_stage(linked_pairs(nearest.select(F.col("id").alias("a"), F.col("top.centre").alias("b")), sets, percent),
-                       f"{run}/links-0")
-    groups = merged_groups(weights.select("id", F.col("id").alias("group")), links, f"{run}/groups-0")
+    links = save_stage(linked_pairs(nearest.select(F.col("id").alias("a"), F.col("top.centre").alias("b")), sets, percent, read),
+                       f"{folder}/links-0")
+    groups = merged_groups(weights.select("id", F.col("id").alias("group")), links, f"{folder}/groups-0")
 
     # Buckets that still hold several groups are searched in tiles.
     grouped = buckets.join(groups, "id")
@@ -220,22 +215,41 @@ def document_groups(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     blocks = F.ceil(F.col("size") / TILE_ROWS).cast("int")
     block = F.pmod(F.xxhash64("id"), blocks).cast("int")
     tiles = (grouped.join(mixed, ["band", "key"])
-             .join(firsts.select("id", "n", "bits", "bands"), "id")
+             .join((sets if signed is None else signed).select("id", "n", "bits", "bands"), "id")
              .withColumns({"own_band": size_band, "block": block, "blocks": blocks})
              .withColumn("size_band", F.explode(F.array("own_band", F.col("own_band") + 1)))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"tile": F.least("block", "other"), "salt": F.greatest("block", "other")}))
-    found = save_stage(_tile_pairs(tiles, percent), f"{run}/candidates")
+    found = save_stage(_tile_pairs(tiles, percent), f"{folder}/candidates")
     best = found.groupBy("a").agg(F.max(F.struct("bound", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
-    best = save_stage(best, f"{run}/best")
-    links = save_stage(linked_pairs(best, sets, percent), f"{run}/links-1")
-    groups = merged_groups(groups, links, f"{run}/groups-1")
+    best = save_stage(best, f"{folder}/best")
+    links = save_stage(linked_pairs(best, sets, percent, read), f"{folder}/links-1")
+    groups = merged_groups(groups, links, f"{folder}/groups-1")
     rest = (found.join(best, ["a", "b"], "left_anti")
             .join(groups.select(F.col("id").alias("a"), F.col("group").alias("x")), "a")
             .join(groups.select(F.col("id").alias("b"), F.col("group").alias("y")), "b").where("x <> y"))
-    links = save_stage(linked_pairs(rest, sets, percent), f"{run}/links-2")
-    groups = merged_groups(groups, links, f"{run}/groups-2")
+    links = save_stage(linked_pairs(rest, sets, percent, read), f"{folder}/links-2")
+    return merged_groups(groups, links, f"{folder}/groups-2")
 
+
+def document_groups(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """Group documents by similar sets of five-word shingles: (key, n_shingles, component_id).
+
+    Two documents are linked when their sets overlap by ``percent`` of their union
+    or more; ``component_id`` is the smallest key reachable over links. A text of one
+    to four words has its whole sequence as its only shingle. Null texts and texts
+    without words have no shingles and are alone. Keys are integers; rows without
+    a key are left out, and a repeated key stands for each of its texts."""
+    run = new_run_dir(df.sparkSession, "ngram-join")
+    df = df.where(F.col(quoted(key)).isNotNull())
+    all_signed = save_stage(signatures(df, key, text), f"{run}/signatures")
+    signed = all_signed.where("n > 0")
+    same = ["n", "same_a", "same_b"]
+    classes = save_stage(signed.groupBy(*same).agg(F.min("id").alias("first")), f"{run}/classes")
+    firsts = signed.join(classes.withColumnRenamed("first", "id"), ["id", *same], "left_semi").dropDuplicates(["id", *same])
+
+    bands = firsts.select("id", F.posexplode("bands").alias("band", "key"))
+    groups = bucket_groups(bands, lambda ids: sorted_sets(_texts(df, key, text).join(ids, "id", "left_semi")), run, percent, firsts)
     named = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("group", "first").alias("component_id")).hint("rebalance")
     return (all_signed.select("id", *same).join(named, same, "left")

@@ -72,6 +72,16 @@ def test_short_lines_with_one_changed_letter_are_similar(spark, tmp_path):
     assert sum(i in got and got[i] == got.get(i + 1) for i in range(0, 300, 2)) >= 0.95 * 150
 
 
+def test_very_short_lines_with_an_added_letter_are_similar(spark, tmp_path):
+    # Made-up lines of 8 to 12 characters, each also with one letter more at its end.
+    chance = random.Random(17)
+    made = []
+    for _ in range(300):
+        line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(8, 12)))
+        made += [line, line + "é"]
+    _check_groups(spark, made, str(tmp_path))
+
+
 def test_groups_that_share_buckets_are_told_apart(spark, tmp_path):
     # Twelve versions of one line, too far apart to match, each in four variants that do match.
     seed = [f"word{i}" for i in range(60)]
