@@ -23,8 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all equal or similar lines. The documents stay, if need be with an empty text."""
-    cleaned = lines.drop_repeated_lines(docs)
+    """Keep one of all equal or similar lines, and drop documents of which nothing is left.
+
+    Documents that had no text before stay as they are."""
+    has_text = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    cleaned = lines.drop_repeated_lines(docs.withColumn("had text", has_text)).where(has_text | ~F.col("had text"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
