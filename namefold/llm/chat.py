@@ -51,27 +51,35 @@ def read_turn(piece: str) -> Turn:
     return {"role": unescape(role), "text": unescape(text)}
 
 
-def turn_spans(turns: Iterable[Turn], render: Template, append_only: bool = False) -> Iterator[tuple[Turn, str, int, int, bool]]:
-    """For each turn: the turn, the piece it appends, where its text lies in the
-    piece, and whether the template rewrote earlier output for it.
+def turn_spans(turns: Iterable[Turn], render: Template, append_only: bool = False) -> Iterator[tuple[Turn, str, int, int, int, bool]]:
+    """For each turn: the turn, the piece it appends, where the piece begins in the
+    conversation's text at that time, where the turn's text lies in the piece, and
+    whether the template rewrote earlier output for it. A turn that the template
+    doesn't show has an empty text at the end of its piece.
 
     For templates that are ``append_only`` (they never change earlier output), the
     history is cut to its last turn whenever it has WINDOW_TURNS turns and the next
     turn looks the same after the short history; else it keeps growing."""
     history: list[Turn] = []
-    shown = render(history)
+    shown, cut = render(history), 0
     for turn in turns:
         if append_only and len(history) >= WINDOW_TURNS:
             short = history[-1:]
             before = render(short)
             if render([*history, turn])[len(shown):] == render([*short, turn])[len(before):]:
+                cut += len(shown) - len(before)
                 history, shown = short, before
         full = render([*history, turn])
         rewrites = not full.startswith(shown)
         kept = len(commonprefix([shown, full])) if rewrites else len(shown)
         probes = [render([*history, turn | {"text": letter}]) for letter in "ab"]
         start = len(commonprefix(probes))
-        yield turn, full[kept:], max(start - kept, 0), len(full) - (len(probes[0]) - start - 1) - kept, rewrites
+        if probes[0] == probes[1]:
+            start = end = len(full)
+        else:
+            end = len(full) - (len(probes[0]) - start - 1)
+            kept = min(kept, start)
+        yield turn, full[kept:], cut + kept, start - kept, end - kept, rewrites
         history.append(turn)
         shown = full
 
@@ -80,11 +88,11 @@ def format_conversations(turns: DataFrame, template: Template = turn_template, a
     """Format the rows (conv_id, turn, role, text), one output row for each turn.
 
     ``piece`` is what the turn adds to its conversation's text, from character
-    ``start`` to ``end``; its own text lies from ``text_start`` to ``text_end``.
+    ``start`` to ``end`` as it reads after this turn; its own text lies from ``text_start`` to ``text_end``.
     ``rewrites`` marks turns for which the template changed earlier output; their
-    piece starts at the first change. ``append_only`` declares that the template never
-    does so, which makes long conversations cheap; ``turn_template`` always counts as such. Null roles and texts are empty; rows with
-    equal turn numbers are ordered by role and text, and repeated rows stay."""
+    piece starts at the first change, or at the turn's text if that comes before. ``append_only`` declares that the template never
+    does so, which makes long conversations cheap; ``turn_template`` always counts as
+    such. Null roles and texts are empty; rows with equal turn numbers are ordered by role and text, and repeated rows stay."""
     append_only = append_only or template is turn_template
     rows = (turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
@@ -94,12 +102,10 @@ def format_conversations(turns: DataFrame, template: Template = turn_template, a
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = []
         for conv_id, own in _grouped(_row_stream(batches)):
-            length = 0
             spans = turn_spans(({"role": r["role"], "text": r["text"]} for r in own), template, append_only)
-            for position, (turn, piece, low, high, rewrites) in enumerate(spans):
-                made.append((conv_id, position, turn["role"], piece, length, length + len(piece),
-                             length + low, length + high, rewrites))
-                length += len(piece)
+            for position, (turn, piece, start, low, high, rewrites) in enumerate(spans):
+                made.append((conv_id, position, turn["role"], piece, start, start + len(piece),
+                             start + low, start + high, rewrites))
                 if len(made) == 1000:
                     yield _batch(made, FORMATTED)
                     made = []

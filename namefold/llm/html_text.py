@@ -30,14 +30,21 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # An open element of the first kind ends where one of the second kind begins.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+# The only elements that a head holds; any other one ends a head that was not closed.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 SITE_NAMES = re.compile(r"(?i)(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
                         r"subscribe|signup|login|search|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|masthead|header|share|social|"
                         r"related|recommend\w*|comments?|respond|reply|replies|discussion|disqus|pagination|pager|copyright|legal)($|[\s_-]|\d)")
+COMMENT_NAMES = re.compile(r"(?i)(^|\s)(comments?|reply|replies|response)($|\s)")
+# Names like no-sidebar or header-fixed say how a page is laid out, not what an element holds.
+LAYOUT_NAMES = re.compile(r"(?i)(?<!\S)(?:(?:no|has|with|without|is)[_-]\S+|\S+[_-](?:fixed|sticky|static|open|closed|collapsed|enabled|"
+                          r"disabled|on|off))(?!\S)")
 ARTICLE_NAMES = re.compile(r"(?i)(^|[\s_-])(article|post|entry|story|content|main|body)($|[\s_-])")
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_VALUES = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 SCALE = 100
 
 
@@ -102,11 +109,16 @@ def text_blocks(page: str) -> list[Block]:
         else:
             while here.tag in ENDED_BY and (ENDED_BY[here.tag] is None or tag in ENDED_BY[here.tag]):
                 here = here.parent
+            if here.tag == "head" and tag not in HEAD:
+                here = here.parent
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
+            names = LAYOUT_NAMES.sub("", names)
             article = here.article or tag in ("article", "main") or bool(names and ARTICLE_NAMES.search(names))
             site = (here.site or tag in SITE and not (tag == "header" and here.article)
-                    or bool(names and SITE_NAMES.search(names) and tag not in ("html", "body", "article", "main")))
-            element = Element(tag, here, site, article, here.hidden or tag in HIDDEN or "hidden" in attributes.lower().split())
+                    or bool(names and (COMMENT_NAMES if tag == "article" else SITE_NAMES).search(names)
+                            and tag not in ("html", "body", "main")))
+            hidden = here.hidden or tag in HIDDEN or "hidden" in _VALUES.sub(" ", attributes).lower().split()
+            element = Element(tag, here, site, article, hidden)
             if tag not in VOID:
                 here = element
         owner = here

@@ -31,6 +31,17 @@ def test_article_without_its_surroundings(spark):
     assert got[2] == got[3] == got[4] == got[6] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Site</title><body><article><p>Kept text.</p></article></body></html>",
+    "<body class=wide><div class='no-sidebar'><article><p>Kept text.</p></article></div><div class=sidebar>Gone.</div>",
+    "<div class='page has-sidebar header-fixed'><article><p>Kept text.</p></article></div><footer>Gone.</footer>",
+    "<article><p class='a hidden b'>Kept text.</p><p hidden>Gone.</p><p hidden=''>Gone.</p></article>",
+    "<article class=post><p>Kept text.</p></article><article class='comment'><p>A reader says that this is a long text.</p></article>",
+])
+def test_common_forms_of_pages(page):
+    assert html_text.main_text(page) == "Kept text."
+
+
 def test_long_article_keeps_every_block():
     blocks = [f"Paragraph {i}" + " word" * (i % 40) for i in range(3000)]
     page = "<nav><a>x</a></nav><article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article><footer>y</footer>"

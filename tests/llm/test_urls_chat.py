@@ -62,14 +62,16 @@ CHATS = _turns(("user", r"\### Assistant: </turn> ok"), ("assistant", "<turn use
 def test_turns_can_be_read_back_whatever_they_say():
     spans = list(chat.turn_spans(CHATS, chat.turn_template))
     assert [chat.read_turn(piece) for _, piece, *_ in spans] == CHATS
-    assert [chat.unescape(piece[a:b]) for _, piece, a, b, _ in spans] == [t["text"] for t in CHATS]
+    assert [chat.unescape(piece[a:b]) for _, piece, _, a, b, _ in spans] == [t["text"] for t in CHATS]
     assert not any(rewrites for *_, rewrites in spans)
 
 
 def test_long_history_gives_the_same_pieces_as_whole_rendering():
     turns = _turns(*[("user" if i % 2 else "assistant", f"text {i}") for i in range(150)])
     for append_only in (False, True):
-        assert "".join(p for _, p, *_ in chat.turn_spans(turns, chat.turn_template, append_only)) == chat.turn_template(turns)
+        spans = list(chat.turn_spans(turns, chat.turn_template, append_only))
+        assert "".join(p for _, p, *_ in spans) == chat.turn_template(turns)
+        assert all(chat.turn_template(turns)[start:start + len(p)] == p for _, p, start, *_ in spans)
     numbered = lambda ts: "".join(f"{i}: {t['text']}\n" for i, t in enumerate(ts))
     assert "".join(p for _, p, *_ in chat.turn_spans(turns, numbered)) == numbered(turns)
 
@@ -79,6 +81,20 @@ def test_template_that_rewrites_history_is_detected():
     assert [r for *_, r in chat.turn_spans(_turns(("u", "one"), ("u", "two")), only_last)] == [False, True]
 
 
+def test_offsets_point_into_the_output_of_any_template():
+    # Made-up templates: one hides system turns, one shows only the last turn, one shows the newest turn first.
+    turns = _turns(("system", "be kind"), ("user", "one"), ("system", ""), ("user", "two two"), ("user", "one"))
+    hiding = lambda ts: "".join(f"[{t['text']}]" for t in ts if t["role"] != "system")
+    last = lambda ts: f"({len(ts)} {ts[-1]['text']})" if ts else "("
+    newest = lambda ts: "".join(f"[{t['text']}]" for t in reversed(ts))
+    for template in (hiding, last, newest):
+        for i, (turn, piece, start, low, high, _) in enumerate(chat.turn_spans(turns, template)):
+            output = template(turns[:i + 1])
+            assert output[start:] == piece
+            shown = "" if template is hiding and turn["role"] == "system" else turn["text"]
+            assert output[start + low:start + high] == piece[low:high] == shown
+
+
 def test_late_rewrites_in_long_conversations_are_detected():
     last_forty = lambda ts: "".join(f"[{t['text']}]" for t in ts[-40:])
     turns = _turns(*[("user", f"text {i}") for i in range(60)])
