@@ -35,3 +35,9 @@ def test_minhash_pairs(profiles, capsys):
     pairs = setjoin.minhash_pairs(profiles)
     assert broadcasts(pairs, capsys) == 0
     assert [(r.a, r.b) for r in pairs.collect()] == [("LUZ MAR SOL", "LUZ SOL")]
+
+
+def test_one_edit_pairs(words, capsys):
+    pairs = setjoin.one_edit_pairs(words)
+    assert broadcasts(pairs, capsys) == 0
+    assert [tuple(r) for r in pairs.collect()] == [("010101", "ANDINA", "ANDNA", "indel")]
