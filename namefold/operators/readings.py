@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from namefold.functions import text
 from namefold.operators.repair import word_frequencies
-from namefold.operators.setjoin import one_edit_join, spread
+from namefold.operators.setjoin import one_edit_join, shuffled, spread
 from namefold.sources.text_files import save_stage
 
 STEP = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("size", T.IntegerType()),
@@ -24,7 +24,7 @@ _HAS_DIGIT = r"\p{Nd}"
 
 def vocabulary(groups: DataFrame, known: DataFrame) -> DataFrame:
     """(area, word, freq, settled): settled words are known, all digits or one letter."""
-    words = word_frequencies(groups).join(spread(known.select("word").distinct().withColumn("known", F.lit(True))), "word", "left")
+    words = word_frequencies(groups).join(shuffled(spread(known.select("word").distinct().withColumn("known", F.lit(True)))), "word", "left")
     settled = F.coalesce("known", F.lit(False)) | text.all_digits("word") | F.col("word").rlike(r"^\p{L}\z")
     return words.select("area", "word", "freq", settled.alias("settled"))
 
@@ -40,12 +40,12 @@ def single_word_steps(words: DataFrame) -> DataFrame:
     letters = lambda df: df.where(~F.col("word").rlike(_HAS_DIGIT))
     respelled = (one_edit_join(letters(open_words), letters(words.where(F.length("word") >= 2)))
                  .select("area", F.col("a").alias("word"), F.col("b").alias("b"))
-                 .join(open_words, ["area", "word"]).join(_better(words, "b"), ["area", "b"]).where("b_freq > freq")
+                 .join(shuffled(open_words), ["area", "word"]).join(shuffled(_better(words, "b")), ["area", "b"]).where("b_freq > freq")
                  .select("area", "word", F.array("b").alias("new")))
     cuts = open_words.where(F.length("word") >= 2).select("*", F.explode(F.expr("sequence(1, length(word) - 1)")).alias("at"))
     cuts = cuts.withColumns({"left": F.expr("left(word, at)"), "right": F.expr("substring(word, at + 1)")})
     for part in ("left", "right"):
-        cuts = (cuts.join(spread(_better(words, part)), ["area", part], "left")
+        cuts = (cuts.join(shuffled(spread(_better(words, part))), ["area", part], "left")
                 .where(text.all_digits(part) | (F.col(f"{part}_freq") > F.col("freq"))))
     return respelled.unionByName(cuts.select("area", "word", F.array("left", "right").alias("new"))).withColumn("cost", F.lit(1))
 
@@ -54,15 +54,15 @@ def joined_word_steps(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """(area, word, next, new, cost): neighbours read as one word, as they stand or with one edit."""
     of = lambda name: spread(words.select("area", F.col("word").alias(name), F.col("settled").alias(f"{name}_settled"),
                                           F.when(~F.col("settled"), F.col("freq")).otherwise(0).alias(f"{name}_freq")))
-    pairs = (pairs.join(of("word"), ["area", "word"]).join(of("next"), ["area", "next"])
+    pairs = (pairs.join(shuffled(of("word")), ["area", "word"]).join(shuffled(of("next")), ["area", "next"])
              .where("not (word_settled and next_settled)")
              .select("area", "word", "next", F.concat("word", "next").alias("whole"), F.greatest("word_freq", "next_freq").alias("freq")))
-    as_is = pairs.join(_better(words, "whole"), ["area", "whole"]).where("whole_freq > freq").select(
+    as_is = pairs.join(shuffled(_better(words, "whole")), ["area", "whole"]).where("whole_freq > freq").select(
         "area", "word", "next", F.array("whole").alias("new"), F.lit(1).alias("cost"))
     letters = lambda df, c: df.select("area", F.col(c).alias("word")).where(~F.col("word").rlike(_HAS_DIGIT))
     edited = one_edit_join(letters(pairs, "whole"), letters(words.where(F.length("word") >= 2), "word")).select(
         "area", F.col("a").alias("whole"), "b")
-    edited = pairs.join(edited, ["area", "whole"]).join(_better(words, "b"), ["area", "b"]).where("b_freq > freq").select(
+    edited = pairs.join(shuffled(edited), ["area", "whole"]).join(shuffled(_better(words, "b")), ["area", "b"]).where("b_freq > freq").select(
         "area", "word", "next", F.array("b").alias("new"), F.lit(2).alias("cost"))
     return as_is.unionByName(edited)
 
@@ -111,11 +111,11 @@ def correct_names(groups: DataFrame, known: DataFrame, cooccurrence: DataFrame,
         "area", "normalized_name", "start", "word", F.get("w", F.col("start") + 1).alias("next"))
     step = lambda size, new, cost: F.struct("start", F.lit(size).alias("size"), new.alias("words"), cost.cast("int").alias("cost")).alias("step")
     name = ["area", "normalized_name"]
-    kept = places.join(spread(words), ["area", "word"]).select(
+    kept = places.join(shuffled(spread(words)), ["area", "word"]).select(
         *name, step(1, F.array("word"), F.when(F.col("settled"), 0).otherwise(KEPT_UNSETTLED)))
-    single = places.join(spread(save_stage(single_word_steps(words), f"{folder}/single_steps")), ["area", "word"]).select(*name, step(1, F.col("new"), F.col("cost")))
+    single = places.join(shuffled(spread(save_stage(single_word_steps(words), f"{folder}/single_steps"))), ["area", "word"]).select(*name, step(1, F.col("new"), F.col("cost")))
     pairs = save_stage(places.where("next is not null").select("area", "word", "next").distinct(), f"{folder}/pairs")
-    joined = places.join(spread(save_stage(joined_word_steps(pairs, words), f"{folder}/joined_steps")), ["area", "word", "next"]).select(*name, step(2, F.col("new"), F.col("cost")))
+    joined = places.join(shuffled(spread(save_stage(joined_word_steps(pairs, words), f"{folder}/joined_steps"))), ["area", "word", "next"]).select(*name, step(2, F.col("new"), F.col("cost")))
     cheapest = F.udf(cheapest_steps, T.ArrayType(STEP), useArrow=True)
     ways = save_stage(kept.unionByName(single).unionByName(joined).groupBy(*name).agg(F.collect_set("step").alias("steps"))
                       .withColumn("steps", cheapest("steps")), f"{folder}/cheapest_steps")
@@ -127,10 +127,10 @@ def correct_names(groups: DataFrame, known: DataFrame, cooccurrence: DataFrame,
     counts = cooccurrence.select("area", F.concat_ws(" ", "a", "b").alias("pair"), "profile_count")
     several = F.size("steps") > F.size(F.array_distinct(F.transform("steps", lambda s: s.start)))
     together = (ways.where(several).select(*name, F.explode(F.array_distinct(F.concat(inside, across))).alias("pair"))
-                .join(spread(counts), ["area", "pair"]).groupBy(*name)
+                .join(shuffled(spread(counts)), ["area", "pair"]).groupBy(*name)
                 .agg(F.map_from_entries(F.collect_list(F.struct("pair", "profile_count"))).alias("together")))
     best = F.udf(lambda steps, counts: best_reading(steps, dict(counts or {})), "corrected_name string, cost long", useArrow=True)
-    return ways.join(together, name, "left").select(*name, best("steps", "together").alias("best")).select(*name, "best.*")
+    return ways.join(shuffled(together), name, "left").select(*name, best("steps", "together").alias("best")).select(*name, "best.*")
 
 
 def _pair(a: Column, b: Column) -> Column:

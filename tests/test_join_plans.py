@@ -41,3 +41,12 @@ def test_one_edit_pairs(words, capsys):
     pairs = setjoin.one_edit_pairs(words)
     assert broadcasts(pairs, capsys) == 0
     assert [tuple(r) for r in pairs.collect()] == [("010101", "ANDINA", "ANDNA", "indel")]
+
+
+def test_steps_of_whole_names(stored, words, capsys):
+    pairs = stored([("010101", "AND", "INA")], "area string, word string, next string")
+    vocabulary = words.unionByName(stored([("010101", "AND", 1, False), ("010101", "INA", 1, False)], "area string, word string, freq int, settled boolean"))
+    single, joined = readings.single_word_steps(vocabulary), readings.joined_word_steps(pairs, vocabulary)
+    assert broadcasts(single, capsys) == broadcasts(joined, capsys) == 0
+    assert [(r.word, r.new) for r in single.collect()] == [("ANDNA", ["ANDINA"])]
+    assert [(r.word, r.next, r.new, r.cost) for r in joined.collect()] == [("AND", "INA", ["ANDINA"], 1)]
