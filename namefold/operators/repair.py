@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from namefold.functions import text
 from namefold.operators import survey
-from namefold.operators.setjoin import edit_distance_pairs, one_edit_pairs, spread
+from namefold.operators.setjoin import edit_distance_pairs, one_edit_pairs, shuffled, spread
 from namefold.operators.wordpairs import variant_similarities, word_cooccurrence, word_variants
 from namefold.sources.text_files import save_stage
 
@@ -55,8 +55,8 @@ def correct_spelling(groups: DataFrame, known: DataFrame, variants: DataFrame, t
     vf = freq.select("area", F.col("word").alias("v"), F.col("freq").alias("fv"))
     wk = known_flag.select(F.col("word").alias("w"), F.col("is_known").alias("wk"))
     vk = known_flag.select(F.col("word").alias("v"), F.col("is_known").alias("vk"))
-    scored = (cands.join(wf, ["area", "w"]).join(vf, ["area", "v"])
-              .join(wk, "w", "left").join(vk, "v", "left")
+    scored = (cands.join(shuffled(wf), ["area", "w"]).join(shuffled(vf), ["area", "v"])
+              .join(shuffled(wk), "w", "left").join(shuffled(vk), "v", "left")
               .where(F.col("wk").isNull() & ~text.all_digits("w"))
               .withColumn("vk", F.coalesce("vk", F.lit(False)))
               .where(F.col("vk") | (F.col("fv") > F.col("fw"))))
@@ -65,7 +65,7 @@ def correct_spelling(groups: DataFrame, known: DataFrame, variants: DataFrame, t
     best = scored.groupBy("area", "w").agg(F.min_by("v", order).alias("replacement"))
     words = groups.select("area", "normalized_name",
                           F.posexplode(F.split("normalized_name", " ")).alias("pos", "w"))
-    fixed = (words.join(best, ["area", "w"], "left")
+    fixed = (words.join(shuffled(best), ["area", "w"], "left")
              .select("area", "normalized_name", "pos", F.coalesce("replacement", "w").alias("word")))
     return _rebuild(fixed, ["area", "normalized_name"], "pos", "word", "corrected_name")
 

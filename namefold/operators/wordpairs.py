@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namefold.functions import text
+from namefold.operators.setjoin import shuffled
 
 
 def word_cooccurrence(profiles: DataFrame, by: str = "area") -> DataFrame:
@@ -36,13 +37,14 @@ def word_variants(edit_pairs: DataFrame, cooccurrence: DataFrame, by: str = "are
     da = degree.select(by, F.col("word").alias("a"), F.col("deg").alias("da"))
     db = degree.select(by, F.col("word").alias("b"), F.col("deg").alias("db"))
     a_first = F.col("da") <= F.col("db")
-    pairs = edit_pairs.join(da, [by, "a"]).join(db, [by, "b"]).withColumns({
+    pairs = edit_pairs.join(shuffled(da), [by, "a"]).join(shuffled(db), [by, "b"]).withColumns({
         "fewer": F.when(a_first, F.col("a")).otherwise(F.col("b")), "more": F.when(a_first, F.col("b")).otherwise(F.col("a"))})
-    own = pairs.select(by, "a", "b", "fewer", "more").join(nb.select(by, F.col("word").alias("fewer"), "other"), [by, "fewer"])
-    shared = (own.join(nb.select(by, F.col("word").alias("more"), "other"), [by, "more", "other"], "left_semi")
+    own = pairs.select(by, "a", "b", "fewer", "more").join(
+        shuffled(nb.select(by, F.col("word").alias("fewer"), "other")), [by, "fewer"])
+    shared = (own.join(shuffled(nb.select(by, F.col("word").alias("more"), "other")), [by, "more", "other"], "left_semi")
               .groupBy(by, "a", "b").agg(F.count(F.lit(1)).alias("shared")))
     union = F.col("da") + F.col("db") - F.col("shared")
-    return pairs.join(shared, [by, "a", "b"]).select(by, "a", "b", "distance", (F.col("shared") / union).alias("context_sim"))
+    return pairs.join(shuffled(shared), [by, "a", "b"]).select(by, "a", "b", "distance", (F.col("shared") / union).alias("context_sim"))
 
 
 def variant_similarities(variants: DataFrame, transposed: DataFrame, by: str = "area") -> DataFrame:

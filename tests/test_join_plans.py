@@ -50,3 +50,11 @@ def test_steps_of_whole_names(stored, words, capsys):
     assert broadcasts(single, capsys) == broadcasts(joined, capsys) == 0
     assert [(r.word, r.new) for r in single.collect()] == [("ANDNA", ["ANDINA"])]
     assert [(r.word, r.next, r.new, r.cost) for r in joined.collect()] == [("AND", "INA", ["ANDINA"], 1)]
+
+
+def test_spelling_correction(stored, words, capsys):
+    groups = stored([("010101", "ANDINA", 9), ("010101", "ANDNA", 1)], "area string, normalized_name string, occurrences long")
+    variants = stored([("010101", "ANDINA", "ANDNA", 0.2)], "area string, a string, b string, distance double")
+    corrected = repair.correct_spelling(groups, stored([("LUZ",)], "word string"), variants, setjoin.one_edit_pairs(words))
+    assert broadcasts(corrected, capsys) == 0
+    assert {r.normalized_name: r.corrected_name for r in corrected.collect()} == {"ANDINA": "ANDINA", "ANDNA": "ANDINA"}
