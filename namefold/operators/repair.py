@@ -113,14 +113,14 @@ def repair_word_breaks(groups: DataFrame, known: DataFrame) -> DataFrame:
                   .select("normalized_name", "pos", F.lit(True).alias("pair_known")))
     # One table of facts for each word, so a word of very many names is split once, in one join.
     facts = spread(is_known.join(cuts, "w", "full"))
-    items = (tokens.join(facts, "w", "left")
-             .join(pair_known, ["normalized_name", "pos"], "left")
+    items = (tokens.join(shuffled(facts), "w", "left")
+             .join(shuffled(pair_known), ["normalized_name", "pos"], "left")
              .select("normalized_name", "pos", "w", F.coalesce("known", F.lit(False)).alias("known"), "cut",
                      "pair_known"))
     per_name = (items.groupBy("normalized_name")
                 .agg(F.sort_array(F.collect_list(F.struct("pos", "w", "known", "cut", "pair_known"))).alias("items"))
                 .select("normalized_name", F.expr(_SCAN).alias("repaired_name")))
-    return groups.select("area", "normalized_name").join(per_name, "normalized_name").select(
+    return groups.select("area", "normalized_name").join(shuffled(per_name), "normalized_name").select(
         "area", "normalized_name", "repaired_name")
 
 
@@ -144,12 +144,12 @@ def corrected_profiles(groups: DataFrame, known: DataFrame, edit_ratio: float, f
     is corrected by what the mended names hold. ``normalized_count`` counts rows of
     ``groups``. Stored steps go into new folders under ``folder``."""
     counts = [F.sum(c).cast("bigint").alias(c) for c in ("normalized_count", "name_count", "occurrences")]
-    whole = (groups.withColumn("normalized_count", F.lit(1)).join(repair_word_breaks(groups, known), ["area", "normalized_name"])
+    whole = (groups.withColumn("normalized_count", F.lit(1)).join(shuffled(repair_word_breaks(groups, known)), ["area", "normalized_name"])
              .groupBy("area", F.col("repaired_name").alias("normalized_name")).agg(*counts))
     whole = save_stage(whole, f"{folder}/whole_words")
     profiles = survey.group_profiles(whole.withColumn("profile", text.word_profile("normalized_name")))
     words = save_stage(profiles.select("area", F.explode("profile").alias("word")).distinct(), f"{folder}/words")
     variants = save_stage(word_variants(edit_distance_pairs(words, edit_ratio), word_cooccurrence(profiles)), f"{folder}/variants")
     spelled = correct_spelling(whole, known, variants, one_edit_pairs(words))
-    return (whole.join(spelled, ["area", "normalized_name"])
+    return (whole.join(shuffled(spelled), ["area", "normalized_name"])
             .groupBy("area", text.word_profile("corrected_name").alias("profile")).agg(*counts))

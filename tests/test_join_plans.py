@@ -58,3 +58,11 @@ def test_spelling_correction(stored, words, capsys):
     corrected = repair.correct_spelling(groups, stored([("LUZ",)], "word string"), variants, setjoin.one_edit_pairs(words))
     assert broadcasts(corrected, capsys) == 0
     assert {r.normalized_name: r.corrected_name for r in corrected.collect()} == {"ANDINA": "ANDINA", "ANDNA": "ANDINA"}
+
+
+def test_corrected_profiles(stored, tmp_path, capsys):
+    groups = stored([("010101", "ANDINA LUZ", 1, 9), ("010101", "ANDNA LUZ", 1, 1)],
+                    "area string, normalized_name string, name_count long, occurrences long")
+    corrected = repair.corrected_profiles(groups, stored([("LUZ",)], "word string"), 0.34, f"{tmp_path}/steps")
+    assert broadcasts(corrected, capsys) == 0
+    assert [(r.profile, r.normalized_count, r.occurrences) for r in corrected.collect()] == [(["ANDINA", "LUZ"], 2, 10)]
