@@ -66,3 +66,11 @@ def test_corrected_profiles(stored, tmp_path, capsys):
     corrected = repair.corrected_profiles(groups, stored([("LUZ",)], "word string"), 0.34, f"{tmp_path}/steps")
     assert broadcasts(corrected, capsys) == 0
     assert [(r.profile, r.normalized_count, r.occurrences) for r in corrected.collect()] == [(["ANDINA", "LUZ"], 2, 10)]
+
+
+def test_soft_tfidf_pairs(stored, profiles, capsys):
+    idf = stored([("010101", "LUZ", 0.5), ("010101", "MAR", 0.1), ("010101", "SOL", 0.5)], "area string, word string, idf double")
+    variants = stored([("010101", "LUZ", "LUS", 0.6)], "area string, w string, v string, s double")
+    pairs = softmatch.soft_tfidf_pairs(profiles, idf, variants)
+    assert broadcasts(pairs, capsys) == 0
+    assert [(r.a, r.b) for r in pairs.collect()] == [("LUZ MAR SOL", "LUZ SOL")]
