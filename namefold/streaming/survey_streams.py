@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namefold.functions import text
+from namefold.operators.setjoin import shuffled
 from namefold.session import file_system
 from namefold.sources.tables import SURVEY_RESPONSES
 from namefold.streaming.snapshots import SnapshotTable
@@ -97,6 +98,13 @@ def daily_counts(batch: DataFrame, late_days: int = LATE_LIMIT_DAYS) -> DataFram
             .agg(F.count_if(~F.col("late")).alias("forms"), F.count_if(F.col("late")).alias("dropped")))
 
 
+def not_yet_finished(done: DataFrame, finished: DataFrame) -> DataFrame:
+    """The rows of ``done`` whose (area, day) is not among the ``finished`` ones.
+
+    All finished days are compared in every batch, so they are kept off the driver."""
+    return done.join(shuffled(finished.select("area", "day")), ["area", "day"], "left_anti")
+
+
 def _run(stream: DataFrame, table: SnapshotTable, to_rows, checkpoint: str, after_batch=None):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(to_rows(batch), batch_id)
@@ -144,8 +152,7 @@ def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint
         done = current.where(cutoff < F.unix_micros(F.lit(newest)))
         fs, root = file_system(spark, finished_root)
         if fs.exists(root):
-            already = spark.read.parquet(finished_root).where(F.col("batch_id") < batch_id).select("area", "day")
-            done = done.join(already, ["area", "day"], "left_anti")
+            done = not_yet_finished(done, spark.read.parquet(finished_root).where(F.col("batch_id") < batch_id))
         done.select("area", "day", "forms").write.mode("overwrite").parquet(f"{finished_root}/batch_id={batch_id}")
 
     _run(read_extracts(spark, source, files_per_batch), table,

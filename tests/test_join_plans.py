@@ -6,6 +6,7 @@ import pytest
 
 from namefold.operators import graph, readings, repair, resolve, setjoin, softmatch
 from namefold.sources.text_files import save_stage
+from namefold.streaming import survey_streams
 
 
 @pytest.fixture
@@ -74,3 +75,10 @@ def test_soft_tfidf_pairs(stored, profiles, capsys):
     pairs = softmatch.soft_tfidf_pairs(profiles, idf, variants)
     assert broadcasts(pairs, capsys) == 0
     assert [(r.a, r.b) for r in pairs.collect()] == [("LUZ MAR SOL", "LUZ SOL")]
+
+
+def test_finished_days(stored, capsys):
+    done = stored([("010101", 1, 5), ("010101", 2, 7)], "area string, day int, forms long")
+    new = survey_streams.not_yet_finished(done, stored([("010101", 1, 0)], "area string, day int, batch_id long"))
+    assert broadcasts(new, capsys) == 0
+    assert [tuple(r) for r in new.collect()] == [("010101", 2, 7)]
