@@ -30,22 +30,22 @@ def cluster_medoids(clusters: DataFrame, pairs: DataFrame, profiles: DataFrame,
     score(m) = occurrences(m) + sum over paired members x of occurrences(x) * sim(m, x);
     the medoid has the highest score (ties to the smallest key) and is shown
     by its commonest spelling; occurrences are the cluster's total."""
-    members = clusters.select("area", "key", "cluster").join(profiles.select("area", "key", "occurrences"),
-                                                             ["area", "key"])
+    members = clusters.select("area", "key", "cluster").join(
+        setjoin.shuffled(profiles.select("area", "key", "occurrences")), ["area", "key"])
     directed = (pairs.select("area", F.col("a").alias("m"), F.col("b").alias("x"), "sim")
                 .unionByName(pairs.select("area", F.col("b").alias("m"), F.col("a").alias("x"), "sim")))
     mm = members.select("area", F.col("key").alias("m"), F.col("cluster").alias("cm"))
     xm = members.select("area", F.col("key").alias("x"), F.col("cluster").alias("cx"), F.col("occurrences").alias("ox"))
-    gain = (directed.join(mm, ["area", "m"]).join(xm, ["area", "x"])
+    gain = (directed.join(setjoin.shuffled(mm), ["area", "m"]).join(setjoin.shuffled(xm), ["area", "x"])
             .where(F.col("cm") == F.col("cx"))
             .groupBy("area", "m").agg(F.sum(F.col("ox") * F.col("sim")).alias("gain")))
-    scored = (members.join(gain.withColumnRenamed("m", "key"), ["area", "key"], "left")
+    scored = (members.join(setjoin.shuffled(gain.withColumnRenamed("m", "key")), ["area", "key"], "left")
               .withColumn("score", F.round(F.col("occurrences") + F.coalesce("gain", F.lit(0.0)), 9)))
     best = scored.groupBy("area", "cluster").agg(
         F.min_by("key", F.struct((-F.col("score")).alias("s"), F.col("key").alias("k"))).alias("medoid"),
         F.sum("occurrences").cast("bigint").alias("occurrences"))
     shown = spellings.select("area", F.col("key").alias("medoid"), "name")
-    return best.join(shown, ["area", "medoid"], "left").select("area", "cluster", "medoid", "name", "occurrences")
+    return best.join(setjoin.shuffled(shown), ["area", "medoid"], "left").select("area", "cluster", "medoid", "name", "occurrences")
 
 
 def number_words(words) -> Column:
@@ -140,8 +140,8 @@ def name_mapping(named: DataFrame, clusters: DataFrame, linked: DataFrame) -> Da
     """(area, name, occurrences, cluster, medoid, code) for every corpus name that normalizes."""
     keyed = named.select("area", "name", "occurrences",
                          text.profile_key(text.word_profile("normalized_name")).alias("key"))
-    return (keyed.join(clusters.select("area", "key", "cluster"), ["area", "key"], "left")
-            .join(linked.select("area", "cluster", "medoid", "code"), ["area", "cluster"], "left")
+    return (keyed.join(setjoin.shuffled(clusters.select("area", "key", "cluster")), ["area", "key"], "left")
+            .join(setjoin.shuffled(linked.select("area", "cluster", "medoid", "code")), ["area", "cluster"], "left")
             .select("area", "name", "occurrences", "cluster", "medoid", "code"))
 
 

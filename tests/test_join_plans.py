@@ -82,3 +82,15 @@ def test_finished_days(stored, capsys):
     new = survey_streams.not_yet_finished(done, stored([("010101", 1, 0)], "area string, day int, batch_id long"))
     assert broadcasts(new, capsys) == 0
     assert [tuple(r) for r in new.collect()] == [("010101", 2, 7)]
+
+
+def test_medoids_and_mapping(stored, profiles, capsys):
+    pairs = stored([("010101", "LUZ MAR SOL", "LUZ SOL", 0.7)], "area string, a string, b string, sim double")
+    clusters = graph.dbscan(profiles, pairs, min_pts=2)
+    named = stored([("010101", "Luz, Sol", 3, "LUZ SOL")], "area string, name string, occurrences long, normalized_name string")
+    medoids = resolve.cluster_medoids(clusters, pairs, profiles, resolve.commonest_spelling(named))
+    linked = stored([("010101", "LUZ MAR SOL", "LUZ SOL", "17H1")], "area string, cluster string, medoid string, code string")
+    mapping = resolve.name_mapping(named, clusters, linked)
+    assert broadcasts(clusters, capsys) == broadcasts(medoids, capsys) == broadcasts(mapping, capsys) == 0
+    assert [(r.cluster, r.medoid, r.name, r.occurrences) for r in medoids.collect()] == [("LUZ MAR SOL", "LUZ SOL", "Luz, Sol", 4)]
+    assert [(r.name, r.code) for r in mapping.collect()] == [("Luz, Sol", "17H1")]
