@@ -20,6 +20,8 @@ from namefold.sources.tables import SURVEY_RESPONSES
 from namefold.streaming.snapshots import SnapshotTable
 
 LATE_LIMIT_DAYS = 30
+# Every batch has fixed costs, so small files that wait together are taken in one batch up to this size.
+BATCH_BYTES = 1 << 30
 
 CORPUS_SCHEMA = "area string, name string, occurrences bigint"
 SPELLINGS_SCHEMA = "area string, name string, first_received_at timestamp, first_form_id bigint, responses bigint"
@@ -32,11 +34,12 @@ def _current(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFram
     return current if current is not None else spark.createDataFrame([], schema)
 
 
-def read_extracts(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The survey extract files under ``source`` (a folder or glob) as a stream."""
-    return (spark.readStream.schema(SURVEY_RESPONSES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def read_extracts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The survey extract files under ``source`` (a folder or glob) as a stream.
+
+    A batch takes the waiting files up to ``BATCH_BYTES``, or ``files_per_batch`` of them if that is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(SURVEY_RESPONSES).option(*limit).parquet(source)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -118,14 +121,14 @@ def _run(stream: DataFrame, table: SnapshotTable, to_rows, checkpoint: str, afte
     return table
 
 
-def stream_corpus(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def stream_corpus(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the counted corpus up to date from arriving extract files; returns the current corpus."""
     table = _run(read_extracts(spark, source, files_per_batch), corpus_table(spark, store), corpus_counts, checkpoint)
     return _current(spark, table, CORPUS_SCHEMA)
 
 
 def stream_new_spellings(spark: SparkSession, source: str, store: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Record when each spelling was first seen per area and how often; returns the current table."""
     table = _run(read_extracts(spark, source, files_per_batch), spellings_table(spark, store),
                  spelling_firsts, checkpoint)
@@ -133,7 +136,7 @@ def stream_new_spellings(spark: SparkSession, source: str, store: str, checkpoin
 
 
 def stream_daily_counts(spark: SparkSession, source: str, store: str, checkpoint: str,
-                        files_per_batch: int = 1, late_days: int = LATE_LIMIT_DAYS) -> DataFrame:
+                        files_per_batch: int | None = None, late_days: int = LATE_LIMIT_DAYS) -> DataFrame:
     """Daily forms per area and collection day, late rows counted apart.
 
     After each batch, days whose deadline (end of day + ``late_days``) is

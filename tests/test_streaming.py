@@ -161,3 +161,17 @@ def test_empty_source_gives_empty_tables(spark):
     daily = survey_streams.stream_daily_counts(spark, f"{root}/src", f"{root}/d", f"{root}/ck2")
     assert corpus.count() == 0 and corpus.columns == ["area", "name", "occurrences"]
     assert daily.count() == 0 and daily.columns == ["area", "day", "forms", "dropped"]
+
+
+@pytest.mark.parametrize("job, aggregate", [
+    (survey_streams.stream_corpus, survey_streams.corpus_counts),
+    (survey_streams.stream_new_spellings, survey_streams.spelling_firsts)])
+def test_waiting_files_share_a_batch(spark, job, aggregate):
+    root = tempfile.mkdtemp(prefix="batches-")
+    for d in range(5):
+        _write_day(spark, f"{root}/src", d)
+    expected = normalize_rows(aggregate(_all(spark, range(5))).collect())
+    for limit, batches in ((None, 1), (2, 3)):
+        got = job(spark, f"{root}/src/*", f"{root}/store-{limit}", f"{root}/ck-{limit}", files_per_batch=limit)
+        assert normalize_rows(got.collect()) == expected
+        assert len(survey_streams.corpus_table(spark, f"{root}/store-{limit}").versions()) == batches
