@@ -94,3 +94,27 @@ def test_medoids_and_mapping(stored, profiles, capsys):
     assert broadcasts(clusters, capsys) == broadcasts(medoids, capsys) == broadcasts(mapping, capsys) == 0
     assert [(r.cluster, r.medoid, r.name, r.occurrences) for r in medoids.collect()] == [("LUZ MAR SOL", "LUZ SOL", "Luz, Sol", 4)]
     assert [(r.name, r.code) for r in mapping.collect()] == [("Luz, Sol", "17H1")]
+
+
+def test_set_pairs_shuffle_their_sets_once(profiles):
+    pairs = setjoin.jaccard_pairs(profiles, 0.5)
+    assert [(r.a, r.b) for r in pairs.collect()] == [("LUZ MAR SOL", "LUZ SOL")]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan[plan.index("cell"):]
+
+
+def test_component_rounds_move_numbers_only(stored, monkeypatch):
+    pairs = stored([("010101", "LUZ", "MAR"), ("010101", "MAR", "SOL"), ("020202", "LUZ", "SOL")], "area string, a string, b string")
+    nodes = pairs.selectExpr("area", "explode(array(a, b)) as key")
+    rounds = []
+
+    def store(df, path):
+        if "/round-" in path:
+            rounds.append({kind for _, kind in df.dtypes})
+        return save_stage(df, path)
+
+    monkeypatch.setattr(graph, "save_stage", store)
+    expected = {("010101", "LUZ"): "LUZ", ("010101", "MAR"): "LUZ", ("010101", "SOL"): "LUZ", ("020202", "LUZ"): "LUZ", ("020202", "SOL"): "LUZ"}
+    assert {(r.area, r.key): r.component for r in graph.connected_components(nodes, pairs).collect()} == expected
+    assert {(r.area, r.key): r.cluster for r in graph.dbscan(nodes, pairs, min_pts=2).collect()} == expected
+    assert rounds and all(kinds == {"bigint"} for kinds in rounds)
