@@ -136,3 +136,19 @@ def test_no_labels_and_no_texts(spark, corpus):
     empty = toxicity.fit(corpus.where("false"), toxicity.learn_characters(corpus.where("false")))
     assert toxicity.score_texts(corpus.limit(3), empty).where("score between 0 and 0.5").count() == 3
     assert toxicity.labelled_sample(corpus.drop("toxic"), corpus.select("doc_id", "toxic"), most=100).count() < 200
+
+
+def test_texts_that_stay_are_sent_to_python_once(spark, capsys):
+    # Column names, types and texts are made up for the test.
+    model = toxicity.ToxicityModel(toxicity.CharacterModel(np.zeros(0, np.int64), np.zeros(0, np.int64)),
+                                   np.zeros(0, np.uint64), np.zeros(0), -2.0)
+    df = spark.createDataFrame([(1, "a text", "x"), (2, None, "y")], "doc_id long, `the text` string, lang string")
+    for column, copied, kept in ((F.col("the text"), False, "a text"), (F.col("the text").cast("binary"), True, b"a text")):
+        scored = toxicity.score_texts(df.withColumn("the text", column), model, "the text")
+        capsys.readouterr()
+        scored.explain()
+        assert ("text to read" in capsys.readouterr().out) == copied
+        assert scored.columns == ["doc_id", "the text", "lang", "score"]
+        rows = scored.orderBy("doc_id").collect()
+        assert [(r["the text"], r["lang"]) for r in rows] == [(kept, "x"), (None, "y")]
+        assert [round(r["score"], 4) for r in rows] == [0.1192, 0.1192]
