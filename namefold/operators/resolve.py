@@ -24,28 +24,43 @@ def commonest_spelling(named: DataFrame) -> DataFrame:
         F.min_by("name", F.struct((-F.col("occurrences")).alias("o"), F.col("name").alias("n"))).alias("name"))
 
 
+def central_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(cluster, medoid, occurrences) from members (n, cluster, occurrences) and similarity links (u, v, sim) between them.
+
+    score(m) = occurrences(m) + sum over linked members x of occurrences(x) * sim(m, x);
+    the medoid has the highest score (ties to the smallest n); occurrences are the
+    cluster's total."""
+    def end(n: str) -> DataFrame:
+        return setjoin.shuffled(members.select(F.col("n").alias(n), F.col("cluster").alias(f"{n} cluster"), F.col("occurrences").alias(f"{n} forms")))
+
+    inside = links.select("u", "v", "sim").join(end("u"), "u").join(end("v"), "v").where("`u cluster` = `v cluster`")
+    gain = (inside.select(F.explode(F.array(F.struct(F.col("u").alias("n"), (F.col("v forms") * F.col("sim")).alias("gain")),
+                                            F.struct(F.col("v").alias("n"), (F.col("u forms") * F.col("sim")).alias("gain")))).alias("x"))
+            .groupBy("x.n").agg(F.sum("x.gain").alias("gain")))
+    scored = (members.join(setjoin.shuffled(gain), "n", "left")
+              .withColumn("score", F.round(F.col("occurrences") + F.coalesce("gain", F.lit(0.0)), 9)))
+    return scored.groupBy("cluster").agg(F.min_by("n", F.struct((-F.col("score")).alias("s"), F.col("n").alias("k"))).alias("medoid"),
+                                         F.sum("occurrences").cast("bigint").alias("occurrences"))
+
+
+def show_spelling(medoids: DataFrame, spellings: DataFrame) -> DataFrame:
+    """(area, cluster, medoid, name, occurrences): each medoid with its commonest spelling."""
+    shown = spellings.select("area", F.col("key").alias("medoid"), "name")
+    return medoids.join(setjoin.shuffled(shown), ["area", "medoid"], "left").select("area", "cluster", "medoid", "name", "occurrences")
+
+
 def cluster_medoids(clusters: DataFrame, pairs: DataFrame, profiles: DataFrame, spellings: DataFrame) -> DataFrame:
-    """(area, cluster, medoid, name, occurrences).
+    """(area, cluster, medoid, name, occurrences): the member that :func:`central_members` finds
+    for each cluster, shown by its commonest spelling."""
+    def within(name: str) -> Column:
+        return F.struct("area", F.col(name).alias("key"))
 
-    score(m) = occurrences(m) + sum over paired members x of occurrences(x) * sim(m, x);
-    the medoid has the highest score (ties to the smallest key) and is shown
-    by its commonest spelling; occurrences are the cluster's total."""
     members = clusters.select("area", "key", "cluster").join(
         setjoin.shuffled(profiles.select("area", "key", "occurrences")), ["area", "key"])
-    directed = (pairs.select("area", F.col("a").alias("m"), F.col("b").alias("x"), "sim")
-                .unionByName(pairs.select("area", F.col("b").alias("m"), F.col("a").alias("x"), "sim")))
-    mm = members.select("area", F.col("key").alias("m"), F.col("cluster").alias("cm"))
-    xm = members.select("area", F.col("key").alias("x"), F.col("cluster").alias("cx"), F.col("occurrences").alias("ox"))
-    gain = (directed.join(setjoin.shuffled(mm), ["area", "m"]).join(setjoin.shuffled(xm), ["area", "x"])
-            .where(F.col("cm") == F.col("cx"))
-            .groupBy("area", "m").agg(F.sum(F.col("ox") * F.col("sim")).alias("gain")))
-    scored = (members.join(setjoin.shuffled(gain.withColumnRenamed("m", "key")), ["area", "key"], "left")
-              .withColumn("score", F.round(F.col("occurrences") + F.coalesce("gain", F.lit(0.0)), 9)))
-    best = scored.groupBy("area", "cluster").agg(
-        F.min_by("key", F.struct((-F.col("score")).alias("s"), F.col("key").alias("k"))).alias("medoid"),
-        F.sum("occurrences").cast("bigint").alias("occurrences"))
-    shown = spellings.select("area", F.col("key").alias("medoid"), "name")
-    return best.join(setjoin.shuffled(shown), ["area", "medoid"], "left").select("area", "cluster", "medoid", "name", "occurrences")
+    best = central_members(members.select(within("key").alias("n"), within("cluster").alias("cluster"), "occurrences"),
+                           pairs.select(within("a").alias("u"), within("b").alias("v"), "sim"))
+    return show_spelling(best.select("cluster.area", F.col("cluster.key").alias("cluster"), F.col("medoid.key").alias("medoid"), "occurrences"),
+                         spellings)
 
 
 def number_words(words) -> Column:

@@ -234,3 +234,11 @@ def test_components_random_graphs(spark):
     ed = spark.createDataFrame(edges, "area string, a string, b string")
     got = {(r.area, r.key): r.component for r in graph.connected_components(nd, ed).collect()}
     assert got == brute.components(nodes, edges)
+
+
+def test_pairs_and_clusters_are_kept_as_numbers_in_the_order_of_names(stages):
+    assert stages.links.dtypes == [("u", "bigint"), ("v", "bigint"), ("sim", "double")]
+    assert stages.grouped.dtypes == [("n", "bigint"), ("cluster", "bigint"), ("role", "string")]
+    names = {r.n: (r.area or "", r.key.encode()) for r in stages.profiles.collect()}
+    assert [names[n] for n in sorted(names)] == sorted(names.values())
+    assert all(r.u < r.v for r in stages.links.collect())
